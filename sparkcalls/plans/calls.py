@@ -12,6 +12,8 @@ integer without any Python code.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,76 +152,98 @@ def call_argument_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------- answers
 
 
-def answer_calls(
-    calls: DataFrame, listings: DataFrame, trips: DataFrame, pages: DataFrame
-) -> DataFrame:
-    """One answer row per unique call: an error, or the value its function returns.
+@dataclass(frozen=True)
+class CallLookups:
+    """The facts each function answers from, reduced to one row per key."""
+
+    price_by_area: DataFrame  # area, mean_price
+    rows_by_area_kind: DataFrame  # area, kind, n
+    distance_by_zip: DataFrame  # zip_code, mean_distance
+    page_by_listing: DataFrame  # listing_id, summary
+
+    def write(self, root: str) -> "CallLookups":
+        """Store the lookups as Parquet under ``root`` and return the stored copies."""
+        stored = {}
+        for name in ("price_by_area", "rows_by_area_kind", "distance_by_zip", "page_by_listing"):
+            stored[name] = write_table(getattr(self, name), f"{root}/{name}")
+        return CallLookups(**stored)
+
 
-    Each function's calls are joined to its facts reduced to one row per key
-    (mean price per neighbourhood, rows per neighbourhood and room type, mean
-    distance per pickup zip, latest page summary per listing). NULL arguments
-    match nothing; the branches are put together with ``unionByName``. The
-    unique-call shuffle is shared by all branches (Spark reuses the exchange).
+def call_lookups(listings: DataFrame, trips: DataFrame, pages: DataFrame) -> CallLookups:
+    """Aggregate each fact table once, by the key its function is asked about.
+
+    Rows with a NULL key are dropped: a NULL argument matches nothing.
+    """
+    priced = with_price_value(listings.select(AREA, "price"))
+    price = metrics_by(priced, [AREA], {"mean_price": F.avg("price_value")}).withColumnRenamed(AREA, "area")
+    rows = metrics_by(listings.select(AREA, KIND), [AREA, KIND], {"n": F.count(F.lit(1))})
+    rows = rows.withColumnRenamed(AREA, "area").withColumnRenamed(KIND, "kind")
+    dist = metrics_by(trips.select(ZIP, "trip_distance"), [ZIP], {"mean_distance": F.avg("trip_distance")})
+    dist = dist.withColumnRenamed(ZIP, "zip_code")
+    page = latest_pages(pages).select(PAGE_KEY, "summary")
+    return CallLookups(price, rows, dist, page)
+
+
+def answer_with(calls: DataFrame, lookups: CallLookups) -> DataFrame:
+    """One answer row per call of ``calls``: an error, or the value its function returns.
+
+    ``calls`` needs call_id, function_name and arguments and must hold each
+    call once. Each function's valid calls are joined to that function's
+    lookup (one row per key), and the branches are put together with
+    ``unionByName``; Spark plans the shared part of the branches once and
+    reuses its exchange.
     """
-    checked = validated_calls(calls.select("call_id", "function_name", "arguments"))
+    checked = calls.select("call_id", "function_name", "arguments").withColumn("error", call_error())
     checked = checked.select("call_id", "function_name", "error", *decoded_arguments())
     ok = checked.where(F.col("error").isNull())
     null_d = F.lit(None).cast("double")
     null_n = F.lit(None).cast("bigint")
     null_t = F.lit(None).cast("string")
 
-    priced = with_price_value(listings.select(AREA, KIND, "price"))
-    mp = attach_metric(
-        ok.where(F.col("function_name") == "mean_price"),
-        priced,
-        ["area"],
-        [AREA],
-        {"_v": F.avg("price_value")},
-    ).select("call_id", "function_name", "error", F.col("_v").alias("value_double"), null_n.alias("value_count"), null_t.alias("value_text"))
-
-    lc = attach_metric(
-        ok.where(F.col("function_name") == "listing_count"),
-        listings.select(AREA, KIND),
-        ["area", "kind"],
-        [AREA, KIND],
-        {"_n": F.count(F.lit(1))},
-        zero_fill=["_n"],
-    ).select("call_id", "function_name", "error", null_d.alias("value_double"), F.col("_n").alias("value_count"), null_t.alias("value_text"))
-
-    md = attach_metric(
-        ok.where(F.col("function_name") == "mean_distance"),
-        trips.select(ZIP, "trip_distance"),
-        ["zip_code"],
-        [ZIP],
-        {"_v": F.avg("trip_distance")},
-    ).select("call_id", "function_name", "error", F.col("_v").alias("value_double"), null_n.alias("value_count"), null_t.alias("value_text"))
-
-    ef = ok.where(F.col("function_name") == "estimate_fare").select(
-        "call_id",
-        "function_name",
-        "error",
-        C.estimate_fare("miles", "minutes").alias("value_double"),
-        null_n.alias("value_count"),
-        null_t.alias("value_text"),
-    )
+    def branch(df: DataFrame, value_double: Column, value_count: Column, value_text: Column) -> DataFrame:
+        return df.select(
+            "call_id",
+            "function_name",
+            "error",
+            value_double.alias("value_double"),
+            value_count.alias("value_count"),
+            value_text.alias("value_text"),
+        )
 
-    latest = latest_pages(pages).select(F.col(PAGE_KEY).alias("_page_id"), F.col("summary").alias("_summary"))
-    ps_calls = ok.where(F.col("function_name") == "page_summary")
-    ps = ps_calls.join(latest, ps_calls["listing_id"] == latest["_page_id"], "left").select(
-        "call_id",
-        "function_name",
-        "error",
-        null_d.alias("value_double"),
-        null_n.alias("value_count"),
-        F.coalesce("_summary", F.lit(C.NO_PAGE_SUMMARY)).alias("value_text"),
+    def left(fn: str, lookup: DataFrame, keys: list[str]) -> DataFrame:
+        asked = ok.where(F.col("function_name") == fn)
+        renamed = lookup
+        for k in keys:
+            renamed = renamed.withColumnRenamed(k, f"_lk_{k}")
+        cond = [asked[k] == renamed[f"_lk_{k}"] for k in keys]
+        return asked.join(renamed, cond, "left")
+
+    mp = branch(left("mean_price", lookups.price_by_area, ["area"]), F.col("mean_price"), null_n, null_t)
+    lc = branch(
+        left("listing_count", lookups.rows_by_area_kind, ["area", "kind"]),
+        null_d,
+        F.coalesce(F.col("n"), F.lit(0).cast("bigint")),
+        null_t,
     )
-
-    bad = checked.where(F.col("error").isNotNull()).select(
-        "call_id", "function_name", "error", null_d.alias("value_double"), null_n.alias("value_count"), null_t.alias("value_text")
+    md = branch(left("mean_distance", lookups.distance_by_zip, ["zip_code"]), F.col("mean_distance"), null_n, null_t)
+    ef = branch(
+        ok.where(F.col("function_name") == "estimate_fare"), C.estimate_fare("miles", "minutes"), null_n, null_t
     )
+    ps = branch(
+        left("page_summary", lookups.page_by_listing, ["listing_id"]),
+        null_d,
+        null_n,
+        F.coalesce(F.col("summary"), F.lit(C.NO_PAGE_SUMMARY)),
+    )
+    bad = branch(checked.where(F.col("error").isNotNull()), null_d, null_n, null_t)
     return mp.unionByName(lc).unionByName(md).unionByName(ef).unionByName(ps).unionByName(bad)
 
 
+def answer_calls(calls: DataFrame, listings: DataFrame, trips: DataFrame, pages: DataFrame) -> DataFrame:
+    """One answer row per unique call of the log, from the fact tables as they stand."""
+    return answer_with(unique_calls(calls.select("call_id", "function_name", "arguments")), call_lookups(listings, trips, pages))
+
+
 def _answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return answer_calls(
         read_calls(spark, tables_dir),
