@@ -233,7 +233,7 @@ def answer_with(calls: DataFrame, lookups: CallLookups) -> DataFrame:
         left("page_summary", lookups.page_by_listing, ["listing_id"]),
         null_d,
         null_n,
-        F.coalesce(F.col("summary"), F.lit(C.NO_PAGE_SUMMARY)),
+        F.when(F.col("_lk_listing_id").isNull(), F.lit(C.NO_PAGE_SUMMARY)).otherwise(F.col("summary")),
     )
     bad = branch(checked.where(F.col("error").isNotNull()), null_d, null_n, null_t)
     return mp.unionByName(lc).unionByName(md).unionByName(ef).unionByName(ps).unionByName(bad)

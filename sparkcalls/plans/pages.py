@@ -82,12 +82,17 @@ def register_page_function(spark: SparkSession, pages: DataFrame) -> None:
         "page_summary",
         [Param("listing_id", "BIGINT", "Listing id")],
         "STRING",
-        f"coalesce((SELECT first(summary) FROM {PAGE_LATEST_VIEW} "
-        f"WHERE {PAGE_KEY} = page_summary.listing_id), '{C.NO_PAGE_SUMMARY}')",
+        f"SELECT CASE WHEN count(*) = 0 THEN '{C.NO_PAGE_SUMMARY}' ELSE first(summary) END "
+        f"FROM {PAGE_LATEST_VIEW} WHERE {PAGE_KEY} = page_summary.listing_id",
         comment="Summary of a listing's latest stored page: description, reviews and rating",
     )
 
 
+def stored_or_missing(page_id, summary):
+    """The stored summary when a page row was found, else the not-found summary."""
+    return F.when(page_id.isNull(), F.lit(C.NO_PAGE_SUMMARY)).otherwise(summary)
+
+
 def summaries_for(ids: DataFrame, id_column: str, pages: DataFrame) -> DataFrame:
     """Every row of ``ids`` with the summary of its listing's latest page.
 
@@ -96,7 +101,7 @@ def summaries_for(ids: DataFrame, id_column: str, pages: DataFrame) -> DataFrame
     """
     latest = latest_pages(pages).select(F.col(PAGE_KEY).alias("_page_id"), F.col("summary").alias("_summary"))
     joined = ids.join(latest, ids[id_column] == latest["_page_id"], "left")
-    return joined.withColumn("summary", F.coalesce("_summary", F.lit(C.NO_PAGE_SUMMARY))).drop(
+    return joined.withColumn("summary", stored_or_missing(F.col("_page_id"), F.col("_summary"))).drop(
         "_page_id", "_summary"
     )
 
@@ -127,7 +132,8 @@ def _profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
         "reviews_value",
         F.col("summary").alias("page_summary"),
     )
-    return snapshot.join(latest, snapshot["id"] == latest["_page_id"], "left").drop("_page_id")
+    joined = snapshot.join(latest, snapshot["id"] == latest["_page_id"], "left")
+    return joined.withColumn("page_found", F.col("_page_id").isNotNull()).drop("_page_id")
 
 
 def listing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,7 +147,7 @@ def listing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         "price_value",
         F.when(ok, F.col("rating_value")).alias("rating"),
         F.when(ok, F.col("reviews_value")).alias("reviews"),
-        F.coalesce("page_summary", F.lit(C.NO_PAGE_SUMMARY)).alias("summary"),
+        F.when(F.col("page_found"), F.col("page_summary")).otherwise(F.lit(C.NO_PAGE_SUMMARY)).alias("summary"),
     )
 
 

@@ -20,16 +20,20 @@ from sparkcalls.session import new_work_dir
 from sparkcalls.sources.tables import payments as read_payments
 
 PAYMENT_COLUMNS = ["txn_id", "customer_id", "amount", "created_at"]
-PAYMENT_RULES = [
-    (C.is_blank("customer_id"), "blank_customer_id"),
-    (F.col("amount").isNull() | (F.col("amount") <= 0), "amount_not_positive"),
-]
+
+
+def payment_rules() -> list:
+    """The payment rules, in the order they are checked."""
+    return [
+        (C.is_blank("customer_id"), "blank_customer_id"),
+        (F.col("amount").isNull() | (F.col("amount") <= 0), "amount_not_positive"),
+    ]
 
 
 def label_payments(payments: DataFrame, strict: bool = False) -> DataFrame:
     """Unique transactions plus ``error``; with ``strict`` the job fails at the first invalid one."""
     unique = drop_redelivered(payments.select(*PAYMENT_COLUMNS), ["txn_id"])
-    return validate(unique, PAYMENT_RULES, strict=strict)
+    return validate(unique, payment_rules(), strict=strict)
 
 
 def payment_validation(

@@ -248,17 +248,19 @@ def fare_rate_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------- validation
 
-TRIP_RULES = [
-    (F.col("trip_distance").isNull(), "missing_distance"),
-    (F.col("trip_distance") < 0, "negative_distance"),
-    (F.col(DROPOFF).isNull(), "missing_dropoff"),
-    (F.col(DROPOFF) < F.col(PICKUP), "negative_duration"),
-]
+def trip_rules() -> list:
+    """The fare formula's input rules, in the order they are checked."""
+    return [
+        (F.col("trip_distance").isNull(), "missing_distance"),
+        (F.col("trip_distance") < 0, "negative_distance"),
+        (F.col(DROPOFF).isNull(), "missing_dropoff"),
+        (F.col(DROPOFF) < F.col(PICKUP), "negative_duration"),
+    ]
 
 
 def label_trips(trips: DataFrame) -> DataFrame:
     """Every trip plus ``error``: the first fare-input rule it breaks, or NULL."""
-    return validate(trips.select(*TRIP_COLUMNS), TRIP_RULES)
+    return validate(trips.select(*TRIP_COLUMNS), trip_rules())
 
 
 def trip_validation(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ from sparkcalls.functions import columns as C
 from sparkcalls.operators.sinks import CLEAN, QUARANTINE, ROUTE_COLUMN
 from sparkcalls.plans.calls import RESULT_COLUMNS, CallLookups, answer_with, call_lookups
 from sparkcalls.plans.pages import FETCHED, PAGE_KEY, with_page_fields
-from sparkcalls.plans.payments import PAYMENT_COLUMNS, PAYMENT_RULES
+from sparkcalls.plans.payments import PAYMENT_COLUMNS, payment_rules
 from sparkcalls.plans.trips import PICKUP, ZIP
 from sparkcalls.operators.filters import validate
 from sparkcalls.sources.tables import listing_pages as read_pages
@@ -130,7 +130,7 @@ def start_payment_validation(
     use_rocksdb_state(spark)
     pay = parquet_stream(spark, source_dir, _schema(spark, "payments"), max_files_per_trigger)
     unique = pay.select(*PAYMENT_COLUMNS).dropDuplicates(["txn_id"])
-    labelled = validate(unique, PAYMENT_RULES).withColumn(
+    labelled = validate(unique, payment_rules()).withColumn(
         ROUTE_COLUMN, F.when(F.col("error").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE))
     )
     sink = batch_writer(output_dir, partition_by=[ROUTE_COLUMN])
