@@ -19,6 +19,7 @@ from sparkcalls.operators.intervals import interval_lookup
 from sparkcalls.operators.latest import drop_redelivered, latest_per_key
 from sparkcalls.plans.calls import unique_calls
 from sparkcalls.sources.tables import function_defs as read_defs
+from sparkcalls.sources.tables import read_table
 from sparkcalls.sources.tables import tool_calls as read_calls
 
 DEFINING = ["CREATE", "REPLACE"]
@@ -100,14 +101,21 @@ def apply_catalog_state(spark: SparkSession, defs: DataFrame) -> dict[str, str]:
     return outcome
 
 
+# Tables the logged SQL bodies read by bare name.
+BODY_TABLES = ["listings", "trips"]
+
+
 def function_catalog_state(spark: SparkSession, tables_dir: str, apply: bool = True) -> DataFrame:
     """Current definition of every function after replaying the log.
 
     With ``apply`` the session's functions are also replaced or dropped to
-    match, so later calls see the new state.
+    match, so later calls see the new state; the tables the logged SQL bodies
+    read are made available to them as temporary views of the same names.
     """
     defs = read_defs(spark, tables_dir)
     if apply:
+        for name in BODY_TABLES:
+            read_table(spark, tables_dir, name).createOrReplaceTempView(name)
         apply_catalog_state(spark, defs)
     return catalog_state(defs)
 
