@@ -85,13 +85,25 @@ def _case_by_function(fn: Column, values: dict[str, Column]) -> Column:
     return out
 
 
-def call_error(function_name: Column | str = "function_name", arguments: Column | str = "arguments") -> Column:
-    """The first problem of a call, or NULL when it matches its function's signature."""
+ARGS_VARIANT = "_args"
+
+
+def with_parsed_arguments(calls: DataFrame, arguments: str = "arguments") -> DataFrame:
+    """``calls`` plus the arguments parsed once into a variant column (NULL when not JSON)."""
+    return calls.withColumn(ARGS_VARIANT, F.try_parse_json(F.col(arguments)))
+
+
+def call_error(function_name: Column | str = "function_name", parsed: Column | str = ARGS_VARIANT) -> Column:
+    """The first problem of a call, or NULL when it matches its function's signature.
+
+    ``parsed`` is the variant made by ``with_parsed_arguments``. Object keys
+    are read from the variant itself (as a map of variants), so the JSON text
+    is parsed only once per call.
+    """
     fn = F.col(function_name) if isinstance(function_name, str) else function_name
-    args = F.col(arguments) if isinstance(arguments, str) else arguments
-    v = F.try_parse_json(args)
+    v = F.col(parsed) if isinstance(parsed, str) else parsed
     is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
-    keys = F.json_object_keys(F.to_json(v))
+    keys = F.map_keys(F.try_variant_get(v, "$", "map<string,variant>"))
     params = _case_by_function(fn, {f: F.array(*[F.lit(p) for p, _ in sig]) for f, sig in SIGNATURES.items()})
     unknown_argument = F.exists(keys, lambda k: ~F.array_contains(params, k))
     missing_argument = F.exists(params, lambda p: ~F.array_contains(keys, p))
@@ -114,10 +126,9 @@ def call_error(function_name: Column | str = "function_name", arguments: Column
     )
 
 
-def decoded_arguments(arguments: Column | str = "arguments") -> list[Column]:
+def decoded_arguments(parsed: Column | str = ARGS_VARIANT) -> list[Column]:
     """One typed column per known parameter; NULL when the call lacks it or passes JSON null."""
-    args = F.col(arguments) if isinstance(arguments, str) else arguments
-    v = F.try_parse_json(args)
+    v = F.col(parsed) if isinstance(parsed, str) else parsed
     return [F.try_variant_get(v, f"$.{name}", t).alias(name) for name, t in ARGUMENT_COLUMNS.items()]
 
 
@@ -127,8 +138,8 @@ def unique_calls(calls: DataFrame) -> DataFrame:
 
 
 def validated_calls(calls: DataFrame) -> DataFrame:
-    """Unique calls plus ``error``."""
-    return unique_calls(calls).withColumn("error", call_error())
+    """Unique calls plus ``error`` and the parsed arguments."""
+    return with_parsed_arguments(unique_calls(calls)).withColumn("error", call_error())
 
 
 def call_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,69 +185,105 @@ def call_lookups(listings: DataFrame, trips: DataFrame, pages: DataFrame) -> Cal
 
     Rows with a NULL key are dropped: a NULL argument matches nothing.
     """
-    priced = with_price_value(listings.select(AREA, "price"))
-    price = metrics_by(priced, [AREA], {"mean_price": F.avg("price_value")}).withColumnRenamed(AREA, "area")
-    rows = metrics_by(listings.select(AREA, KIND), [AREA, KIND], {"n": F.count(F.lit(1))})
-    rows = rows.withColumnRenamed(AREA, "area").withColumnRenamed(KIND, "kind")
+    priced = with_price_value(listings.select(AREA, KIND, "price")).where(F.col(AREA).isNotNull())
+    by_pair = priced.groupBy(AREA, KIND).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("price_value").alias("_price_sum"),
+        F.count("price_value").alias("_price_n"),
+    )
+    # One scan of listings serves both lookups: rows per (area, kind), and the
+    # price mean per area re-aggregated from the per-pair sums.
+    rows = by_pair.where(F.col(KIND).isNotNull()).select(
+        F.col(AREA).alias("area"), F.col(KIND).alias("kind"), "n"
+    )
+    price = by_pair.groupBy(F.col(AREA).alias("area")).agg(
+        F.try_divide(F.sum("_price_sum"), F.sum("_price_n")).alias("mean_price")
+    )
     dist = metrics_by(trips.select(ZIP, "trip_distance"), [ZIP], {"mean_distance": F.avg("trip_distance")})
     dist = dist.withColumnRenamed(ZIP, "zip_code")
     page = latest_pages(pages).select(PAGE_KEY, "summary")
     return CallLookups(price, rows, dist, page)
 
 
+# Functions answered from a lookup table, and the arguments that form its key.
+LOOKUP_KEYS: dict[str, tuple[str, str | None]] = {
+    "mean_price": ("area", None),
+    "listing_count": ("area", "kind"),
+    "mean_distance": ("zip_code", None),
+    "page_summary": ("listing_id", None),
+}
+
+
+def unified_lookup(lookups: CallLookups) -> DataFrame:
+    """All lookups as one table keyed by (function, key, key2), one value column per type."""
+    null_d, null_n, null_t = F.lit(None).cast("double"), F.lit(None).cast("bigint"), F.lit(None).cast("string")
+
+    def part(fn, df, k1, k2, d, n, t):
+        return df.select(
+            F.lit(fn).alias("_fn"),
+            F.col(k1).cast("string").alias("_k1"),
+            (F.col(k2) if k2 else F.lit("")).alias("_k2"),
+            d.alias("_double"),
+            n.alias("_count"),
+            t.alias("_text"),
+        )
+
+    return (
+        part("mean_price", lookups.price_by_area, "area", None, F.col("mean_price"), null_n, null_t)
+        .unionByName(part("listing_count", lookups.rows_by_area_kind, "area", "kind", null_d, F.col("n"), null_t))
+        .unionByName(part("mean_distance", lookups.distance_by_zip, "zip_code", None, F.col("mean_distance"), null_n, null_t))
+        .unionByName(part("page_summary", lookups.page_by_listing, "listing_id", None, null_d, null_n, F.col("summary")))
+        .withColumn("_found", F.lit(True))
+    )
+
+
 def answer_with(calls: DataFrame, lookups: CallLookups) -> DataFrame:
     """One answer row per call of ``calls``: an error, or the value its function returns.
 
     ``calls`` needs call_id, function_name and arguments and must hold each
-    call once. Each function's valid calls are joined to that function's
-    lookup (one row per key), and the branches are put together with
-    ``unionByName``; Spark plans the shared part of the branches once and
-    reuses its exchange.
+    call once. Arguments are validated and decoded in one projection; every
+    call is then left-joined once to the union of all lookups on (function,
+    key). Calls that need no lookup (errors, fares, NULL arguments) get a key
+    that matches nothing and is distinct per call, so they spread over all
+    partitions instead of piling up under one NULL key; when the lookups are
+    small, adaptive execution broadcasts them and the calls are not shuffled.
     """
-    checked = calls.select("call_id", "function_name", "arguments").withColumn("error", call_error())
+    checked = with_parsed_arguments(calls.select("call_id", "function_name", "arguments"))
+    checked = checked.withColumn("error", call_error())
     checked = checked.select("call_id", "function_name", "error", *decoded_arguments())
-    ok = checked.where(F.col("error").isNull())
-    null_d = F.lit(None).cast("double")
-    null_n = F.lit(None).cast("bigint")
-    null_t = F.lit(None).cast("string")
-
-    def branch(df: DataFrame, value_double: Column, value_count: Column, value_text: Column) -> DataFrame:
-        return df.select(
-            "call_id",
-            "function_name",
-            "error",
-            value_double.alias("value_double"),
-            value_count.alias("value_count"),
-            value_text.alias("value_text"),
-        )
-
-    def left(fn: str, lookup: DataFrame, keys: list[str]) -> DataFrame:
-        asked = ok.where(F.col("function_name") == fn)
-        renamed = lookup
-        for k in keys:
-            renamed = renamed.withColumnRenamed(k, f"_lk_{k}")
-        cond = [asked[k] == renamed[f"_lk_{k}"] for k in keys]
-        return asked.join(renamed, cond, "left")
-
-    mp = branch(left("mean_price", lookups.price_by_area, ["area"]), F.col("mean_price"), null_n, null_t)
-    lc = branch(
-        left("listing_count", lookups.rows_by_area_kind, ["area", "kind"]),
-        null_d,
-        F.coalesce(F.col("n"), F.lit(0).cast("bigint")),
-        null_t,
+    fn = F.col("function_name")
+    ok = F.col("error").isNull()
+    k1 = _case_by_function(fn, {f: F.col(a).cast("string") for f, (a, _) in LOOKUP_KEYS.items()})
+    k2 = _case_by_function(fn, {f: (F.col(b) if b else F.lit("")) for f, (_, b) in LOOKUP_KEYS.items()})
+    real = ok & k1.isNotNull() & k2.isNotNull()
+    keyed = checked.select(
+        "*",
+        F.when(real, fn).otherwise(F.lit("")).alias("_cfn"),
+        F.when(real, k1).otherwise(F.concat(F.lit("no lookup "), F.col("call_id").cast("string"))).alias("_ck1"),
+        F.when(real, k2).otherwise(F.lit("")).alias("_ck2"),
+    )
+    facts = unified_lookup(lookups)
+    joined = keyed.join(
+        facts,
+        (keyed["_cfn"] == facts["_fn"]) & (keyed["_ck1"] == facts["_k1"]) & (keyed["_ck2"] == facts["_k2"]),
+        "left",
+    )
+    value_double = F.when(ok & fn.isin("mean_price", "mean_distance"), F.col("_double")).when(
+        ok & (fn == "estimate_fare"), C.estimate_fare("miles", "minutes")
     )
-    md = branch(left("mean_distance", lookups.distance_by_zip, ["zip_code"]), F.col("mean_distance"), null_n, null_t)
-    ef = branch(
-        ok.where(F.col("function_name") == "estimate_fare"), C.estimate_fare("miles", "minutes"), null_n, null_t
+    value_count = F.when(ok & (fn == "listing_count"), F.coalesce(F.col("_count"), F.lit(0).cast("bigint")))
+    value_text = F.when(
+        ok & (fn == "page_summary"),
+        F.when(F.col("_found").isNull(), F.lit(C.NO_PAGE_SUMMARY)).otherwise(F.col("_text")),
     )
-    ps = branch(
-        left("page_summary", lookups.page_by_listing, ["listing_id"]),
-        null_d,
-        null_n,
-        F.when(F.col("_lk_listing_id").isNull(), F.lit(C.NO_PAGE_SUMMARY)).otherwise(F.col("summary")),
+    return joined.select(
+        "call_id",
+        "function_name",
+        "error",
+        value_double.alias("value_double"),
+        value_count.alias("value_count"),
+        value_text.alias("value_text"),
     )
-    bad = branch(checked.where(F.col("error").isNotNull()), null_d, null_n, null_t)
-    return mp.unionByName(lc).unionByName(md).unionByName(ef).unionByName(ps).unionByName(bad)
 
 
 def answer_calls(calls: DataFrame, listings: DataFrame, trips: DataFrame, pages: DataFrame) -> DataFrame:
@@ -313,7 +360,7 @@ def _checked_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     calls = read_calls(spark, tables_dir).select(
         "call_id", "conversation_id", "function_name", "arguments", "called_at"
     )
-    return validated_calls(calls).drop("arguments")
+    return validated_calls(calls).drop("arguments", ARGS_VARIANT)
 
 
 def function_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:

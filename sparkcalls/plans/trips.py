@@ -231,8 +231,8 @@ def fare_rate_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.var_pop("y").alias("vy"),
     )
     det = F.col("v11") * F.col("v22") - F.col("v12") * F.col("v12")
-    b1 = (F.col("c1") * F.col("v22") - F.col("c2") * F.col("v12")) / det
-    b2 = (F.col("c2") * F.col("v11") - F.col("c1") * F.col("v12")) / det
+    b1 = F.try_divide(F.col("c1") * F.col("v22") - F.col("c2") * F.col("v12"), det)
+    b2 = F.try_divide(F.col("c2") * F.col("v11") - F.col("c1") * F.col("v12"), det)
     fitted = s.select(
         "rows", "my", "m1", "m2", "vy", "c1", "c2", b1.alias("per_mile"), b2.alias("per_minute")
     )
