@@ -123,7 +123,8 @@ def _profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both sides are one row per listing id, aggregated on that key, so the
     join reuses their hash partitioning.
     """
-    snapshot = latest_listings(read_listings(spark, tables_dir))
+    listing_cols = ["id", "last_scraped", AREA, "room_type", "price"]
+    snapshot = latest_listings(read_listings(spark, tables_dir).select(*listing_cols))
     latest = with_page_values(latest_pages(read_pages(spark, tables_dir)))
     latest = latest.select(
         F.col(PAGE_KEY).alias("_page_id"),

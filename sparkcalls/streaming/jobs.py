@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparkcalls.functions import columns as C
 from sparkcalls.operators.sinks import CLEAN, QUARANTINE, ROUTE_COLUMN
+from sparkcalls.sources.catalog import point_table
 from sparkcalls.plans.calls import RESULT_COLUMNS, CallLookups, answer_with, call_lookups
 from sparkcalls.plans.pages import FETCHED, PAGE_KEY, with_page_fields
 from sparkcalls.plans.payments import PAYMENT_COLUMNS, payment_rules
@@ -31,6 +32,7 @@ from sparkcalls.sources.tables import listing_pages as read_pages
 from sparkcalls.sources.tables import listings as read_listings
 from sparkcalls.sources.tables import trips as read_trips
 from sparkcalls.streaming.common import (
+    BATCH_COLUMN,
     batch_writer,
     latest_per_key_of_batches,
     parquet_stream,
@@ -159,8 +161,15 @@ def start_zip_means(
     max_files_per_trigger: int | None = None,
     trigger: str = "available_now",
     interval: str = "1 minute",
+    table: str | None = None,
 ) -> StreamingQuery:
-    """Keep per-zip trip counts and distance sums in state; publish the zips each batch changes."""
+    """Keep per-zip trip counts and distance sums in state; publish the full result each batch.
+
+    The state holds one row per zip, so every batch writes the whole current
+    result (complete mode) to its own folder ``batch_id=<n>``; with ``table``
+    the catalog table of that name is then switched to the new folder, so
+    readers of the table see one complete result or the next.
+    """
     use_rocksdb_state(spark)
     trips = parquet_stream(spark, source_dir, _schema(spark, "trips"), max_files_per_trigger)
     per_zip = (
@@ -172,20 +181,28 @@ def start_zip_means(
             F.count("trip_distance").alias("distance_n"),
         )
     )
-    w = _writer(per_zip, checkpoint_dir, trigger, interval).outputMode("update")
-    return w.foreachBatch(batch_writer(output_dir)).start()
+    mean = F.when(F.col("distance_n") > 0, F.col("distance_sum") / F.col("distance_n"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        path = f"{output_dir}/{BATCH_COLUMN}={batch_id}"
+        batch.select(ZIP, "trips", mean.alias("mean_distance")).write.mode("overwrite").parquet(path)
+        if table:
+            point_table(spark, table, path)
+
+    w = _writer(per_zip, checkpoint_dir, trigger, interval).outputMode("complete")
+    return w.foreachBatch(publish).start()
 
 
 def read_zip_means(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The current per-zip trips and mean distance: each zip's row from its latest batch."""
-    cur = latest_per_key_of_batches(spark, output_dir, [ZIP])
-    mean = F.when(F.col("distance_n") > 0, F.col("distance_sum") / F.col("distance_n"))
-    return cur.select(ZIP, "trips", mean.alias("mean_distance"))
+    """The most recently published per-zip result."""
+    published = read_batches(spark, output_dir)
+    last = published.agg(F.max(BATCH_COLUMN)).first()[0]
+    return published.where(F.col(BATCH_COLUMN) == last).select(ZIP, "trips", "mean_distance")
 
 
 def zip_means_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, output_dir: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    run(start_zip_means(spark, source_dir, checkpoint_dir, output_dir, max_files_per_trigger))
+                     max_files_per_trigger: int | None = None, table: str | None = None) -> DataFrame:
+    run(start_zip_means(spark, source_dir, checkpoint_dir, output_dir, max_files_per_trigger, table=table))
     return read_zip_means(spark, output_dir)
 
 
