@@ -139,3 +139,12 @@ def call_function_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "call_id", "function_name", "called_at", def_id.alias("def_id"), def_id.isNotNull().alias("defined")
     )
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+FUNCTION_VERSION_HISTORY_SQL = """
+SELECT function_name, def_id, defined_at AS valid_from, next_at AS valid_to, next_at IS NULL AS is_current
+FROM (SELECT *, lead(defined_at) OVER (PARTITION BY function_name ORDER BY defined_at, def_id) AS next_at
+      FROM (SELECT DISTINCT ON (def_id) * FROM function_defs))
+WHERE action IN ('CREATE', 'REPLACE')"""

@@ -226,3 +226,68 @@ def latest_listings(listings: DataFrame) -> DataFrame:
 def listing_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most recent scrape of every listing."""
     return latest_listings(read_listings(spark, tables_dir))
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+# Plain SQL statements of what the jobs above compute, over views named after
+# the tables; the tests run them in DuckDB and compare with the Spark jobs.
+
+_PRICE_VALUE_SQL = r"""CASE WHEN regexp_full_match(regexp_replace(price, '[^0-9.]', '', 'g'), '[0-9]+\.?[0-9]*|\.[0-9]+')
+     THEN CAST(regexp_replace(price, '[^0-9.]', '', 'g') AS DOUBLE) END"""
+
+LISTING_ROW_COUNT_SQL = "SELECT count(*) AS n FROM listings"
+
+LISTING_PRICE_PARSE_SQL = f"""
+SELECT id, last_scraped, price, {_PRICE_VALUE_SQL} AS price_value,
+       (price IS NOT NULL AND regexp_replace(price, '[^0-9.]', '', 'g') <> '') AS usable
+FROM listings"""
+
+MEAN_PRICE_FOR_AREA_SQL = f"""
+SELECT avg(price_value) AS mean_price
+FROM (SELECT {_PRICE_VALUE_SQL} AS price_value FROM listings WHERE neighbourhood_cleansed = 'Harbor Flats')
+WHERE price_value IS NOT NULL"""
+
+LISTING_COUNT_FOR_AREA_KIND_SQL = """
+SELECT count(*) AS n FROM listings
+WHERE neighbourhood_cleansed = 'Harbor Flats' AND room_type = 'Private room'"""
+
+MEAN_PRICE_BY_AREA_SQL = f"""
+SELECT neighbourhood_cleansed, avg(price_value) AS mean_price
+FROM (SELECT neighbourhood_cleansed, {_PRICE_VALUE_SQL} AS price_value FROM listings
+      WHERE neighbourhood_cleansed IS NOT NULL)
+GROUP BY neighbourhood_cleansed"""
+
+LISTING_COUNT_BY_AREA_KIND_SQL = """
+SELECT neighbourhood_cleansed, room_type, count(*) AS n FROM listings
+WHERE neighbourhood_cleansed IS NOT NULL AND room_type IS NOT NULL
+GROUP BY neighbourhood_cleansed, room_type"""
+
+ROOM_TYPE_SHARE_BY_AREA_SQL = f"""
+SELECT neighbourhood_cleansed, room_type, n,
+       n / sum(n) OVER (PARTITION BY neighbourhood_cleansed) AS share
+FROM ({LISTING_COUNT_BY_AREA_KIND_SQL})"""
+
+AREA_LISTING_REPORT_SQL = f"""
+SELECT neighbourhood_cleansed, count(*) AS rows, count(DISTINCT id) AS listings,
+       count(price_value) AS priced_rows, avg(price_value) AS mean_price,
+       min(price_value) AS min_price, max(price_value) AS max_price
+FROM (SELECT neighbourhood_cleansed, id, {_PRICE_VALUE_SQL} AS price_value FROM listings
+      WHERE neighbourhood_cleansed IS NOT NULL)
+GROUP BY neighbourhood_cleansed"""
+
+PRICE_TEXT_QUALITY_SQL = f"""
+SELECT neighbourhood_cleansed, count(*) AS rows,
+       count(*) FILTER (WHERE price IS NULL) AS null_price,
+       count(*) FILTER (WHERE price IS NOT NULL AND regexp_replace(price, '[^0-9.]', '', 'g') = '') AS no_digits,
+       count(*) FILTER (WHERE price IS NOT NULL AND regexp_replace(price, '[^0-9.]', '', 'g') <> ''
+                        AND price_value IS NULL) AS unparseable,
+       count(*) FILTER (WHERE price_value IS NOT NULL) AS usable
+FROM (SELECT neighbourhood_cleansed, price, {_PRICE_VALUE_SQL} AS price_value FROM listings)
+GROUP BY neighbourhood_cleansed"""
+
+LISTING_LATEST_SNAPSHOT_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY last_scraped DESC) AS rn FROM listings)
+WHERE rn = 1"""
+
+LISTING_PREVIEW_SQL = "SELECT * FROM listings ORDER BY id, last_scraped LIMIT 5"

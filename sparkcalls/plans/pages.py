@@ -276,3 +276,48 @@ def page_fetch_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
             "listings": F.countDistinct(PAGE_KEY),
         },
     )
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+_PAGE_FIELDS_SQL = r"""
+WITH raw AS (
+  SELECT listing_id, fetched_at, status_code, error,
+         (error IS NULL AND status_code = 200) AS ok,
+         nullif(regexp_extract(html, '"metaDescription":"([^"]+)"', 1), '') AS d,
+         nullif(regexp_extract(html, '"reviewCount":(\p{Nd}+)', 1), '') AS r,
+         nullif(regexp_extract(html, '"starRating":([\p{Nd}.]+)', 1), '') AS s
+  FROM listing_pages),
+parts AS (SELECT *, string_split(replace(d, '\n', ' '), ' · ') AS p FROM raw),
+fields AS (
+  SELECT listing_id, fetched_at, status_code, error,
+         CASE WHEN ok THEN coalesce(CASE WHEN len(p) > 2 THEN array_to_string(list_slice(p, 3, len(p)), ' · ')
+                                        ELSE replace(d, '\n', ' ') END, 'Description not found') END AS description,
+         CASE WHEN ok THEN coalesce(r, 'N/A') END AS reviews,
+         CASE WHEN ok THEN coalesce(s, 'N/A') END AS rating
+  FROM parts)
+SELECT listing_id, fetched_at, status_code, error, description, reviews, rating,
+       CASE WHEN error IS NOT NULL THEN 'Request error: ' || error
+            WHEN status_code IS NULL OR status_code <> 200
+              THEN 'Request failed with status code: ' || CAST(status_code AS VARCHAR)
+            ELSE 'Description: ' || description || chr(10) || chr(10) || 'Reviews: ' || reviews
+                 || chr(10) || 'Rating: ' || rating || ' stars' END AS summary
+FROM fields"""
+
+PAGE_SUMMARY_SQL = f"""
+SELECT listing_id, fetched_at, description, reviews, rating, summary FROM ({_PAGE_FIELDS_SQL})"""
+
+LISTING_PAGE_LATEST_SQL = f"""
+SELECT listing_id, fetched_at, status_code, error, summary FROM (
+  SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY fetched_at DESC) AS rn
+  FROM ({_PAGE_FIELDS_SQL}))
+WHERE rn = 1"""
+
+PAGE_FETCH_HEALTH_DAILY_SQL = """
+SELECT CAST(make_timestamp(epoch_us(fetched_at)) AS DATE) AS fetch_date, count(*) AS attempts,
+       count(*) FILTER (WHERE error IS NULL AND status_code = 200) AS ok,
+       count(*) FILTER (WHERE status_code IS NOT NULL AND status_code <> 200) AS http_failures,
+       count(*) FILTER (WHERE error IS NOT NULL) AS transport_errors,
+       count(DISTINCT listing_id) AS listings
+FROM (SELECT DISTINCT ON (listing_id, fetched_at) * FROM listing_pages)
+GROUP BY 1"""

@@ -67,3 +67,26 @@ def customer_valid_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
             "last_at": F.max("created_at"),
         },
     )
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+# White space as Unicode defines it: ASCII white space, VT, NEL and the separators.
+
+_PAYMENT_LABELS_SQL = r"""
+SELECT txn_id, customer_id, amount, created_at,
+       CASE WHEN customer_id IS NULL OR regexp_full_match(customer_id, '[\s\x{0B}\x{85}\p{Z}]*')
+              THEN 'blank_customer_id'
+            WHEN amount IS NULL OR amount <= 0 THEN 'amount_not_positive' END AS error
+FROM (SELECT DISTINCT ON (txn_id) * FROM payments)"""
+
+PAYMENT_VALIDATION_SQL = _PAYMENT_LABELS_SQL
+
+PAYMENT_ERROR_SUMMARY_SQL = f"""
+SELECT CAST(make_timestamp(epoch_us(created_at)) AS DATE) AS created_date,
+       coalesce(error, 'valid') AS outcome, count(*) AS txns
+FROM ({_PAYMENT_LABELS_SQL}) GROUP BY 1, 2"""
+
+CUSTOMER_VALID_TOTALS_SQL = f"""
+SELECT customer_id, count(*) AS txns, sum(amount) AS total_amount,
+       min(created_at) AS first_at, max(created_at) AS last_at
+FROM ({_PAYMENT_LABELS_SQL}) WHERE error IS NULL GROUP BY customer_id"""

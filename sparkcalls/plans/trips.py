@@ -272,3 +272,72 @@ def trip_validation(spark: SparkSession, tables_dir: str, output_dir: str | None
     out = output_dir or new_work_dir(spark, "trip_validation")
     split = write_split(label_trips(read_trips(spark, tables_dir)), out)
     return split.all_rows(spark)
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+_MINUTES_SQL = "(epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 1e6 / 60.0"
+_PICKUP_DATE_SQL = "CAST(make_timestamp(epoch_us(tpep_pickup_datetime)) AS DATE)"
+
+MEAN_DISTANCE_FOR_ZIP_SQL = """
+SELECT avg(trip_distance) AS mean_distance FROM trips
+WHERE pickup_zip = 10001 AND trip_distance IS NOT NULL"""
+
+MEAN_DISTANCE_BY_ZIP_SQL = """
+SELECT pickup_zip, count(*) AS trips, avg(trip_distance) AS mean_distance
+FROM trips WHERE pickup_zip IS NOT NULL GROUP BY pickup_zip"""
+
+FARE_BY_ZIP_SQL = """
+SELECT pickup_zip, avg(trip_distance) AS mean_distance,
+       3.0::DOUBLE + avg(trip_distance) * 2.5 + 20 * 0.5 AS estimated_fare
+FROM trips WHERE pickup_zip IS NOT NULL GROUP BY pickup_zip"""
+
+TRIP_FARE_ESTIMATE_SQL = f"""
+SELECT *, 3.0::DOUBLE + trip_distance * 2.5 + minutes * 0.5 AS estimated_fare
+FROM (SELECT tpep_pickup_datetime, tpep_dropoff_datetime, trip_distance, fare_amount, pickup_zip,
+             dropoff_zip, {_MINUTES_SQL} AS minutes FROM trips)"""
+
+FARE_ESTIMATE_ERROR_BY_ZIP_SQL = f"""
+SELECT pickup_zip, count(*) AS trips, avg(diff) AS mean_diff, avg(abs(diff)) AS mean_abs_diff
+FROM (SELECT pickup_zip,
+             fare_amount - (3.0::DOUBLE + trip_distance * 2.5 + {_MINUTES_SQL} * 0.5) AS diff
+      FROM trips
+      WHERE pickup_zip IS NOT NULL AND trip_distance IS NOT NULL AND fare_amount IS NOT NULL
+        AND tpep_dropoff_datetime IS NOT NULL)
+GROUP BY pickup_zip"""
+
+TRIP_VALIDATION_SQL = """
+SELECT tpep_pickup_datetime, tpep_dropoff_datetime, trip_distance, fare_amount, pickup_zip, dropoff_zip,
+       CASE WHEN trip_distance IS NULL THEN 'missing_distance'
+            WHEN trip_distance < 0 THEN 'negative_distance'
+            WHEN tpep_dropoff_datetime IS NULL THEN 'missing_dropoff'
+            WHEN tpep_dropoff_datetime < tpep_pickup_datetime THEN 'negative_duration' END AS error
+FROM trips"""
+
+ZIP_DAILY_DISTANCE_SQL = f"""
+SELECT pickup_zip, {_PICKUP_DATE_SQL} AS pickup_date, count(*) AS trips, avg(trip_distance) AS mean_distance
+FROM trips WHERE pickup_zip IS NOT NULL GROUP BY 1, 2"""
+
+ZIP_DISTANCE_ROLLING_7D_SQL = f"""
+WITH daily AS (
+  SELECT pickup_zip, {_PICKUP_DATE_SQL} AS pickup_date, count(*) AS trips,
+         sum(trip_distance) AS s, count(trip_distance) AS c
+  FROM trips WHERE pickup_zip IS NOT NULL GROUP BY 1, 2)
+SELECT pickup_zip, pickup_date,
+       CAST(sum(trips) OVER w AS BIGINT) AS rolling_trips,
+       CASE WHEN sum(c) OVER w > 0 THEN sum(s) OVER w / sum(c) OVER w END AS rolling_mean_distance
+FROM daily
+WINDOW w AS (PARTITION BY pickup_zip ORDER BY pickup_date
+             RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"""
+
+TOP_PICKUP_ZIPS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY trips DESC, pickup_zip) AS INTEGER) AS rank, pickup_zip, trips
+FROM (SELECT pickup_zip, count(*) AS trips FROM trips WHERE pickup_zip IS NOT NULL GROUP BY 1)
+ORDER BY rank LIMIT 10"""
+
+TOP_ZIP_PAIRS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY trips DESC, pickup_zip, dropoff_zip) AS INTEGER) AS rank,
+       pickup_zip, dropoff_zip, trips
+FROM (SELECT pickup_zip, dropoff_zip, count(*) AS trips FROM trips
+      WHERE pickup_zip IS NOT NULL AND dropoff_zip IS NOT NULL GROUP BY 1, 2)
+ORDER BY rank LIMIT 20"""
