@@ -132,3 +132,8 @@ def call_named(spark: SparkSession, name: str, arguments: Mapping[str, object])
     bindings = {f"p{i}": v for i, v in enumerate(arguments.values())}
     named = ", ".join(f"{quote_ident(k)} => :p{i}" for i, k in enumerate(arguments))
     return spark.sql(f"SELECT IDENTIFIER(:fn)({named}) AS output", args={"fn": name, **bindings})
+
+
+def project_call(df: DataFrame, name: str, args: Sequence[str], alias: str = "output") -> DataFrame:
+    """``df`` plus the result of the registered function ``name`` applied to columns ``args``."""
+    return df.withColumn(alias, F.call_function(name, *[F.col(a) for a in args]))
