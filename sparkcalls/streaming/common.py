@@ -57,6 +57,26 @@ def batch_writer(path: str, partition_by: list[str] | None = None) -> Callable[[
     return write
 
 
+def start_with_state_partitions(spark: SparkSession, start: Callable[[], StreamingQuery], partitions: int | None) -> StreamingQuery:
+    """Start a stateful query with ``partitions`` state partitions.
+
+    A streaming query fixes its number of state partitions when it first
+    starts, from ``spark.sql.shuffle.partitions``, and keeps it in its
+    checkpoint for life. The setting is changed only while the query starts
+    (the running query works on its own copy of the session settings) and is
+    restored afterwards; on a restart the checkpoint's value wins.
+    """
+    if partitions is None:
+        return start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(int(partitions)))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def run(query: StreamingQuery) -> StreamingQuery:
     """Wait for a query started with ``availableNow`` to process what is there."""
     query.awaitTermination()

@@ -33,6 +33,7 @@ from sparkcalls.sources.tables import listings as read_listings
 from sparkcalls.sources.tables import trips as read_trips
 from sparkcalls.streaming.common import (
     BATCH_COLUMN,
+    start_with_state_partitions,
     batch_writer,
     latest_per_key_of_batches,
     parquet_stream,
@@ -74,6 +75,7 @@ def start_call_answers(
     max_files_per_trigger: int | None = None,
     trigger: str = "available_now",
     interval: str = "1 minute",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Answer calls as the call log arrives, once per call id across batches and restarts.
 
@@ -94,7 +96,8 @@ def start_call_answers(
     def answer(batch: DataFrame, batch_id: int) -> None:
         sink(answer_with(batch, lookups).select(*RESULT_COLUMNS), batch_id)
 
-    return _writer(unique, checkpoint_dir, trigger, interval).foreachBatch(answer).start()
+    writer = _writer(unique, checkpoint_dir, trigger, interval).foreachBatch(answer)
+    return start_with_state_partitions(spark, writer.start, state_partitions)
 
 
 def read_call_answers(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -103,9 +106,10 @@ def read_call_answers(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def answer_call_stream(spark: SparkSession, source_dir: str, tables_dir: str, checkpoint_dir: str, output_dir: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, state_partitions: int | None = None) -> DataFrame:
     """Process the calls that have arrived and return all answers so far."""
-    run(start_call_answers(spark, source_dir, tables_dir, checkpoint_dir, output_dir, max_files_per_trigger))
+    run(start_call_answers(spark, source_dir, tables_dir, checkpoint_dir, output_dir, max_files_per_trigger,
+                           state_partitions=state_partitions))
     return read_call_answers(spark, output_dir)
 
 
@@ -120,6 +124,7 @@ def start_payment_validation(
     max_files_per_trigger: int | None = None,
     trigger: str = "available_now",
     interval: str = "1 minute",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Validate payments as they arrive, each txn_id once, into clean and quarantine tables."""
     use_rocksdb_state(spark)
@@ -129,7 +134,8 @@ def start_payment_validation(
         ROUTE_COLUMN, F.when(F.col("error").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE))
     )
     sink = batch_writer(output_dir, partition_by=[ROUTE_COLUMN])
-    return _writer(labelled, checkpoint_dir, trigger, interval).foreachBatch(sink).start()
+    writer = _writer(labelled, checkpoint_dir, trigger, interval).foreachBatch(sink)
+    return start_with_state_partitions(spark, writer.start, state_partitions)
 
 
 def read_payment_tables(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
@@ -143,9 +149,10 @@ def read_payment_tables(spark: SparkSession, output_dir: str) -> dict[str, DataF
 
 
 def validate_payment_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, output_dir: str,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None, state_partitions: int | None = None) -> DataFrame:
     """Process the payments that have arrived; returns clean and quarantined rows together."""
-    run(start_payment_validation(spark, source_dir, checkpoint_dir, output_dir, max_files_per_trigger))
+    run(start_payment_validation(spark, source_dir, checkpoint_dir, output_dir, max_files_per_trigger,
+                                 state_partitions=state_partitions))
     tables = read_payment_tables(spark, output_dir)
     return tables[CLEAN].unionByName(tables[QUARANTINE])
 
@@ -162,6 +169,7 @@ def start_zip_means(
     trigger: str = "available_now",
     interval: str = "1 minute",
     table: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep per-zip trip counts and distance sums in state; publish the full result each batch.
 
@@ -189,8 +197,8 @@ def start_zip_means(
         if table:
             point_table(spark, table, path)
 
-    w = _writer(per_zip, checkpoint_dir, trigger, interval).outputMode("complete")
-    return w.foreachBatch(publish).start()
+    w = _writer(per_zip, checkpoint_dir, trigger, interval).outputMode("complete").foreachBatch(publish)
+    return start_with_state_partitions(spark, w.start, state_partitions)
 
 
 def read_zip_means(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -201,8 +209,10 @@ def read_zip_means(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def zip_means_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, output_dir: str,
-                     max_files_per_trigger: int | None = None, table: str | None = None) -> DataFrame:
-    run(start_zip_means(spark, source_dir, checkpoint_dir, output_dir, max_files_per_trigger, table=table))
+                     max_files_per_trigger: int | None = None, table: str | None = None,
+                     state_partitions: int | None = None) -> DataFrame:
+    run(start_zip_means(spark, source_dir, checkpoint_dir, output_dir, max_files_per_trigger, table=table,
+                        state_partitions=state_partitions))
     return read_zip_means(spark, output_dir)
 
 
@@ -214,6 +224,7 @@ def start_hourly_counts(
     max_files_per_trigger: int | None = None,
     trigger: str = "available_now",
     interval: str = "1 minute",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep trip counts per pickup zip and UTC hour; late rows update their hour."""
     use_rocksdb_state(spark)
@@ -224,8 +235,8 @@ def start_hourly_counts(
         .groupBy(ZIP, "window_start")
         .agg(F.count(F.lit(1)).alias("trips"))
     )
-    w = _writer(counts, checkpoint_dir, trigger, interval).outputMode("update")
-    return w.foreachBatch(batch_writer(output_dir)).start()
+    w = _writer(counts, checkpoint_dir, trigger, interval).outputMode("update").foreachBatch(batch_writer(output_dir))
+    return start_with_state_partitions(spark, w.start, state_partitions)
 
 
 def read_hourly_counts(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -234,8 +245,9 @@ def read_hourly_counts(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def hourly_counts_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, output_dir: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    run(start_hourly_counts(spark, source_dir, checkpoint_dir, output_dir, max_files_per_trigger))
+                         max_files_per_trigger: int | None = None, state_partitions: int | None = None) -> DataFrame:
+    run(start_hourly_counts(spark, source_dir, checkpoint_dir, output_dir, max_files_per_trigger,
+                            state_partitions=state_partitions))
     return read_hourly_counts(spark, output_dir)
 
 
