@@ -4,8 +4,11 @@ Each node starts pointing at its parent. In every round a node that has not
 reached a root replaces its pointer by its pointer's pointer and adds the two
 distances, so the distance a pointer covers doubles per round: a chain of
 depth D resolves in about log2(D) rounds of one join each. Nodes on or
-leading into a cycle never reach a root; rounds stop once every other node is
-resolved or enough rounds have passed to cover the longest possible chain.
+leading into a cycle never reach a root. A node at depth d resolves in the
+round where the doubled distance first reaches d, and its chain holds a node
+at every smaller depth, so while any chain is unresolved each round resolves
+at least one node. A round that resolves nothing therefore shows that every
+node left is cycle-bound, and the loop stops there.
 The state is checkpointed every round, so lineage stays one round long and a
 lost executor only repeats the current round.
 """
@@ -51,6 +54,7 @@ def resolve_roots(
     rounds = 0
     max_rounds = math.ceil(math.log2(pending)) + 2 if pending > 0 else 0
     while pending > 0 and rounds < max_rounds:
+        before = pending
         todo = state.where(~F.col("done")).alias("s")
         look = state.alias("t")
         step = todo.join(look, F.col("s.hop") == F.col("t.id"), "inner").select(
@@ -62,6 +66,8 @@ def resolve_roots(
         state = state.where(F.col("done")).unionByName(step).checkpoint(eager=True)
         pending = state.where(~F.col("done")).count()
         rounds += 1
+        if pending == before:
+            break
 
     return state.select(
         F.col("id").alias(id_col),
