@@ -141,7 +141,7 @@ def call_function_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------- the same results in SQL (DuckDB)
 
 FUNCTION_VERSION_HISTORY_SQL = """
 SELECT function_name, def_id, defined_at AS valid_from, next_at AS valid_to, next_at IS NULL AS is_current

@@ -228,7 +228,7 @@ def listing_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_listings(read_listings(spark, tables_dir))
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------- the same results in SQL (DuckDB)
 # Plain SQL statements of what the jobs above compute, over views named after
 # the tables; the tests run them in DuckDB and compare with the Spark jobs.
 

@@ -278,7 +278,7 @@ def page_fetch_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------- the same results in SQL (DuckDB)
 
 _PAGE_FIELDS_SQL = r"""
 WITH raw AS (

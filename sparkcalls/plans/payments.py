@@ -69,7 +69,7 @@ def customer_valid_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------- the same results in SQL (DuckDB)
 # White space as Unicode defines it: ASCII white space, VT, NEL and the separators.
 
 _PAYMENT_LABELS_SQL = r"""

@@ -274,7 +274,7 @@ def trip_validation(spark: SparkSession, tables_dir: str, output_dir: str | None
     return split.all_rows(spark)
 
 
-# ------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------- the same results in SQL (DuckDB)
 
 _MINUTES_SQL = "(epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 1e6 / 60.0"
 _PICKUP_DATE_SQL = "CAST(make_timestamp(epoch_us(tpep_pickup_datetime)) AS DATE)"

@@ -68,7 +68,7 @@ def infer_csv_types(spark: SparkSession, path: str) -> DataFrame:
 
     Empty fields are ignored, and a column with no non-empty value is string.
     One aggregation pass over all rows computes, per column, whether every
-    non-empty value reads as each type; the per-column verdicts are turned
+    non-empty value reads as each type; the per-column checks are turned
     into rows with ``inline``, so nothing but the report leaves the executors.
     """
     raw = read_csv(spark, path)
@@ -87,7 +87,7 @@ def infer_csv_types(spark: SparkSession, path: str) -> DataFrame:
         aggs.append(F.count(F.when(present, F.lit(1))).alias(f"n{i}"))
         for t, ok in checks.items():
             aggs.append(F.bool_and(F.when(present, ok)).alias(f"{t}{i}"))
-    verdicts = raw.agg(*aggs)
+    checks = raw.agg(*aggs)
 
     def type_of(i: int):
         t = F.lit("string")
@@ -99,4 +99,4 @@ def infer_csv_types(spark: SparkSession, path: str) -> DataFrame:
         F.struct(F.lit(i + 1).alias("position"), F.lit(name).alias("name"), type_of(i).alias("type"))
         for i, name in enumerate(names)
     ]
-    return verdicts.select(F.inline(F.array(*rows)))
+    return checks.select(F.inline(F.array(*rows)))

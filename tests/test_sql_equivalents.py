@@ -1,4 +1,4 @@
-"""Each job with a reference SQL statement gives the same rows as that SQL in DuckDB."""
+"""Each job with an SQL statement of its result gives the same rows as that SQL in DuckDB."""
 
 from __future__ import annotations
 
@@ -83,7 +83,7 @@ def duck(tables):
 
 
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[j.__name__ for j, _ in PAIRS])
-def test_job_equals_reference_sql(spark, tables, duck, job, sql):
+def test_job_equals_its_sql(spark, tables, duck, job, sql):
     df = job(spark, tables)
     got = [tuple(_norm(v) for v in r) for r in df.collect()]
     cur = duck.execute(sql)
