@@ -411,3 +411,42 @@ def call_chain_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every call's originating call and its depth in the chain of calls that fed it."""
     calls = unique_calls(read_calls(spark, tables_dir).select("call_id", "parent_call_id"))
     return resolve_roots(calls, "call_id", "parent_call_id", root_col="root_call_id", depth_col="depth")
+
+
+def call_delivery_delay_daily(
+    spark: SparkSession, tables_dir: str, late_after_seconds: float = 3600.0, accuracy: int = 10_000
+) -> DataFrame:
+    """How long logged calls take to reach the log, per UTC call date and function.
+
+    The delay is ``received_at - called_at`` in seconds. The median and 99th
+    percentile come from one bounded-memory quantile summary per group; late
+    calls are those delayed more than ``late_after_seconds``. Redelivered
+    copies are counted once, at their first delivery.
+    """
+    calls = read_calls(spark, tables_dir).select("call_id", "function_name", "called_at", "received_at")
+    first = calls.groupBy("call_id").agg(
+        F.first("function_name").alias("function_name"),
+        F.min("called_at").alias("called_at"),
+        F.min("received_at").alias("received_at"),
+    )
+    delay = (F.unix_micros("received_at") - F.unix_micros("called_at")) / F.lit(1_000_000.0)
+    dated = first.withColumn("call_date", C.utc_date("called_at")).withColumn("delay_s", delay)
+    q = metrics_by(
+        dated,
+        ["call_date", "function_name"],
+        {
+            "calls": F.count(F.lit(1)),
+            "_q": F.percentile_approx("delay_s", [0.5, 0.99], accuracy),
+            "max_delay_s": F.max("delay_s"),
+            "late_calls": F.count(F.when(F.col("delay_s") > late_after_seconds, F.lit(1))),
+        },
+    )
+    return q.select(
+        "call_date",
+        "function_name",
+        "calls",
+        F.col("_q")[0].alias("median_delay_s"),
+        F.col("_q")[1].alias("p99_delay_s"),
+        "max_delay_s",
+        "late_calls",
+    )

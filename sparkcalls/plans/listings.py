@@ -291,3 +291,47 @@ SELECT * EXCLUDE (rn) FROM (
 WHERE rn = 1"""
 
 LISTING_PREVIEW_SQL = "SELECT * FROM listings ORDER BY id, last_scraped LIMIT 5"
+
+
+def price_outliers(spark: SparkSession, tables_dir: str, fence: float = 3.0, accuracy: int = 10_000) -> DataFrame:
+    """Listings rows whose parsed price lies far outside their neighbourhood's usual range.
+
+    Per neighbourhood, the quartiles of the parsed prices come from one
+    bounded-memory quantile summary; a row is an outlier when its price is
+    below ``q1 - fence * iqr`` or above ``q3 + fence * iqr``. Such rows are
+    typically texts the cleaning misreads (``1.234,50``, ``1e3``) or entry
+    errors. The per-neighbourhood fences are one row each, so joining them
+    back to the listings does not shuffle the listings by a hot neighbourhood
+    when adaptive execution broadcasts them.
+    """
+    priced = with_price_value(read_listings(spark, tables_dir).select("id", "last_scraped", AREA, "price"))
+    priced = priced.where(F.col(AREA).isNotNull() & F.col("price_value").isNotNull())
+    q = metrics_by(priced, [AREA], {"_q": F.percentile_approx("price_value", [0.25, 0.75], accuracy)})
+    iqr = F.col("_q")[1] - F.col("_q")[0]
+    fences = q.select(
+        F.col(AREA).alias("_area"),
+        (F.col("_q")[0] - F.lit(fence) * iqr).alias("low_fence"),
+        (F.col("_q")[1] + F.lit(fence) * iqr).alias("high_fence"),
+    )
+    joined = priced.join(fences, priced[AREA] == fences["_area"], "inner")
+    out = joined.where((F.col("price_value") < F.col("low_fence")) | (F.col("price_value") > F.col("high_fence")))
+    return out.select("id", "last_scraped", AREA, "price", "price_value", "low_fence", "high_fence")
+
+
+def host_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings, neighbourhoods and mean price per host, from each listing's latest scrape.
+
+    One host can own a large share of all listings; the aggregation combines
+    per task before the shuffle, so that host costs one row per task.
+    """
+    snap = latest_listings(read_listings(spark, tables_dir).select("id", "last_scraped", "host_id", AREA, "price"))
+    snap = with_price_value(snap).where(F.col("host_id").isNotNull())
+    return metrics_by(
+        snap,
+        ["host_id"],
+        {
+            "listings": F.count(F.lit(1)),
+            "neighbourhoods": F.countDistinct(AREA),
+            "mean_price": F.avg("price_value"),
+        },
+    )
