@@ -210,3 +210,32 @@ def test_fetch_health_daily(spark, tables):
     want = {(k,): dict(v, listings=len(v["ids"])) for k, v in days.items()}
     got = by_key(P.page_fetch_health_daily(spark, tables).collect(), ["fetch_date"])
     assert_rows_match(got, want, ["attempts", "ok", "http_failures", "transport_errors", "listings"])
+
+
+def test_listing_profile(spark, tables):
+    pages = _latest(_pages(tables))
+    snap = {}
+    for r in load_pandas(tables, "listings").to_dict("records"):
+        cur = snap.get(r["id"])
+        if cur is None or r["last_scraped"] > cur["last_scraped"]:
+            snap[r["id"]] = r
+    want = {}
+    for i, r in snap.items():
+        page = pages.get(i)
+        rating = reviews = None
+        if page is None:
+            summary = "Request failed with status code: 404"
+        else:
+            _, rev, rat, summary = models.page_fields(page["status_code"], page["error"], page["html"])
+            if _ok(page):
+                rating, reviews = models.rating_number(rat), models.reviews_number(rev)
+        want[(i,)] = {
+            "neighbourhood_cleansed": none_if_nan(r["neighbourhood_cleansed"]),
+            "room_type": none_if_nan(r["room_type"]),
+            "price_value": models.price_value(none_if_nan(r["price"])),
+            "rating": rating,
+            "reviews": reviews,
+            "summary": summary,
+        }
+    got = by_key(P.listing_profile(spark, tables).collect(), ["id"])
+    assert_rows_match(got, want, ["neighbourhood_cleansed", "room_type", "price_value", "rating", "reviews", "summary"])
