@@ -48,13 +48,13 @@ def write_split(df: DataFrame, path: str, error_column: str = "error") -> SplitT
         ROUTE_COLUMN,
         F.when(F.col(error_column).isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE)),
     )
-    routed.write.mode("overwrite").partitionBy(ROUTE_COLUMN).parquet(path)
+    routed.write.mode("errorifexists").partitionBy(ROUTE_COLUMN).parquet(path)
     return SplitTables(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (replacing it) and return the stored table."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as Parquet at ``path``, which must not exist yet, and return the stored table."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

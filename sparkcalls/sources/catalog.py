@@ -7,6 +7,8 @@ storage and be found again by path.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkcalls.functions.sql import quote_ident, sql_string
@@ -32,22 +34,17 @@ def use_namespace(spark: SparkSession, schema: str, catalog: str | None = None,
     return previous
 
 
-def save_table(
-    df: DataFrame,
-    name: str,
-    location: str,
-    format: str = "parquet",
-    partition_by: list[str] | None = None,
-) -> DataFrame:
-    """Save ``df`` as the table ``name`` at ``location``, replacing its contents.
+def save_table(df: DataFrame, name: str, location: str, format: str = "parquet") -> DataFrame:
+    """Save ``df`` as the table ``name``, replacing its contents.
 
-    ``df`` must not read the table it replaces. Returns the saved table.
+    The rows are written to a new folder under ``location``; only when that
+    write has finished is the table switched to it, so readers never see a
+    half-written table and nothing already stored is deleted. Returns the
+    saved table.
     """
-    writer = df.write.format(format).mode("overwrite").option("path", location)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+    version = f"{location.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    df.write.format(format).mode("errorifexists").save(version)
+    return point_table(df.sparkSession, name, version, format)
 
 
 def point_table(spark: SparkSession, name: str, location: str, format: str = "parquet") -> DataFrame:

@@ -6,10 +6,12 @@ Exactly-once output comes from two mechanisms:
 * stateless jobs use Spark's file sink, whose metadata log records which files
   belong to committed batches, so a batch re-run after a failure never shows
   twice;
-* stateful jobs write every micro-batch with ``foreachBatch`` into its own
-  folder ``batch_id=<n>``, replacing that folder, so a batch that is re-run
-  after a restart (same id, same input, same state version) replaces its
-  earlier, possibly partial, output instead of adding to it.
+* jobs whose output is not append-only (aggregates in complete or update
+  mode) write every micro-batch attempt with ``foreachBatch`` into a new
+  folder and record it in a commit log once written; readers take one
+  committed attempt per batch, so a batch re-run after a restart (same id,
+  same input, same state version) never shows twice, and nothing written
+  earlier is ever deleted.
 
 Deduplication and aggregation state lives in the RocksDB state store, which
 keeps state on executor disk and checkpoints it incrementally, so state that
@@ -18,9 +20,11 @@ grows with the number of distinct keys does not have to fit in memory.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -45,18 +49,53 @@ def parquet_stream(
     return reader.parquet(source_dir)
 
 
+ATTEMPT_COLUMN = "attempt"
+COMMITS = "_commits"
+
+
 def batch_writer(path: str, partition_by: list[str] | None = None) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing batch ``n`` to ``path/batch_id=n``, replacing it."""
+    """A ``foreachBatch`` function that writes batch ``n`` without touching earlier output.
+
+    Each attempt at batch ``n`` goes to its own new folder
+    ``path/batch_id=n/attempt=<id>``; once it is fully written, a row
+    ``(batch_id, attempt)`` is appended to ``path/_commits``. A batch that is
+    re-run after a failure (same id, same input, same state) writes another
+    attempt with the same rows; readers take one committed attempt per batch,
+    so rows never show twice and a half-written attempt is never read.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        writer = batch.write.mode("overwrite")
+        attempt = "a" + uuid.uuid4().hex[:12]
+        writer = batch.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+        writer.parquet(f"{path}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}")
+        commit = batch.sparkSession.createDataFrame(
+            [(int(batch_id), attempt)], f"{BATCH_COLUMN} bigint, {ATTEMPT_COLUMN} string"
+        )
+        commit.write.mode("append").parquet(f"{path}/{COMMITS}")
 
     return write
 
 
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of one committed attempt of every batch written by ``batch_writer``."""
+    rows = spark.read.parquet(path)
+    commits = spark.read.parquet(f"{path}/{COMMITS}").groupBy(BATCH_COLUMN).agg(
+        F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN)
+    )
+    chosen = rows.join(commits, [BATCH_COLUMN, ATTEMPT_COLUMN], "inner").drop(ATTEMPT_COLUMN)
+    return chosen.select(*[c for c in rows.columns if c != ATTEMPT_COLUMN])
+
+
+def latest_result_path(spark: SparkSession, path: str) -> str:
+    """The folder of the newest committed batch written by ``batch_writer`` (one small read)."""
+    commits = spark.read.parquet(f"{path}/{COMMITS}")
+    last = commits.groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
+    row = last.orderBy(F.col(BATCH_COLUMN).desc()).first()
+    return f"{path}/{BATCH_COLUMN}={row[BATCH_COLUMN]}/{ATTEMPT_COLUMN}={row[ATTEMPT_COLUMN]}"
+
+
 def start_with_state_partitions(spark: SparkSession, start: Callable[[], StreamingQuery], partitions: int | None) -> StreamingQuery:
     """Start a stateful query with ``partitions`` state partitions.
 
@@ -86,14 +125,6 @@ def run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def read_batches(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """All rows written by ``batch_writer`` under ``path``, with their ``batch_id``."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def latest_per_key_of_batches(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """For update-mode changelogs: the row of each key from its most recent batch."""
     return latest_per_key(read_batches(spark, path), keys, BATCH_COLUMN).drop(BATCH_COLUMN)

@@ -16,6 +16,8 @@ aggregates -- in the RocksDB state store.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,6 +35,7 @@ from sparkcalls.sources.tables import listings as read_listings
 from sparkcalls.sources.tables import trips as read_trips
 from sparkcalls.streaming.common import (
     BATCH_COLUMN,
+    latest_result_path,
     start_with_state_partitions,
     batch_writer,
     latest_per_key_of_batches,
@@ -88,21 +91,22 @@ def start_call_answers(
     use_rocksdb_state(spark)
     lookups: CallLookups = call_lookups(
         read_listings(spark, tables_dir), read_trips(spark, tables_dir), read_pages(spark, tables_dir)
-    ).write(f"{output_dir}/_lookups")
+    ).write(f"{output_dir}/_lookups/start-{uuid.uuid4().hex[:12]}")
     calls = parquet_stream(spark, source_dir, _schema(spark, "tool_calls"), max_files_per_trigger)
     unique = calls.select("call_id", "function_name", "arguments").dropDuplicates(["call_id"])
-    sink = batch_writer(f"{output_dir}/answers")
-
-    def answer(batch: DataFrame, batch_id: int) -> None:
-        sink(answer_with(batch, lookups).select(*RESULT_COLUMNS), batch_id)
-
-    writer = _writer(unique, checkpoint_dir, trigger, interval).foreachBatch(answer)
+    answers = answer_with(unique, lookups).select(*RESULT_COLUMNS)
+    writer = (
+        _writer(answers, checkpoint_dir, trigger, interval)
+        .format("parquet")
+        .option("path", f"{output_dir}/answers")
+        .outputMode("append")
+    )
     return start_with_state_partitions(spark, writer.start, state_partitions)
 
 
 def read_call_answers(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Every answer the call stream has written."""
-    return read_batches(spark, f"{output_dir}/answers").select(*RESULT_COLUMNS)
+    """Every answer the call stream has committed (the file sink's log lists the files)."""
+    return spark.read.parquet(f"{output_dir}/answers").select(*RESULT_COLUMNS)
 
 
 def answer_call_stream(spark: SparkSession, source_dir: str, tables_dir: str, checkpoint_dir: str, output_dir: str,
@@ -133,14 +137,19 @@ def start_payment_validation(
     labelled = validate(unique, payment_rules()).withColumn(
         ROUTE_COLUMN, F.when(F.col("error").isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE))
     )
-    sink = batch_writer(output_dir, partition_by=[ROUTE_COLUMN])
-    writer = _writer(labelled, checkpoint_dir, trigger, interval).foreachBatch(sink)
+    writer = (
+        _writer(labelled, checkpoint_dir, trigger, interval)
+        .format("parquet")
+        .option("path", output_dir)
+        .partitionBy(ROUTE_COLUMN)
+        .outputMode("append")
+    )
     return start_with_state_partitions(spark, writer.start, state_partitions)
 
 
 def read_payment_tables(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
     """The clean and quarantine tables written by the payment stream."""
-    rows = read_batches(spark, output_dir)
+    rows = spark.read.parquet(output_dir)
     cols = [*PAYMENT_COLUMNS, "error"]
     return {
         CLEAN: rows.where(F.col(ROUTE_COLUMN) == CLEAN).select(*cols),
@@ -174,8 +183,8 @@ def start_zip_means(
     """Keep per-zip trip counts and distance sums in state; publish the full result each batch.
 
     The state holds one row per zip, so every batch writes the whole current
-    result (complete mode) to its own folder ``batch_id=<n>``; with ``table``
-    the catalog table of that name is then switched to the new folder, so
+    result (complete mode) to a folder of its own; with ``table`` the catalog
+    table of that name is then switched to the newest committed result, so
     readers of the table see one complete result or the next.
     """
     use_rocksdb_state(spark)
@@ -191,11 +200,12 @@ def start_zip_means(
     )
     mean = F.when(F.col("distance_n") > 0, F.col("distance_sum") / F.col("distance_n"))
 
+    sink = batch_writer(output_dir)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        path = f"{output_dir}/{BATCH_COLUMN}={batch_id}"
-        batch.select(ZIP, "trips", mean.alias("mean_distance")).write.mode("overwrite").parquet(path)
+        sink(batch.select(ZIP, "trips", mean.alias("mean_distance")), batch_id)
         if table:
-            point_table(spark, table, path)
+            point_table(spark, table, latest_result_path(spark, output_dir))
 
     w = _writer(per_zip, checkpoint_dir, trigger, interval).outputMode("complete").foreachBatch(publish)
     return start_with_state_partitions(spark, w.start, state_partitions)
@@ -203,9 +213,7 @@ def start_zip_means(
 
 def read_zip_means(spark: SparkSession, output_dir: str) -> DataFrame:
     """The most recently published per-zip result."""
-    published = read_batches(spark, output_dir)
-    last = published.agg(F.max(BATCH_COLUMN)).first()[0]
-    return published.where(F.col(BATCH_COLUMN) == last).select(ZIP, "trips", "mean_distance")
+    return spark.read.parquet(latest_result_path(spark, output_dir)).select(ZIP, "trips", "mean_distance")
 
 
 def zip_means_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, output_dir: str,
