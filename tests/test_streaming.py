@@ -119,3 +119,17 @@ def test_page_stream_keeps_every_row_once(spark, odd_dir, scratch):
     got = sorted(tuple(str(x) for x in r) for r in out.collect())
     want = sorted(tuple(str(x) for x in r) for r in G.page_summary(spark, odd_dir).collect())
     assert got == want
+
+
+def test_rerun_batch_is_read_once(spark, scratch):
+    from sparkcalls.streaming.common import batch_writer, latest_result_path, read_batches
+
+    write = batch_writer(scratch + "/out")
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    write(first, 0)
+    # The same batch written again, as after a failure before its commit was recorded.
+    write(first, 0)
+    write(spark.createDataFrame([(1, "c")], "k int, v string"), 1)
+    rows = sorted((r["batch_id"], r["k"], r["v"]) for r in read_batches(spark, scratch + "/out").collect())
+    assert rows == [(0, 1, "a"), (0, 2, "b"), (1, 1, "c")]
+    assert "batch_id=1/" in latest_result_path(spark, scratch + "/out")
