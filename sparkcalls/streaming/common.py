@@ -125,6 +125,45 @@ def run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def latest_per_key_of_batches(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """For update-mode changelogs: the row of each key from its most recent batch."""
-    return latest_per_key(read_batches(spark, path), keys, BATCH_COLUMN).drop(BATCH_COLUMN)
+def _has_commits(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(f"{path}/{COMMITS}").schema
+        return True
+    except Exception:
+        return False
+
+
+def read_changelog(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The current row of every key of an update-mode changelog written by ``changelog_writer``.
+
+    The newest compacted snapshot is combined with the changes of the batches
+    after it, and each key keeps its row from the most recent batch.
+    """
+    changes = read_batches(spark, f"{path}/changes")
+    if _has_commits(spark, f"{path}/snapshots"):
+        snap_path = latest_result_path(spark, f"{path}/snapshots")
+        snap_id = int(snap_path.rsplit(f"{BATCH_COLUMN}=", 1)[1].split("/", 1)[0])
+        base = spark.read.parquet(snap_path).withColumn(BATCH_COLUMN, F.lit(snap_id).cast("int"))
+        newer = changes.where(F.col(BATCH_COLUMN) > snap_id)
+        changes = base.unionByName(newer.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("int")))
+    return latest_per_key(changes, keys, BATCH_COLUMN).drop(BATCH_COLUMN)
+
+
+def changelog_writer(path: str, keys: list[str], compact_every: int = 10) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function for update-mode aggregates.
+
+    Each batch's changed rows are written with ``batch_writer`` under
+    ``path/changes``; every ``compact_every`` batches the current rows are
+    folded into a snapshot under ``path/snapshots``, so reading the current
+    result costs one snapshot plus at most ``compact_every`` batches of
+    changes instead of the whole history.
+    """
+    changes = batch_writer(f"{path}/changes")
+    snapshots = batch_writer(f"{path}/snapshots")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changes(batch, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            snapshots(read_changelog(batch.sparkSession, path, keys), batch_id)
+
+    return write

@@ -34,13 +34,12 @@ from sparkcalls.sources.tables import listing_pages as read_pages
 from sparkcalls.sources.tables import listings as read_listings
 from sparkcalls.sources.tables import trips as read_trips
 from sparkcalls.streaming.common import (
-    BATCH_COLUMN,
     latest_result_path,
     start_with_state_partitions,
     batch_writer,
-    latest_per_key_of_batches,
+    changelog_writer,
+    read_changelog,
     parquet_stream,
-    read_batches,
     run,
     use_rocksdb_state,
 )
@@ -233,8 +232,13 @@ def start_hourly_counts(
     trigger: str = "available_now",
     interval: str = "1 minute",
     state_partitions: int | None = None,
+    compact_every: int = 10,
 ) -> StreamingQuery:
-    """Keep trip counts per pickup zip and UTC hour; late rows update their hour."""
+    """Keep trip counts per pickup zip and UTC hour; late rows update their hour.
+
+    Keys grow with time, so each batch writes only the counts it changed
+    (update mode) and the changelog is compacted every ``compact_every`` batches.
+    """
     use_rocksdb_state(spark)
     trips = parquet_stream(spark, source_dir, _schema(spark, "trips"), max_files_per_trigger)
     counts = (
@@ -243,13 +247,14 @@ def start_hourly_counts(
         .groupBy(ZIP, "window_start")
         .agg(F.count(F.lit(1)).alias("trips"))
     )
-    w = _writer(counts, checkpoint_dir, trigger, interval).outputMode("update").foreachBatch(batch_writer(output_dir))
+    sink = changelog_writer(output_dir, [ZIP, "window_start"], compact_every)
+    w = _writer(counts, checkpoint_dir, trigger, interval).outputMode("update").foreachBatch(sink)
     return start_with_state_partitions(spark, w.start, state_partitions)
 
 
 def read_hourly_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current count of every zip and hour."""
-    return latest_per_key_of_batches(spark, output_dir, [ZIP, "window_start"]).select(ZIP, "window_start", "trips")
+    return read_changelog(spark, output_dir, [ZIP, "window_start"]).select(ZIP, "window_start", "trips")
 
 
 def hourly_counts_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, output_dir: str,

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from sparkcalls.plans import calls as K
 from sparkcalls.plans import pages as G
-from sparkcalls.plans import payments as P
 from sparkcalls.plans import trips as T
 from sparkcalls.sources.tables import read_table
 from sparkcalls.streaming import jobs
@@ -133,3 +132,17 @@ def test_rerun_batch_is_read_once(spark, scratch):
     rows = sorted((r["batch_id"], r["k"], r["v"]) for r in read_batches(spark, scratch + "/out").collect())
     assert rows == [(0, 1, "a"), (0, 2, "b"), (1, 1, "c")]
     assert "batch_id=1/" in latest_result_path(spark, scratch + "/out")
+
+
+def test_changelog_compaction_keeps_latest_rows(spark, scratch):
+    from sparkcalls.streaming.common import changelog_writer, read_changelog
+
+    write = changelog_writer(scratch + "/log", ["k"], compact_every=2)
+    schema = "k int, n bigint"
+    write(spark.createDataFrame([(1, 1), (2, 1)], schema), 0)
+    write(spark.createDataFrame([(1, 2)], schema), 1)  # compacted after this batch
+    write(spark.createDataFrame([(3, 1)], schema), 2)
+    write(spark.createDataFrame([(2, 5)], schema), 3)  # and after this one
+    write(spark.createDataFrame([(1, 7)], schema), 4)
+    got = sorted((r["k"], r["n"]) for r in read_changelog(spark, scratch + "/log", ["k"]).collect())
+    assert got == [(1, 7), (2, 5), (3, 1)]
