@@ -23,24 +23,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkcalls.functions import columns as C
+from sparkcalls.operators.filters import validate
 from sparkcalls.operators.sinks import CLEAN, QUARANTINE, ROUTE_COLUMN
 from sparkcalls.sources.catalog import point_table
 from sparkcalls.plans.calls import RESULT_COLUMNS, CallLookups, answer_with, call_lookups
 from sparkcalls.plans.pages import FETCHED, PAGE_KEY, with_page_fields
 from sparkcalls.plans.payments import PAYMENT_COLUMNS, payment_rules
 from sparkcalls.plans.trips import PICKUP, ZIP
-from sparkcalls.operators.filters import validate
 from sparkcalls.sources.tables import listing_pages as read_pages
 from sparkcalls.sources.tables import listings as read_listings
 from sparkcalls.sources.tables import trips as read_trips
 from sparkcalls.streaming.common import (
-    latest_result_path,
-    start_with_state_partitions,
     batch_writer,
     changelog_writer,
-    read_changelog,
+    latest_result_path,
     parquet_stream,
+    read_changelog,
     run,
+    start_with_state_partitions,
     use_rocksdb_state,
 )
 
