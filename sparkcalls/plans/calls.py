@@ -172,12 +172,9 @@ class CallLookups:
     distance_by_zip: DataFrame  # zip_code, mean_distance
     page_by_listing: DataFrame  # listing_id, summary
 
-    def write(self, root: str) -> "CallLookups":
-        """Store the lookups as Parquet under ``root`` and return the stored copies."""
-        stored = {}
-        for name in ("price_by_area", "rows_by_area_kind", "distance_by_zip", "page_by_listing"):
-            stored[name] = write_table(getattr(self, name), f"{root}/{name}")
-        return CallLookups(**stored)
+    def unified(self) -> DataFrame:
+        """All four lookups as one table keyed by (function, key, key2)."""
+        return unified_lookup(self)
 
 
 def call_lookups(listings: DataFrame, trips: DataFrame, pages: DataFrame) -> CallLookups:
@@ -237,11 +234,12 @@ def unified_lookup(lookups: CallLookups) -> DataFrame:
     )
 
 
-def answer_with(calls: DataFrame, lookups: CallLookups) -> DataFrame:
+def answer_with(calls: DataFrame, lookups: CallLookups | DataFrame) -> DataFrame:
     """One answer row per call of ``calls``: an error, or the value its function returns.
 
     ``calls`` needs call_id, function_name and arguments and must hold each
-    call once. Arguments are validated and decoded in one projection; every
+    call once; ``lookups`` is a ``CallLookups`` or its stored unified table.
+    Arguments are validated and decoded in one projection; every
     call is then left-joined once to the union of all lookups on (function,
     key). Calls that need no lookup (errors, fares, NULL arguments) get a key
     that matches nothing and is distinct per call, so they spread over all
@@ -262,7 +260,7 @@ def answer_with(calls: DataFrame, lookups: CallLookups) -> DataFrame:
         F.when(real, k1).otherwise(F.concat(F.lit("no lookup "), F.col("call_id").cast("string"))).alias("_ck1"),
         F.when(real, k2).otherwise(F.lit("")).alias("_ck2"),
     )
-    facts = unified_lookup(lookups)
+    facts = lookups if isinstance(lookups, DataFrame) else unified_lookup(lookups)
     joined = keyed.join(
         facts,
         (keyed["_cfn"] == facts["_fn"]) & (keyed["_ck1"] == facts["_k1"]) & (keyed["_ck2"] == facts["_k2"]),

@@ -24,9 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparkcalls.functions import columns as C
 from sparkcalls.operators.filters import validate
-from sparkcalls.operators.sinks import CLEAN, QUARANTINE, ROUTE_COLUMN
+from sparkcalls.operators.sinks import CLEAN, QUARANTINE, ROUTE_COLUMN, write_table
 from sparkcalls.sources.catalog import point_table
-from sparkcalls.plans.calls import RESULT_COLUMNS, CallLookups, answer_with, call_lookups
+from sparkcalls.plans.calls import RESULT_COLUMNS, answer_with, call_lookups
 from sparkcalls.plans.pages import FETCHED, PAGE_KEY, with_page_fields
 from sparkcalls.plans.payments import PAYMENT_COLUMNS, payment_rules
 from sparkcalls.plans.trips import PICKUP, ZIP
@@ -88,12 +88,11 @@ def start_call_answers(
     on call_id, whose state survives restarts in the checkpoint.
     """
     use_rocksdb_state(spark)
-    lookups: CallLookups = call_lookups(
-        read_listings(spark, tables_dir), read_trips(spark, tables_dir), read_pages(spark, tables_dir)
-    ).write(f"{output_dir}/_lookups/start-{uuid.uuid4().hex[:12]}")
+    lookups = call_lookups(read_listings(spark, tables_dir), read_trips(spark, tables_dir), read_pages(spark, tables_dir))
+    facts = write_table(lookups.unified(), f"{output_dir}/_lookups/start-{uuid.uuid4().hex[:12]}")
     calls = parquet_stream(spark, source_dir, _schema(spark, "tool_calls"), max_files_per_trigger)
     unique = calls.select("call_id", "function_name", "arguments").dropDuplicates(["call_id"])
-    answers = answer_with(unique, lookups).select(*RESULT_COLUMNS)
+    answers = answer_with(unique, facts).select(*RESULT_COLUMNS)
     writer = (
         _writer(answers, checkpoint_dir, trigger, interval)
         .format("parquet")
