@@ -27,7 +27,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: str | Sequence[
     others = [c for c in df.columns if c not in keys]
     ordering = F.struct(*[F.col(c) for c in order]) if len(order) > 1 else F.col(order[0])
     picked = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in others]), ordering).alias("_row"))
-    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
+    return picked.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in df.columns])
 
 
 def drop_redelivered(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -247,8 +247,7 @@ def answer_with(calls: DataFrame, lookups: CallLookups | DataFrame) -> DataFrame
     small, adaptive execution broadcasts them and the calls are not shuffled.
     """
     checked = with_parsed_arguments(calls.select("call_id", "function_name", "arguments"))
-    checked = checked.withColumn("error", call_error())
-    checked = checked.select("call_id", "function_name", "error", *decoded_arguments())
+    checked = checked.select("call_id", "function_name", call_error().alias("error"), *decoded_arguments())
     fn = F.col("function_name")
     ok = F.col("error").isNull()
     k1 = _case_by_function(fn, {f: F.col(a).cast("string") for f, (a, _) in LOOKUP_KEYS.items()})

@@ -23,8 +23,11 @@ LISTING_PRICES_VIEW = "listing_prices"
 
 def with_price_value(df: DataFrame) -> DataFrame:
     """``df`` plus ``price_value`` (the parsed price) and ``usable`` (something is left after cleaning)."""
-    return df.withColumn("price_value", C.parse_amount("price")).withColumn(
-        "usable", F.col("price").isNotNull() & C.has_numeric_text("price")
+    return df.withColumns(
+        {
+            "price_value": C.parse_amount("price"),
+            "usable": F.col("price").isNotNull() & C.has_numeric_text("price"),
+        }
     )
 
 

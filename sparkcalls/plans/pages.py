@@ -35,10 +35,12 @@ def with_page_fields(pages: DataFrame) -> DataFrame:
     error or the failing status.
     """
     ok = C.is_success("status_code", "error")
-    described = (
-        pages.withColumn("description", F.when(ok, C.page_description("html")))
-        .withColumn("reviews", F.when(ok, C.page_reviews("html")))
-        .withColumn("rating", F.when(ok, C.page_rating("html")))
+    described = pages.withColumns(
+        {
+            "description": F.when(ok, C.page_description("html")),
+            "reviews": F.when(ok, C.page_reviews("html")),
+            "rating": F.when(ok, C.page_rating("html")),
+        }
     )
     summary = C.format_summary("description", "reviews", "rating")
     return described.withColumn("summary", C.status_message("status_code", "error", summary))
@@ -51,8 +53,8 @@ def with_page_values(df: DataFrame) -> DataFrame:
     count when it is ASCII digits; other texts (``N/A``, other scripts' digits,
     ``4.8.1``) give NULL.
     """
-    return df.withColumn("rating_value", C.parse_plain_decimal("rating")).withColumn(
-        "reviews_value", C.parse_plain_integer("reviews")
+    return df.withColumns(
+        {"rating_value": C.parse_plain_decimal("rating"), "reviews_value": C.parse_plain_integer("reviews")}
     )
 
 
