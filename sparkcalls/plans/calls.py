@@ -2,9 +2,11 @@
 
 A call names one of five functions and passes its arguments as a JSON
 object. Calls are checked against the known signatures, decoded into typed
-columns, and answered in bulk: each function's calls are joined to that
-function's facts aggregated once per key, so a table of a million calls costs
-one pass over each fact table instead of a million lookups. JSON is read with
+columns, and answered in bulk: the facts behind each function are aggregated
+once per key, the four per-key tables are stacked into one lookup keyed by
+(function, key), and every call is joined to it once -- so a table of a
+million calls costs one pass over each fact table and one join, not a million
+lookups. JSON is read with
 Spark's variant type (``try_parse_json``), which keeps the JSON type of every
 value, so a quoted number or a number with a fraction is told apart from an
 integer without any Python code.
