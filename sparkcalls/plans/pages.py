@@ -285,7 +285,7 @@ def page_fetch_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 _PAGE_FIELDS_SQL = r"""
 WITH raw AS (
   SELECT listing_id, fetched_at, status_code, error,
-         (error IS NULL AND status_code = 200) AS ok,
+         (error IS NULL AND coalesce(status_code, -1) = 200) AS ok,
          nullif(regexp_extract(html, '"metaDescription":"([^"]+)"', 1), '') AS d,
          nullif(regexp_extract(html, '"reviewCount":(\p{Nd}+)', 1), '') AS r,
          nullif(regexp_extract(html, '"starRating":([\p{Nd}.]+)', 1), '') AS s
@@ -323,3 +323,84 @@ SELECT CAST(make_timestamp(epoch_us(fetched_at)) AS DATE) AS fetch_date, count(*
        count(DISTINCT listing_id) AS listings
 FROM (SELECT DISTINCT ON (listing_id, fetched_at) * FROM listing_pages)
 GROUP BY 1"""
+
+_LATEST_PAGES_SQL = f"""
+SELECT *, (error IS NULL AND coalesce(status_code, -1) = 200) AS ok,
+       CASE WHEN regexp_full_match(rating, '[0-9]+\\.?[0-9]*|\\.[0-9]+') THEN CAST(rating AS DOUBLE) END AS rating_value,
+       CASE WHEN regexp_full_match(reviews, '[0-9]+') THEN TRY_CAST(reviews AS BIGINT) END AS reviews_value
+FROM (SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY fetched_at DESC) AS rn
+      FROM ({_PAGE_FIELDS_SQL}))
+WHERE rn = 1"""
+
+_PROFILES_SQL = f"""
+SELECT s.id, s.neighbourhood_cleansed, s.room_type, s.price, p.listing_id AS page_id, p.ok, p.rating_value,
+       p.reviews_value, p.summary
+FROM (SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY last_scraped DESC) AS rn FROM listings)
+      WHERE rn = 1) s
+LEFT JOIN ({_LATEST_PAGES_SQL}) p ON p.listing_id = s.id"""
+
+BEST_LISTING_SQL = f"""
+WITH c AS (SELECT * FROM ({_LATEST_PAGES_SQL}) WHERE ok)
+(SELECT 'rating' AS measure, listing_id, rating_value AS value FROM c WHERE rating_value IS NOT NULL
+ ORDER BY rating_value DESC, listing_id LIMIT 1)
+UNION ALL
+(SELECT 'reviews' AS measure, listing_id, CAST(reviews_value AS DOUBLE) AS value FROM c
+ WHERE reviews_value IS NOT NULL ORDER BY reviews_value DESC, listing_id LIMIT 1)"""
+
+BEST_LISTING_BY_AREA_SQL = f"""
+SELECT neighbourhood_cleansed, CAST(rank AS INTEGER) AS rank, id, rating, reviews FROM (
+  SELECT neighbourhood_cleansed, id, rating_value AS rating, reviews_value AS reviews,
+         row_number() OVER (PARTITION BY neighbourhood_cleansed
+                            ORDER BY rating_value DESC, reviews_value DESC NULLS LAST, id) AS rank
+  FROM ({_PROFILES_SQL})
+  WHERE neighbourhood_cleansed IS NOT NULL AND ok AND rating_value IS NOT NULL)
+WHERE rank <= 3"""
+
+COMPARE_LISTINGS_SQL = f"""
+SELECT neighbourhood_cleansed, id, rating_value AS rating, reviews_value AS reviews,
+       CAST(rank() OVER (PARTITION BY neighbourhood_cleansed ORDER BY rating_value DESC NULLS LAST) AS INTEGER) AS rank
+FROM ({_PROFILES_SQL})
+WHERE neighbourhood_cleansed IS NOT NULL AND ok"""
+
+AREA_RATING_SUMMARY_SQL = f"""
+SELECT neighbourhood_cleansed, count(*) AS listings,
+       count(*) FILTER (WHERE ok AND rating_value IS NOT NULL) AS rated,
+       avg(rating_value) FILTER (WHERE ok AND rating_value IS NOT NULL) AS mean_rating,
+       CAST(sum(reviews_value) FILTER (WHERE ok) AS BIGINT) AS total_reviews
+FROM ({_PROFILES_SQL})
+WHERE neighbourhood_cleansed IS NOT NULL
+GROUP BY neighbourhood_cleansed"""
+
+LISTING_PROFILE_SQL = f"""
+SELECT id, neighbourhood_cleansed, room_type,
+       CASE WHEN regexp_full_match(regexp_replace(price, '[^0-9.]', '', 'g'), '[0-9]+\\.?[0-9]*|\\.[0-9]+')
+            THEN CAST(regexp_replace(price, '[^0-9.]', '', 'g') AS DOUBLE) END AS price_value,
+       CASE WHEN ok THEN rating_value END AS rating,
+       CASE WHEN ok THEN reviews_value END AS reviews,
+       CASE WHEN page_id IS NULL THEN 'Request failed with status code: 404' ELSE summary END AS summary
+FROM ({_PROFILES_SQL})"""
+
+PAGE_LOOKUP_SQL = f"""
+SELECT i.id, CASE WHEN p.listing_id IS NULL THEN 'Request failed with status code: 404' ELSE p.summary END AS summary
+FROM (SELECT DISTINCT id FROM listings) i
+LEFT JOIN ({_LATEST_PAGES_SQL}) p ON p.listing_id = i.id"""
+
+PAGE_REFETCH_CANDIDATES_SQL = """
+WITH a AS (SELECT listing_id, fetched_at, status_code, error, (error IS NULL AND coalesce(status_code, -1) = 200) AS ok
+           FROM (SELECT DISTINCT ON (listing_id, fetched_at) * FROM listing_pages)),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY fetched_at DESC) AS rn FROM a)
+         WHERE rn = 1 AND NOT ok),
+last_ok AS (SELECT listing_id, max(fetched_at) AS ok_at FROM a WHERE ok GROUP BY listing_id)
+SELECT l.listing_id, l.fetched_at AS last_fetched_at, l.status_code, l.error,
+       (SELECT count(*) FROM a WHERE a.listing_id = l.listing_id AND NOT a.ok
+          AND (o.ok_at IS NULL OR a.fetched_at > o.ok_at)) AS failed_streak
+FROM last l LEFT JOIN last_ok o ON o.listing_id = l.listing_id"""
+
+RATING_CHANGE_LOG_SQL = f"""
+SELECT listing_id, fetched_at, previous_rating, rating FROM (
+  SELECT listing_id, fetched_at, rating,
+         lag(rating) OVER (PARTITION BY listing_id ORDER BY fetched_at) AS previous_rating
+  FROM (SELECT DISTINCT ON (listing_id, fetched_at) * FROM ({_PAGE_FIELDS_SQL}))
+  WHERE error IS NULL AND status_code = 200)
+WHERE previous_rating IS NOT NULL AND previous_rating <> rating"""

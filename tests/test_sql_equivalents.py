@@ -39,6 +39,14 @@ PAIRS = [
     (pages.page_summary, pages.PAGE_SUMMARY_SQL),
     (pages.listing_page_latest, pages.LISTING_PAGE_LATEST_SQL),
     (pages.page_fetch_health_daily, pages.PAGE_FETCH_HEALTH_DAILY_SQL),
+    (pages.best_listing, pages.BEST_LISTING_SQL),
+    (pages.best_listing_by_area, pages.BEST_LISTING_BY_AREA_SQL),
+    (pages.compare_listings, pages.COMPARE_LISTINGS_SQL),
+    (pages.area_rating_summary, pages.AREA_RATING_SUMMARY_SQL),
+    (pages.listing_profile, pages.LISTING_PROFILE_SQL),
+    (pages.page_lookup, pages.PAGE_LOOKUP_SQL),
+    (pages.page_refetch_candidates, pages.PAGE_REFETCH_CANDIDATES_SQL),
+    (pages.rating_change_log, pages.RATING_CHANGE_LOG_SQL),
     (definitions.function_version_history, definitions.FUNCTION_VERSION_HISTORY_SQL),
 ]
 TABLES = ["listings", "trips", "payments", "listing_pages", "function_defs", "tool_calls"]
