@@ -449,3 +449,78 @@ def call_delivery_delay_daily(
         "max_delay_s",
         "late_calls",
     )
+
+
+# ------------------------------------------- the same results in SQL (DuckDB)
+
+_JSON_INTEGER_TYPES_SQL = "('UBIGINT', 'BIGINT')"
+
+
+def _type_ok_sql(name: str, kind: str) -> str:
+    t = f"json_type(arguments, '$.{name}')"
+    v = f"TRY_CAST(json_extract_string(arguments, '$.{name}') AS HUGEINT)"
+    if kind == "string":
+        ok = f"{t} = 'VARCHAR'"
+    elif kind == "number":
+        ok = f"{t} IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')"
+    elif kind == "int32":
+        ok = f"({t} IN {_JSON_INTEGER_TYPES_SQL} AND {v} BETWEEN -2147483648 AND 2147483647)"
+    else:
+        ok = f"({t} IN {_JSON_INTEGER_TYPES_SQL} AND {v} BETWEEN -9223372036854775808 AND 9223372036854775807)"
+    return f"({t} = 'NULL' OR {ok})"
+
+
+def _validation_sql() -> str:
+    params = " ".join(
+        f"WHEN '{f}' THEN [{', '.join(repr(p) for p, _ in sig)}]" for f, sig in SIGNATURES.items()
+    )
+    wrong = " ".join(
+        f"WHEN '{f}' THEN NOT ({' AND '.join(_type_ok_sql(p, k) for p, k in sig)})" for f, sig in SIGNATURES.items()
+    )
+    return f"""
+WITH c AS (SELECT DISTINCT ON (call_id) * FROM tool_calls),
+k AS (SELECT *,
+             CASE WHEN json_valid(arguments) AND json_type(arguments) = 'OBJECT' THEN json_keys(arguments) END AS keys,
+             CASE function_name {params} END AS params
+      FROM c)
+SELECT call_id, conversation_id, function_name, called_at, arguments,
+       CASE WHEN params IS NULL THEN 'unknown_function'
+            WHEN keys IS NULL THEN 'malformed_arguments'
+            WHEN NOT list_has_all(params, keys) THEN 'unknown_argument'
+            WHEN NOT list_has_all(keys, params) THEN 'missing_argument'
+            WHEN CASE function_name {wrong} END THEN 'wrong_type' END AS error
+FROM k"""
+
+
+_VALIDATED_CALLS_SQL = _validation_sql()
+
+CALL_VALIDATION_SQL = f"SELECT call_id, function_name, error FROM ({_VALIDATED_CALLS_SQL})"
+
+FUNCTION_ERROR_RATE_SQL = f"""
+SELECT function_name, count(*) AS calls, count(error) AS failed,
+       count(*) FILTER (WHERE error = 'unknown_function') AS unknown_function,
+       count(*) FILTER (WHERE error = 'malformed_arguments') AS malformed_arguments,
+       count(*) FILTER (WHERE error = 'unknown_argument') AS unknown_argument,
+       count(*) FILTER (WHERE error = 'missing_argument') AS missing_argument,
+       count(*) FILTER (WHERE error = 'wrong_type') AS wrong_type
+FROM ({_VALIDATED_CALLS_SQL}) GROUP BY function_name"""
+
+CALL_USAGE_DAILY_SQL = f"""
+SELECT CAST(make_timestamp(epoch_us(called_at)) AS DATE) AS call_date, function_name, count(*) AS calls,
+       count(DISTINCT conversation_id) AS conversations, count(error) AS failed
+FROM ({_VALIDATED_CALLS_SQL}) GROUP BY 1, 2"""
+
+CONVERSATION_CALL_SUMMARY_SQL = f"""
+SELECT conversation_id, count(*) AS calls, count(DISTINCT function_name) AS functions, count(error) AS failed,
+       min(called_at) AS first_called_at, max(called_at) AS last_called_at
+FROM ({_VALIDATED_CALLS_SQL}) GROUP BY conversation_id"""
+
+CALL_ARGUMENT_DECODE_SQL = f"""
+SELECT call_id, function_name,
+       json_extract_string(arguments, '$.area') AS area,
+       json_extract_string(arguments, '$.kind') AS kind,
+       CAST(json_extract_string(arguments, '$.zip_code') AS INTEGER) AS zip_code,
+       CAST(json_extract_string(arguments, '$.miles') AS DOUBLE) AS miles,
+       CAST(json_extract_string(arguments, '$.minutes') AS DOUBLE) AS minutes,
+       CAST(json_extract_string(arguments, '$.listing_id') AS BIGINT) AS listing_id
+FROM ({_VALIDATED_CALLS_SQL}) WHERE error IS NULL"""

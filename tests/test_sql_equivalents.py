@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from sparkcalls.plans import definitions, listings, pages, payments, trips
+from sparkcalls.plans import calls, definitions, listings, pages, payments, trips
 
 PAIRS = [
     (listings.listing_row_count, listings.LISTING_ROW_COUNT_SQL),
@@ -48,6 +48,11 @@ PAIRS = [
     (pages.page_refetch_candidates, pages.PAGE_REFETCH_CANDIDATES_SQL),
     (pages.rating_change_log, pages.RATING_CHANGE_LOG_SQL),
     (definitions.function_version_history, definitions.FUNCTION_VERSION_HISTORY_SQL),
+    (calls.call_validation, calls.CALL_VALIDATION_SQL),
+    (calls.call_argument_decode, calls.CALL_ARGUMENT_DECODE_SQL),
+    (calls.function_error_rate, calls.FUNCTION_ERROR_RATE_SQL),
+    (calls.call_usage_daily, calls.CALL_USAGE_DAILY_SQL),
+    (calls.conversation_call_summary, calls.CONVERSATION_CALL_SUMMARY_SQL),
 ]
 TABLES = ["listings", "trips", "payments", "listing_pages", "function_defs", "tool_calls"]
 
