@@ -524,3 +524,16 @@ SELECT call_id, function_name,
        CAST(json_extract_string(arguments, '$.minutes') AS DOUBLE) AS minutes,
        CAST(json_extract_string(arguments, '$.listing_id') AS BIGINT) AS listing_id
 FROM ({_VALIDATED_CALLS_SQL}) WHERE error IS NULL"""
+
+_DECODED_SQL = CALL_ARGUMENT_DECODE_SQL
+
+METRIC_LOOKUP_SQL = f"""
+WITH asked AS (SELECT DISTINCT area FROM ({_DECODED_SQL})
+               WHERE function_name IN ('mean_price', 'listing_count') AND area IS NOT NULL),
+priced AS (SELECT neighbourhood_cleansed,
+                  CASE WHEN regexp_full_match(regexp_replace(price, '[^0-9.]', '', 'g'), '[0-9]+\\.?[0-9]*|\\.[0-9]+')
+                       THEN CAST(regexp_replace(price, '[^0-9.]', '', 'g') AS DOUBLE) END AS price_value
+           FROM listings)
+SELECT a.area, avg(p.price_value) AS mean_price, count(p.neighbourhood_cleansed) AS listing_rows
+FROM asked a LEFT JOIN priced p ON p.neighbourhood_cleansed = a.area
+GROUP BY a.area"""

@@ -148,3 +148,21 @@ SELECT function_name, def_id, defined_at AS valid_from, next_at AS valid_to, nex
 FROM (SELECT *, lead(defined_at) OVER (PARTITION BY function_name ORDER BY defined_at, def_id) AS next_at
       FROM (SELECT DISTINCT ON (def_id) * FROM function_defs))
 WHERE action IN ('CREATE', 'REPLACE')"""
+
+FUNCTION_CATALOG_STATE_SQL = """
+SELECT function_name, def_id, defined_at, language, return_type, comment, body,
+       [p.name FOR p IN params] AS param_names, [p.type FOR p IN params] AS param_types
+FROM (SELECT *, row_number() OVER (PARTITION BY function_name ORDER BY defined_at DESC, def_id DESC) AS rn
+      FROM (SELECT DISTINCT ON (def_id) * FROM function_defs))
+WHERE rn = 1 AND action IN ('CREATE', 'REPLACE')"""
+
+CALL_FUNCTION_VERSION_SQL = """
+WITH c AS (SELECT DISTINCT ON (call_id) call_id, function_name, called_at FROM tool_calls),
+e AS (SELECT DISTINCT ON (def_id) * FROM function_defs),
+m AS (SELECT c.call_id, e.def_id, e.action,
+             row_number() OVER (PARTITION BY c.call_id ORDER BY e.defined_at DESC, e.def_id DESC) AS rn
+      FROM c JOIN e ON e.function_name = c.function_name AND e.defined_at <= c.called_at)
+SELECT c.call_id, c.function_name, c.called_at,
+       CASE WHEN m.action IN ('CREATE', 'REPLACE') THEN m.def_id END AS def_id,
+       coalesce(m.action IN ('CREATE', 'REPLACE'), false) AS defined
+FROM c LEFT JOIN (SELECT * FROM m WHERE rn = 1) m ON m.call_id = c.call_id"""

@@ -49,6 +49,9 @@ PAIRS = [
     (pages.rating_change_log, pages.RATING_CHANGE_LOG_SQL),
     (definitions.function_version_history, definitions.FUNCTION_VERSION_HISTORY_SQL),
     (calls.call_validation, calls.CALL_VALIDATION_SQL),
+    (calls.metric_lookup, calls.METRIC_LOOKUP_SQL),
+    (definitions.call_function_version, definitions.CALL_FUNCTION_VERSION_SQL),
+    (definitions.function_catalog_state, definitions.FUNCTION_CATALOG_STATE_SQL),
     (calls.call_argument_decode, calls.CALL_ARGUMENT_DECODE_SQL),
     (calls.function_error_rate, calls.FUNCTION_ERROR_RATE_SQL),
     (calls.call_usage_daily, calls.CALL_USAGE_DAILY_SQL),
