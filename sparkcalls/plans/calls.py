@@ -26,7 +26,7 @@ from sparkcalls.operators.latest import drop_redelivered
 from sparkcalls.operators.metrics import attach_metric, metrics_by
 from sparkcalls.operators.sinks import write_table
 from sparkcalls.plans.listings import AREA, KIND, with_price_value
-from sparkcalls.plans.pages import PAGE_KEY, latest_pages
+from sparkcalls.plans.pages import _LATEST_PAGES_SQL, PAGE_KEY, latest_pages
 from sparkcalls.plans.trips import ZIP
 from sparkcalls.session import new_work_dir
 from sparkcalls.sources.tables import listing_pages as read_pages
@@ -519,10 +519,10 @@ CALL_ARGUMENT_DECODE_SQL = f"""
 SELECT call_id, function_name,
        json_extract_string(arguments, '$.area') AS area,
        json_extract_string(arguments, '$.kind') AS kind,
-       CAST(json_extract_string(arguments, '$.zip_code') AS INTEGER) AS zip_code,
-       CAST(json_extract_string(arguments, '$.miles') AS DOUBLE) AS miles,
-       CAST(json_extract_string(arguments, '$.minutes') AS DOUBLE) AS minutes,
-       CAST(json_extract_string(arguments, '$.listing_id') AS BIGINT) AS listing_id
+       TRY_CAST(json_extract_string(arguments, '$.zip_code') AS INTEGER) AS zip_code,
+       TRY_CAST(json_extract_string(arguments, '$.miles') AS DOUBLE) AS miles,
+       TRY_CAST(json_extract_string(arguments, '$.minutes') AS DOUBLE) AS minutes,
+       TRY_CAST(json_extract_string(arguments, '$.listing_id') AS BIGINT) AS listing_id
 FROM ({_VALIDATED_CALLS_SQL}) WHERE error IS NULL"""
 
 _DECODED_SQL = CALL_ARGUMENT_DECODE_SQL
@@ -537,3 +537,40 @@ priced AS (SELECT neighbourhood_cleansed,
 SELECT a.area, avg(p.price_value) AS mean_price, count(p.neighbourhood_cleansed) AS listing_rows
 FROM asked a LEFT JOIN priced p ON p.neighbourhood_cleansed = a.area
 GROUP BY a.area"""
+
+CALL_BATCH_SQL = f"""
+WITH v AS ({_VALIDATED_CALLS_SQL}),
+d AS (SELECT call_id, function_name, error,
+             json_extract_string(arguments, '$.area') AS area,
+             json_extract_string(arguments, '$.kind') AS kind,
+             TRY_CAST(json_extract_string(arguments, '$.zip_code') AS INTEGER) AS zip_code,
+             TRY_CAST(json_extract_string(arguments, '$.miles') AS DOUBLE) AS miles,
+             TRY_CAST(json_extract_string(arguments, '$.minutes') AS DOUBLE) AS minutes,
+             TRY_CAST(json_extract_string(arguments, '$.listing_id') AS BIGINT) AS listing_id
+      FROM v WHERE error IS NULL
+      UNION ALL
+      SELECT call_id, function_name, error, NULL, NULL, NULL, NULL, NULL, NULL FROM v WHERE error IS NOT NULL),
+priced AS (SELECT neighbourhood_cleansed AS area,
+                  CASE WHEN regexp_full_match(regexp_replace(price, '[^0-9.]', '', 'g'), '[0-9]+\\.?[0-9]*|\\.[0-9]+')
+                       THEN CAST(regexp_replace(price, '[^0-9.]', '', 'g') AS DOUBLE) END AS price_value
+           FROM listings WHERE neighbourhood_cleansed IS NOT NULL),
+price AS (SELECT area, avg(price_value) AS mean_price FROM priced GROUP BY area),
+cnt AS (SELECT neighbourhood_cleansed AS area, room_type AS kind, count(*) AS n FROM listings
+        WHERE neighbourhood_cleansed IS NOT NULL AND room_type IS NOT NULL GROUP BY 1, 2),
+dist AS (SELECT pickup_zip, avg(trip_distance) AS mean_distance FROM trips
+         WHERE pickup_zip IS NOT NULL GROUP BY pickup_zip),
+page AS (SELECT listing_id, summary FROM ({_LATEST_PAGES_SQL}))
+SELECT d.call_id, d.function_name, d.error,
+       CASE WHEN d.error IS NULL AND d.function_name = 'mean_price' THEN price.mean_price
+            WHEN d.error IS NULL AND d.function_name = 'mean_distance' THEN dist.mean_distance
+            WHEN d.error IS NULL AND d.function_name = 'estimate_fare'
+              THEN 3.0::DOUBLE + d.miles * 2.5 + d.minutes * 0.5 END AS value_double,
+       CASE WHEN d.error IS NULL AND d.function_name = 'listing_count' THEN coalesce(cnt.n, 0) END AS value_count,
+       CASE WHEN d.error IS NULL AND d.function_name = 'page_summary'
+              THEN CASE WHEN page.listing_id IS NULL THEN 'Request failed with status code: 404' ELSE page.summary END
+            END AS value_text
+FROM d
+LEFT JOIN price ON d.function_name = 'mean_price' AND price.area = d.area
+LEFT JOIN cnt ON d.function_name = 'listing_count' AND cnt.area = d.area AND cnt.kind = d.kind
+LEFT JOIN dist ON d.function_name = 'mean_distance' AND dist.pickup_zip = d.zip_code
+LEFT JOIN page ON d.function_name = 'page_summary' AND page.listing_id = d.listing_id"""
