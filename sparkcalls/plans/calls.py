@@ -574,3 +574,19 @@ LEFT JOIN price ON d.function_name = 'mean_price' AND price.area = d.area
 LEFT JOIN cnt ON d.function_name = 'listing_count' AND cnt.area = d.area AND cnt.kind = d.kind
 LEFT JOIN dist ON d.function_name = 'mean_distance' AND dist.pickup_zip = d.zip_code
 LEFT JOIN page ON d.function_name = 'page_summary' AND page.listing_id = d.listing_id"""
+
+CALL_CHAIN_ROOTS_SQL = """
+WITH RECURSIVE c AS (SELECT DISTINCT ON (call_id) call_id, parent_call_id FROM tool_calls),
+e AS (SELECT c.call_id, p.call_id AS parent FROM c LEFT JOIN c p ON p.call_id = c.parent_call_id),
+walk(call_id, cur, depth, path) AS (
+  SELECT call_id, call_id, 0, [call_id] FROM e
+  UNION ALL
+  SELECT w.call_id, e.parent, w.depth + 1, list_append(w.path, e.parent)
+  FROM walk w JOIN e ON e.call_id = w.cur
+  WHERE e.parent IS NOT NULL AND NOT list_contains(w.path, e.parent)),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY call_id ORDER BY depth DESC) AS rn FROM walk)
+         WHERE rn = 1)
+SELECT l.call_id,
+       CASE WHEN e.parent IS NULL THEN l.cur END AS root_call_id,
+       CASE WHEN e.parent IS NULL THEN CAST(l.depth AS INTEGER) END AS depth
+FROM last l JOIN e ON e.call_id = l.cur"""

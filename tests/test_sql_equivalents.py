@@ -51,6 +51,7 @@ PAIRS = [
     (calls.call_validation, calls.CALL_VALIDATION_SQL),
     (calls.metric_lookup, calls.METRIC_LOOKUP_SQL),
     (calls.call_batch, calls.CALL_BATCH_SQL),
+    (calls.call_chain_roots, calls.CALL_CHAIN_ROOTS_SQL),
     (definitions.call_function_version, definitions.CALL_FUNCTION_VERSION_SQL),
     (definitions.function_catalog_state, definitions.FUNCTION_CATALOG_STATE_SQL),
     (calls.call_argument_decode, calls.CALL_ARGUMENT_DECODE_SQL),
