@@ -338,3 +338,5 @@ def host_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
             "mean_price": F.avg("price_value"),
         },
     )
+
+LISTINGS_AS_STORED_SQL = "SELECT * FROM listings"

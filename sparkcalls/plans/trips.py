@@ -341,3 +341,8 @@ SELECT CAST(row_number() OVER (ORDER BY trips DESC, pickup_zip, dropoff_zip) AS
 FROM (SELECT pickup_zip, dropoff_zip, count(*) AS trips FROM trips
       WHERE pickup_zip IS NOT NULL AND dropoff_zip IS NOT NULL GROUP BY 1, 2)
 ORDER BY rank LIMIT 20"""
+
+HOURLY_TRIP_COUNTS_SQL = """
+SELECT pickup_zip, to_timestamp((epoch_us(tpep_pickup_datetime) // 3600000000) * 3600) AS window_start,
+       count(*) AS trips
+FROM trips WHERE pickup_zip IS NOT NULL GROUP BY 1, 2"""

@@ -53,6 +53,14 @@ def test_trip_streams_survive_restart(spark, odd_dir, scratch):
         if w["mean_distance"] is not None:
             assert math.isclose(means[z]["mean_distance"], w["mean_distance"], rel_tol=1e-9)
     hours = {(r["pickup_zip"], r["window_start"]): r["trips"] for r in jobs.hourly_counts_stream(spark, src, ck_hours, scratch + "/hours", 1).collect()}
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW trips AS SELECT * FROM read_parquet('{odd_dir}/trips.parquet')")
+    by_sql = {
+        (z, w.astimezone(timezone.utc).replace(tzinfo=None)): n for z, w, n in con.execute(T.HOURLY_TRIP_COUNTS_SQL).fetchall()
+    }
+    assert by_sql == hours
     ref = (
         trips.where(F.col("pickup_zip").isNotNull())
         .groupBy("pickup_zip", F.date_trunc("hour", "tpep_pickup_datetime").alias("w"))
