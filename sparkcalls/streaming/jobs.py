@@ -85,7 +85,9 @@ def start_call_answers(
     starts, reduced to one row per key and stored next to the checkpoint, so
     each micro-batch joins against small stored lookups instead of re-reading
     the fact tables. Redelivered calls are dropped by streaming deduplication
-    on call_id, whose state survives restarts in the checkpoint.
+    on call_id, whose state survives restarts in the checkpoint. The answers
+    are a stream-static join appended through the file sink, whose metadata
+    log makes each batch's files visible exactly once.
     """
     use_rocksdb_state(spark)
     lookups = call_lookups(read_listings(spark, tables_dir), read_trips(spark, tables_dir), read_pages(spark, tables_dir))
