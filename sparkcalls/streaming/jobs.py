@@ -219,6 +219,7 @@ def read_zip_means(spark: SparkSession, output_dir: str) -> DataFrame:
 def zip_means_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, output_dir: str,
                      max_files_per_trigger: int | None = None, table: str | None = None,
                      state_partitions: int | None = None) -> DataFrame:
+    """Process the trips that have arrived; returns the current trips and mean distance per zip."""
     run(start_zip_means(spark, source_dir, checkpoint_dir, output_dir, max_files_per_trigger, table=table,
                         state_partitions=state_partitions))
     return read_zip_means(spark, output_dir)
@@ -260,6 +261,7 @@ def read_hourly_counts(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def hourly_counts_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, output_dir: str,
                          max_files_per_trigger: int | None = None, state_partitions: int | None = None) -> DataFrame:
+    """Process the trips that have arrived; returns the current trip count per zip and UTC hour."""
     run(start_hourly_counts(spark, source_dir, checkpoint_dir, output_dir, max_files_per_trigger,
                             state_partitions=state_partitions))
     return read_hourly_counts(spark, output_dir)
@@ -286,5 +288,6 @@ def start_page_summaries(
 
 def page_summary_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, output_dir: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process the fetch results that have arrived; returns every summary written so far."""
     run(start_page_summaries(spark, source_dir, checkpoint_dir, output_dir, max_files_per_trigger))
     return spark.read.parquet(output_dir)
