@@ -346,3 +346,14 @@ HOURLY_TRIP_COUNTS_SQL = """
 SELECT pickup_zip, to_timestamp((epoch_us(tpep_pickup_datetime) // 3600000000) * 3600) AS window_start,
        count(*) AS trips
 FROM trips WHERE pickup_zip IS NOT NULL GROUP BY 1, 2"""
+
+FARE_RATE_FIT_SQL = f"""
+WITH t AS (SELECT trip_distance AS x1, {_MINUTES_SQL} AS x2, fare_amount AS y FROM trips
+           WHERE trip_distance >= 0 AND fare_amount IS NOT NULL AND {_MINUTES_SQL} >= 0),
+s AS (SELECT count(*) AS n, avg(x1) AS m1, avg(x2) AS m2, avg(y) AS my, var_pop(x1) AS v11, var_pop(x2) AS v22,
+             covar_pop(x1, x2) AS v12, covar_pop(x1, y) AS c1, covar_pop(x2, y) AS c2, var_pop(y) AS vy FROM t),
+b AS (SELECT *, (c1 * v22 - c2 * v12) / (v11 * v22 - v12 * v12) AS b1,
+             (c2 * v11 - c1 * v12) / (v11 * v22 - v12 * v12) AS b2 FROM s)
+SELECT n AS rows, my - b1 * m1 - b2 * m2 AS base, b1 AS per_mile, b2 AS per_minute,
+       sqrt(greatest(vy - (b1 * c1 + b2 * c2), 0)) AS rmse
+FROM b"""

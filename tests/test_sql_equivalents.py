@@ -32,6 +32,7 @@ PAIRS = [
     (trips.zip_distance_rolling_7d, trips.ZIP_DISTANCE_ROLLING_7D_SQL),
     (trips.top_pickup_zips, trips.TOP_PICKUP_ZIPS_SQL),
     (trips.top_zip_pairs, trips.TOP_ZIP_PAIRS_SQL),
+    (trips.fare_rate_fit, trips.FARE_RATE_FIT_SQL),
     (trips.trip_validation, trips.TRIP_VALIDATION_SQL),
     (payments.payment_validation, payments.PAYMENT_VALIDATION_SQL),
     (payments.payment_error_summary, payments.PAYMENT_ERROR_SUMMARY_SQL),
