@@ -340,3 +340,10 @@ def host_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 LISTINGS_AS_STORED_SQL = "SELECT * FROM listings"
+
+HOST_PORTFOLIO_SQL = f"""
+SELECT host_id, count(*) AS listings, count(DISTINCT neighbourhood_cleansed) AS neighbourhoods,
+       avg(price_value) AS mean_price
+FROM (SELECT host_id, neighbourhood_cleansed, {_PRICE_VALUE_SQL} AS price_value
+      FROM ({LISTING_LATEST_SNAPSHOT_SQL}) WHERE host_id IS NOT NULL)
+GROUP BY host_id"""

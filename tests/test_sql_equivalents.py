@@ -23,6 +23,7 @@ PAIRS = [
     (listings.price_text_quality, listings.PRICE_TEXT_QUALITY_SQL),
     (listings.listing_latest_snapshot, listings.LISTING_LATEST_SNAPSHOT_SQL),
     (listings.listing_preview, listings.LISTING_PREVIEW_SQL),
+    (listings.host_portfolio, listings.HOST_PORTFOLIO_SQL),
     (trips.mean_distance_for_zip, trips.MEAN_DISTANCE_FOR_ZIP_SQL),
     (trips.mean_distance_by_zip, trips.MEAN_DISTANCE_BY_ZIP_SQL),
     (trips.fare_by_zip, trips.FARE_BY_ZIP_SQL),
