@@ -87,3 +87,23 @@ def test_snapshot_merge_is_idempotent(spark, scratch):
     merge_latest(spark, "snapshot_test", updates, scratch + "/snap")
     second = sorted((r["id"], r["v"]) for r in spark.table("snapshot_test").collect())
     assert first == second == [(1, "e"), (2, "c"), (3, "d")]
+
+
+def test_tables_by_bare_and_three_part_names(spark, scratch):
+    from sparkcalls.plans.listings import preview
+    from sparkcalls.sources.catalog import create_namespace, save_table, use_namespace
+
+    create_namespace(spark, "names_test", scratch + "/names_test")
+    rows = spark.createDataFrame([(i, f"r{i}") for i in range(12)], "id bigint, v string")
+    save_table(rows, "names_test.t", scratch + "/t")
+    assert spark.table("spark_catalog.names_test.t").count() == 12
+    previous = use_namespace(spark, "names_test")
+    try:
+        assert spark.table("t").count() == 12
+        assert preview(spark.table("t")).count() == 5
+        assert [r["id"] for r in preview(spark.table("t"), 3, ["id"]).collect()] == [0, 1, 2]
+    finally:
+        spark.catalog.setCurrentDatabase(previous)
+    # Replacing the table switches it to a new version; the old files stay untouched.
+    save_table(rows.where("id < 4"), "names_test.t", scratch + "/t")
+    assert spark.table("names_test.t").count() == 4
