@@ -79,3 +79,35 @@ def test_page_fields_match_model(spark, htmls):
     for h, g in zip(htmls, got):
         want = models.page_fields(200, None, h)[:3]
         assert tuple(g) == want, (h, tuple(g), want)
+
+
+def _csv_field(value):
+    if value is None:
+        return ""
+    return '"' + value.replace('"', '""') + '"'
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.one_of(st.none(), st.text(alphabet='ab ,"\r\n\té€', max_size=8)),
+            st.one_of(st.none(), st.text(alphabet='x "\n;', max_size=5)),
+        ),
+        min_size=1,
+        max_size=20,
+    )
+)
+def test_csv_round_trip_keeps_every_text(spark, rows):
+    import os
+    import tempfile
+
+    from sparkcalls.sources.csv import read_csv
+
+    folder = tempfile.mkdtemp(prefix="sparkcalls-csv-")
+    # Made-up texts: quotes, separators, line breaks, padding, NULL and empty.
+    lines = ['"n","a","b"'] + [",".join([_csv_field(str(i)), _csv_field(a), _csv_field(b)]) for i, (a, b) in enumerate(rows)]
+    with open(os.path.join(folder, "part-0.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write("\n".join(lines) + "\n")
+    got = {r["n"]: (r["a"], r["b"]) for r in read_csv(spark, folder, schema="n int, a string, b string").collect()}
+    assert got == {i: row for i, row in enumerate(rows)}
