@@ -18,30 +18,39 @@ from pyspark.sql import SparkSession
 _CONF_KEY = "spark.checkpoint.dir"
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for sessions without a local one (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Also makes sure the SparkContext checkpoint directory is set, so that
     ``DataFrame.checkpoint()`` can be used to cut lineage in iterative jobs.
     """
-    sc = spark.sparkContext
-    root = sc.getConf().get(_CONF_KEY, None)
+    sc = _context(spark)
+    root = sc.getConf().get(_CONF_KEY, None) if sc is not None else None
     if not root:
         try:
             root = spark.conf.get(_CONF_KEY, None)
         except Exception:
             root = None
-    if not root:
+    if not root and sc is not None:
         current = sc.getCheckpointDir()
         if current:
             root = current.rsplit("/", 1)[0]
     if not root:
-        if not sc.master.startswith("local"):
+        master = sc.master if sc is not None else ""
+        if not master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
             )
         root = tempfile.mkdtemp(prefix="sparkcalls-")
-    if not sc.getCheckpointDir():
+    if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
