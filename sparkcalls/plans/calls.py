@@ -134,6 +134,16 @@ def decoded_arguments(parsed: Column | str = ARGS_VARIANT) -> list[Column]:
     return [F.try_variant_get(v, f"$.{name}", t).alias(name) for name, t in ARGUMENT_COLUMNS.items()]
 
 
+def decode_json_object(text: Column | str, schema: str) -> Column:
+    """A JSON object text as a struct of ``schema`` (a DDL string), fields matched by name.
+
+    Missing keys, JSON nulls and values that do not convert give NULL fields;
+    text that is not a JSON object gives a NULL struct.
+    """
+    col = F.col(text) if isinstance(text, str) else text
+    return F.try_variant_get(F.try_parse_json(col), "$", f"struct<{schema}>")
+
+
 def unique_calls(calls: DataFrame) -> DataFrame:
     """Calls with redelivered copies (same call_id, identical rows) counted once."""
     return drop_redelivered(calls, ["call_id"])

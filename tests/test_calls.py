@@ -214,3 +214,14 @@ def test_chain_roots_match_model(spark, tables):
             cur, depth = p, depth + 1
     got = by_key(K.call_chain_roots(spark, tables).collect(), ["call_id"])
     assert_rows_match(got, want, ["root_call_id", "depth"])
+
+
+def test_generic_object_decoding_matches_typed_columns(spark, tables):
+    schema = ", ".join(f"{name}: {t}" for name, t in K.ARGUMENT_COLUMNS.items())
+    calls = K.read_calls(spark, tables).select("call_id", "function_name", "arguments")
+    valid = K.validated_calls(calls).where("error IS NULL")
+    generic = valid.select("call_id", K.decode_json_object("arguments", schema).alias("a")).select("call_id", "a.*")
+    typed = K.decode_calls(calls).drop("function_name")
+    got = {r["call_id"]: tuple(r)[1:] for r in generic.collect()}
+    want = {r["call_id"]: tuple(r)[1:] for r in typed.collect()}
+    assert got == want
