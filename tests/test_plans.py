@@ -46,3 +46,11 @@ def test_no_python_workers_in_answers(spark, mid_dir):
 def test_top_k_never_sorts_everything(spark, mid_dir):
     assert "TakeOrderedAndProject" in _plan(trips.top_pickup_zips(spark, mid_dir))
     assert "WindowGroupLimit" in _plan(pages.best_listing_by_area(spark, mid_dir))
+
+
+def test_function_over_a_key_column_scans_facts_once(spark, mid_dir):
+    listings.register_listing_functions(spark, listings.read_listings(spark, mid_dir))
+    spark.createDataFrame([("Harbor Flats",), ("Old Mill",)], "area string").createOrReplaceTempView("plan_areas")
+    p = _plan(spark.sql("SELECT area, mean_price(area) AS m FROM plan_areas"))
+    assert p.count("listings.parquet") == 1
+    assert "Join" in p and "Subquery" not in p
