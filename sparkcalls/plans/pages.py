@@ -404,3 +404,25 @@ SELECT listing_id, fetched_at, previous_rating, rating FROM (
   FROM (SELECT DISTINCT ON (listing_id, fetched_at) * FROM ({_PAGE_FIELDS_SQL}))
   WHERE error IS NULL AND status_code = 200)
 WHERE previous_rating IS NOT NULL AND previous_rating <> rating"""
+
+
+def page_fetch_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings whose page should be fetched: never fetched, or latest fetch failed.
+
+    One row per listing id of the listings table that has no stored page
+    (``never_fetched``) or whose latest attempt failed (``last_failed``, with
+    the failure streak from ``page_refetch_candidates``). Both inputs are one
+    row per id before they are joined.
+    """
+    ids = read_listings(spark, tables_dir).select("id").distinct()
+    fetched = read_pages(spark, tables_dir).select(F.col(PAGE_KEY).alias("_fetched_id")).distinct()
+    failed = page_refetch_candidates(spark, tables_dir).withColumnRenamed(PAGE_KEY, "_failed_id")
+    joined = ids.join(fetched, ids["id"] == fetched["_fetched_id"], "left").join(
+        failed, ids["id"] == failed["_failed_id"], "left"
+    )
+    reason = F.when(F.col("_fetched_id").isNull(), F.lit("never_fetched")).when(
+        F.col("_failed_id").isNotNull(), F.lit("last_failed")
+    )
+    return joined.select(
+        "id", reason.alias("reason"), "last_fetched_at", "status_code", "error", "failed_streak"
+    ).where(F.col("reason").isNotNull())

@@ -81,3 +81,28 @@ def test_host_portfolio(spark, tables):
         for h, a in acc.items()
     }
     assert_rows_match(by_key(L.host_portfolio(spark, tables).collect(), ["host_id"]), want, ["listings", "neighbourhoods", "mean_price"])
+
+
+def test_page_fetch_backlog(spark, tables):
+    from sparkcalls.plans import pages as P
+
+    ids = {r["id"] for r in load_rows(tables, "listings")}
+    attempts = {}
+    for r in load_rows(tables, "listing_pages"):
+        attempts.setdefault(r["listing_id"], {})[r["fetched_at"]] = r
+    want = {}
+    for i in ids:
+        if i not in attempts:
+            want[(i,)] = {"reason": "never_fetched", "failed_streak": None}
+            continue
+        rs = [attempts[i][t] for t in sorted(attempts[i])]
+        ok = lambda r: r["error"] is None and r["status_code"] == 200
+        if not ok(rs[-1]):
+            streak = 0
+            for r in reversed(rs):
+                if ok(r):
+                    break
+                streak += 1
+            want[(i,)] = {"reason": "last_failed", "failed_streak": streak}
+    got = by_key(P.page_fetch_backlog(spark, tables).collect(), ["id"])
+    assert_rows_match(got, want, ["reason", "failed_streak"])
