@@ -54,3 +54,16 @@ def test_function_over_a_key_column_scans_facts_once(spark, mid_dir):
     p = _plan(spark.sql("SELECT area, mean_price(area) AS m FROM plan_areas"))
     assert p.count("listings.parquet") == 1
     assert "Join" in p and "Subquery" not in p
+
+
+def test_daily_jobs_ignore_the_session_time_zone(spark, odd_dir):
+    from sparkcalls.plans import payments
+
+    jobs = [trips.zip_daily_distance, calls.call_usage_daily, pages.page_fetch_health_daily, payments.payment_error_summary]
+    before = [sorted(tuple(str(v) for v in r) for r in job(spark, odd_dir).collect()) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        after = [sorted(tuple(str(v) for v in r) for r in job(spark, odd_dir).collect()) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
