@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -29,6 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from sparkcalls.llm.storage import stored
 from sparkcalls.sources.tables import read_table
@@ -36,8 +38,9 @@ from sparkcalls.sources.tables import read_table
 SIZES = 128
 ROWS_PER_SLOT = 100_000
 _RANK_BITS = 40
-_PLAIN = re.compile(r"[!-~]+")
-_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+#: Words of printable ASCII and Latin-1 letters, and how the tokenizer divides them in lower case.
+_PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
+_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
 
 
 class WordIds(dict):
@@ -53,19 +56,30 @@ class WordIds(dict):
         self.tokenizer = tokenizer
         self.model = tokenizer.model
         self.limit = limit
+        by_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.signs = str.maketrans({c: by_bytes.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xDF, 0x100))})
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        if _PLAIN.fullmatch(text) and "<|" not in text:
-            ids = [t.id for part in _PARTS.findall(text.lower()) for t in self.model.tokenize(part)]
+        if not _PLAIN.fullmatch(text) or "<|" in text:
+            found = self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        found = np.array(ids, "<u4").tobytes()
+            small = text.lower()
+            parts = [small] if small.isalpha() else _PARTS.findall(small)
+            if parts == [text]:
+                signs = text if text.isascii() else text.translate(self.signs)
+                found = self._packed([t.id for t in self.model.tokenize(signs)])
+            else:
+                found = b"".join([self[part.encode()] for part in parts])
         if len(self) >= self.limit:
             self.clear()
         self[word] = found
         return found
 
+    @staticmethod
+    def _packed(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def of_text(self, text: str | None) -> bytes:
         return b"".join(map(self.__getitem__, (text or "").encode().split()))
 
