@@ -141,24 +141,34 @@ def _marker_prefix(marker: str) -> str:
     return '"' + re.escape(marker) + '":'
 
 
-def extract_text_field(html: ColumnOrName, marker: str = DESCRIPTION_MARKER) -> Column:
-    """The first non-empty quoted value after ``"marker":``, or NULL.
+def find_text_field(html: ColumnOrName, marker: str = DESCRIPTION_MARKER) -> Column:
+    """The first non-empty quoted value after ``"marker":``, or the empty string.
 
     This is a pattern search, not JSON parsing: no space may follow the colon
     and an escaped quote ends the value.
     """
     pattern = _marker_prefix(marker) + '"([^"]+)"'
-    return F.nullif(F.regexp_extract(_col(html), pattern, 1), F.lit(""))
+    return F.regexp_extract(_col(html), pattern, 1)
 
 
-def extract_number_field(html: ColumnOrName, marker: str, decimal: bool = False) -> Column:
+def extract_text_field(html: ColumnOrName, marker: str = DESCRIPTION_MARKER) -> Column:
+    """The first non-empty quoted value after ``"marker":``, or NULL."""
+    return F.nullif(find_text_field(html, marker), F.lit(""))
+
+
+def find_number_field(html: ColumnOrName, marker: str, decimal: bool = False) -> Column:
     """The digit run (digits and dots when ``decimal``) right after ``"marker":``.
 
-    Unicode digits count. The text is kept as found; NULL when no match.
+    Unicode digits count. The text is kept as found; empty when no match.
     """
     run = r"([\d.]+)" if decimal else r"(\d+)"
     pattern = "(?U)" + _marker_prefix(marker) + run
-    return F.nullif(F.regexp_extract(_col(html), pattern, 1), F.lit(""))
+    return F.regexp_extract(_col(html), pattern, 1)
+
+
+def extract_number_field(html: ColumnOrName, marker: str, decimal: bool = False) -> Column:
+    """The number text that ``find_number_field`` finds, or NULL."""
+    return F.nullif(find_number_field(html, marker, decimal), F.lit(""))
 
 
 def unescape_newlines(c: ColumnOrName) -> Column:
@@ -183,10 +193,14 @@ def default_missing(c: ColumnOrName, default: str) -> Column:
     return F.coalesce(_col(c), F.lit(default))
 
 
+def shown_description(raw: ColumnOrName) -> Column:
+    """The description shown in a page summary, from the text found in the page."""
+    return default_missing(drop_leading_segments(unescape_newlines(raw)), DESCRIPTION_MISSING)
+
+
 def page_description(html: ColumnOrName) -> Column:
     """The description shown in a page summary."""
-    raw = extract_text_field(html, DESCRIPTION_MARKER)
-    return default_missing(drop_leading_segments(unescape_newlines(raw)), DESCRIPTION_MISSING)
+    return shown_description(extract_text_field(html, DESCRIPTION_MARKER))
 
 
 def page_reviews(html: ColumnOrName) -> Column:
@@ -225,11 +239,6 @@ def status_message(status: ColumnOrName, error: ColumnOrName, summary: ColumnOrN
     )
 
 
-def format_page_url(listing_id: ColumnOrName, template: str) -> Column:
-    """The page URL of a listing, from a ``%s``/``%d`` template."""
-    return F.format_string(template, _col(listing_id))
-
-
 # ---------------------------------------------------------- text checks
 
 

@@ -40,9 +40,9 @@ def resolve_roots(
     checkpoint_root(spark)
     edges = nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent"))
     known = edges.select(F.col("id").alias("_known"))
-    edges = edges.join(known, edges["parent"] == known["_known"], "left").select(
-        "id", F.when(F.col("_known").isNotNull(), F.col("parent")).alias("parent")
-    )
+    fed = edges.where(F.col("parent").isNotNull())
+    fed = fed.join(known, fed["parent"] == known["_known"], "left").select("id", F.col("_known").alias("parent"))
+    edges = edges.where(F.col("parent").isNull()).union(fed)
     state = edges.select(
         "id",
         F.coalesce("parent", "id").alias("hop"),

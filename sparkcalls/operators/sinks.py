@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 ROUTE_COLUMN = "route"
 CLEAN = "clean"
@@ -23,6 +24,7 @@ class SplitTables:
     """Locations of a clean/quarantine split written by ``write_split``."""
 
     root: str
+    schema: StructType | None = None
 
     @property
     def clean_path(self) -> str:
@@ -32,14 +34,19 @@ class SplitTables:
     def quarantine_path(self) -> str:
         return f"{self.root}/{ROUTE_COLUMN}={QUARANTINE}"
 
+    def _read(self, spark: SparkSession) -> DataFrame:
+        """All rows; without a known schema, at least one must have been written."""
+        reader = spark.read.schema(self.schema) if self.schema else spark.read
+        return reader.parquet(self.root)
+
     def clean(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.root).where(F.col(ROUTE_COLUMN) == CLEAN).drop(ROUTE_COLUMN)
+        return self._read(spark).where(F.col(ROUTE_COLUMN) == CLEAN).drop(ROUTE_COLUMN)
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.root).where(F.col(ROUTE_COLUMN) == QUARANTINE).drop(ROUTE_COLUMN)
+        return self._read(spark).where(F.col(ROUTE_COLUMN) == QUARANTINE).drop(ROUTE_COLUMN)
 
     def all_rows(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.root).drop(ROUTE_COLUMN)
+        return self._read(spark).drop(ROUTE_COLUMN)
 
 
 def write_split(df: DataFrame, path: str, error_column: str = "error") -> SplitTables:
@@ -49,7 +56,7 @@ def write_split(df: DataFrame, path: str, error_column: str = "error") -> SplitT
         F.when(F.col(error_column).isNull(), F.lit(CLEAN)).otherwise(F.lit(QUARANTINE)),
     )
     routed.write.mode("errorifexists").partitionBy(ROUTE_COLUMN).parquet(path)
-    return SplitTables(path)
+    return SplitTables(path, routed.schema)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -90,9 +90,21 @@ def _case_by_function(fn: Column, values: dict[str, Column]) -> Column:
 ARGS_VARIANT = "_args"
 
 
+def parse_whole_json(text: Column) -> Column:
+    """The one JSON value that a text holds, as a variant; NULL when anything stands beside it.
+
+    Spark's parser stops after the first value. Inside brackets, more values
+    make a longer array and other text is an error; a text that closes the
+    bracket itself is an error as the value of a key.
+    """
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    keyed = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when((F.size(listed) == 1) & keyed.isNotNull(), F.try_parse_json(text))
+
+
 def with_parsed_arguments(calls: DataFrame, arguments: str = "arguments") -> DataFrame:
     """``calls`` plus the arguments parsed once into a variant column (NULL when not JSON)."""
-    return calls.withColumn(ARGS_VARIANT, F.try_parse_json(F.col(arguments)))
+    return calls.withColumn(ARGS_VARIANT, parse_whole_json(F.col(arguments)))
 
 
 def call_error(function_name: Column | str = "function_name", parsed: Column | str = ARGS_VARIANT) -> Column:
@@ -141,7 +153,7 @@ def decode_json_object(text: Column | str, schema: str) -> Column:
     text that is not a JSON object gives a NULL struct.
     """
     col = F.col(text) if isinstance(text, str) else text
-    return F.try_variant_get(F.try_parse_json(col), "$", f"struct<{schema}>")
+    return F.try_variant_get(parse_whole_json(col), "$", f"struct<{schema}>")
 
 
 def unique_calls(calls: DataFrame) -> DataFrame:

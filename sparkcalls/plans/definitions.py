@@ -11,6 +11,8 @@ calls of one function.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,10 @@ from sparkcalls.functions.sql import Param, define_sql, drop_function
 from sparkcalls.operators.intervals import interval_lookup
 from sparkcalls.operators.latest import drop_redelivered, latest_per_key
 from sparkcalls.plans.calls import unique_calls
+from sparkcalls.plans.pages import register_page_function
+from sparkcalls.plans.trips import register_fare_function
 from sparkcalls.sources.tables import function_defs as read_defs
+from sparkcalls.sources.tables import listing_pages as read_pages
 from sparkcalls.sources.tables import read_table
 from sparkcalls.sources.tables import tool_calls as read_calls
 
@@ -68,13 +73,17 @@ def catalog_state(defs: DataFrame) -> DataFrame:
     )
 
 
-def apply_catalog_state(spark: SparkSession, defs: DataFrame) -> dict[str, str]:
+def apply_catalog_state(
+    spark: SparkSession, defs: DataFrame, trusted: dict[str, Callable[[SparkSession], None]] | None = None
+) -> dict[str, str]:
     """Bring the session's temporary functions in line with the replayed log.
 
     SQL definitions are created or replaced with their logged signature, comments
     and body; functions whose last event is a DROP are dropped. Python bodies
-    are not executed from the log, and a SQL body that does not analyse in this
-    session (for instance because a table it reads is absent) is left out.
+    are not executed from the log: ``trusted`` may name a function that
+    registers an implementation instead. A function without one, and one whose
+    SQL body does not analyse in this session (for instance because a table it
+    reads is absent), is dropped, so that no older definition keeps answering.
     Returns what happened to each function. The log holds one row per
     definition event, so only the final definitions -- one per function --
     reach the driver.
@@ -88,7 +97,10 @@ def apply_catalog_state(spark: SparkSession, defs: DataFrame) -> dict[str, str]:
             outcome[name] = "dropped"
             continue
         if (row["language"] or "").upper() != "SQL" or not row["body"]:
-            outcome[name] = "kept: not a SQL body"
+            drop_function(spark, name)
+            if register := (trusted or {}).get(name):
+                register(spark)
+            outcome[name] = "defined: trusted implementation" if register else "dropped: not a SQL body"
             continue
         params = [
             Param(p["name"], p["type"], p["comment"], p["default_value"]) for p in (row["params"] or [])
@@ -97,7 +109,8 @@ def apply_catalog_state(spark: SparkSession, defs: DataFrame) -> dict[str, str]:
             define_sql(spark, name, params, row["return_type"], row["body"], comment=row["comment"])
             outcome[name] = "defined"
         except Exception as exc:
-            outcome[name] = f"kept: body does not analyse ({type(exc).__name__})"
+            drop_function(spark, name)
+            outcome[name] = f"dropped: body does not analyse ({type(exc).__name__})"
     return outcome
 
 
@@ -116,7 +129,14 @@ def function_catalog_state(spark: SparkSession, tables_dir: str, apply: bool = T
     if apply:
         for name in BODY_TABLES:
             read_table(spark, tables_dir, name).createOrReplaceTempView(name)
-        apply_catalog_state(spark, defs)
+        apply_catalog_state(
+            spark,
+            defs,
+            {
+                "estimate_fare": register_fare_function,
+                "page_summary": lambda session: register_page_function(session, read_pages(session, tables_dir)),
+            },
+        )
     return catalog_state(defs)
 
 

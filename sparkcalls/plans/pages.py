@@ -27,19 +27,41 @@ FETCHED = "fetched_at"
 PAGE_LATEST_VIEW = "listing_page_latest"
 
 
+def with_found_texts(pages: DataFrame) -> DataFrame:
+    """``pages`` with the texts found in successful pages instead of the page bodies.
+
+    Bodies are large and the texts short, so this comes before any shuffle. A
+    text that a page lacks is empty.
+    """
+    ok = C.is_success("status_code", "error")
+    return pages.withColumns(
+        {
+            "description": F.when(ok, C.find_text_field("html")),
+            "reviews": F.when(ok, C.find_number_field("html", C.REVIEWS_MARKER)),
+            "rating": F.when(ok, C.find_number_field("html", C.RATING_MARKER, decimal=True)),
+        }
+    ).drop("html")
+
+
 def with_page_fields(pages: DataFrame) -> DataFrame:
-    """``pages`` plus ``description``, ``reviews``, ``rating`` and ``summary``.
+    """``pages`` with ``description``, ``reviews``, ``rating`` and ``summary`` instead of ``html``.
 
     The three fields are set only for a successful fetch (no error, status
     200). The summary is the page summary for a success, else the transport
     error or the failing status.
     """
+    return with_summary(with_found_texts(pages))
+
+
+def with_summary(found: DataFrame) -> DataFrame:
+    """The shown fields and the summary, from the texts found in pages."""
     ok = C.is_success("status_code", "error")
-    described = pages.withColumns(
+    held = {c: F.nullif(F.col(c), F.lit("")) for c in ("description", "reviews", "rating")}
+    described = found.withColumns(
         {
-            "description": F.when(ok, C.page_description("html")),
-            "reviews": F.when(ok, C.page_reviews("html")),
-            "rating": F.when(ok, C.page_rating("html")),
+            "description": F.when(ok, C.shown_description(held["description"])),
+            "reviews": F.when(ok, C.default_missing(held["reviews"], C.NUMBER_MISSING)),
+            "rating": F.when(ok, C.default_missing(held["rating"], C.NUMBER_MISSING)),
         }
     )
     summary = C.format_summary("description", "reviews", "rating")
@@ -67,7 +89,7 @@ def page_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_pages(pages: DataFrame) -> DataFrame:
     """The latest fetch of every listing, whatever its outcome, with its page fields."""
     cols = [PAGE_KEY, FETCHED, "status_code", "error", "html"]
-    return with_page_fields(latest_per_key(pages.select(*cols), [PAGE_KEY], FETCHED))
+    return with_summary(latest_per_key(with_found_texts(pages.select(*cols)), [PAGE_KEY], FETCHED))
 
 
 def listing_page_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,10 +275,10 @@ def page_refetch_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rating_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every change of displayed rating between successive successful fetches."""
     pages = read_pages(spark, tables_dir)
-    ok = drop_redelivered(
-        pages.where(C.is_success("status_code", "error")).select(PAGE_KEY, FETCHED, "html"), [PAGE_KEY, FETCHED]
+    ok = pages.where(C.is_success("status_code", "error"))
+    rated = drop_redelivered(
+        ok.select(PAGE_KEY, FETCHED, C.page_rating("html").alias("rating")), [PAGE_KEY, FETCHED]
     )
-    rated = ok.select(PAGE_KEY, FETCHED, C.page_rating("html").alias("rating"))
     with_prev = previous_value(rated, [PAGE_KEY], FETCHED, "rating", out="previous_rating")
     changed = with_prev.where(F.col("previous_rating").isNotNull() & (F.col("previous_rating") != F.col("rating")))
     return changed.select(PAGE_KEY, FETCHED, "previous_rating", "rating")

@@ -51,11 +51,27 @@ def point_table(spark: SparkSession, name: str, location: str, format: str = "pa
     """Make the table ``name`` read the files at ``location``, creating it if needed.
 
     Switching the location is one catalog update, so readers see either the
-    old files or the new ones, never a mix.
+    old files or the new ones, never a mix. If columns or format differ, the
+    table's entry is made anew; the old files stay. A table whose files the
+    catalog manages is refused, since replacing its entry would delete them.
     """
-    if spark.catalog.tableExists(name):
+    exists = spark.catalog.tableExists(name)
+    if exists and not _reads_alike(spark, name, location, format):
+        if spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} is a managed table; its files would be deleted")
+        spark.sql(f"DROP TABLE {quote_ident(name)}")
+        exists = False
+    if exists:
         spark.sql(f"ALTER TABLE {quote_ident(name)} SET LOCATION {sql_string(location)}")
         spark.sql(f"REFRESH TABLE {quote_ident(name)}")
     else:
         spark.sql(f"CREATE TABLE {quote_ident(name)} USING {format} LOCATION {sql_string(location)}")
     return spark.table(name)
+
+
+def _reads_alike(spark: SparkSession, name: str, location: str, format: str) -> bool:
+    """Whether the table ``name`` has the columns and format of the files at ``location``."""
+    facts = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_ident(name)}").where("col_name = 'Provider'").first()
+    columns = [(f.name, f.dataType) for f in spark.table(name).schema]
+    stored = [(f.name, f.dataType) for f in spark.read.format(format).load(location).schema]
+    return columns == stored and facts is not None and facts["data_type"].lower() == format.lower()

@@ -19,6 +19,9 @@ from pyspark.sql.types import StructType
 
 # Stands for "no value" in the reader; the NUL character does not occur in text exports.
 NULL_SENTINEL = "\u0000"
+# Casts also read texts like 12d or 10:30, which are no plain numbers or dates.
+NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+FULL_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -81,8 +84,8 @@ def infer_csv_types(spark: SparkSession, path: str) -> DataFrame:
         checks = {
             "int": integral & c.try_cast("int").isNotNull(),
             "bigint": integral & c.try_cast("bigint").isNotNull(),
-            "double": c.try_cast("double").isNotNull(),
-            "timestamp": c.try_cast("timestamp").isNotNull(),
+            "double": c.rlike(NUMBER) & c.try_cast("double").isNotNull(),
+            "timestamp": c.rlike(FULL_DATE) & c.try_cast("timestamp").isNotNull(),
         }
         aggs.append(F.count(F.when(present, F.lit(1))).alias(f"n{i}"))
         for t, ok in checks.items():

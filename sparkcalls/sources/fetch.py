@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PAGE_SCHEMA = "id bigint, status_code int, error string, html string"
+PAGE_SCHEMA = "listing_id bigint, fetched_at timestamp, status_code int, error string, html string"
+PAGES_AT_ONCE = 20
 
 # A transport takes (url, timeout in seconds) and returns (status code, body text);
 # it raises on a transport error.
@@ -43,25 +44,28 @@ def fetch_pages(
     partitions: int = 8,
     timeout: float = 10.0,
 ) -> DataFrame:
-    """``(id, status_code, error, html)`` for every distinct id, fetched in ``partitions`` tasks.
+    """One row per distinct id, with the columns of stored pages, fetched in ``partitions`` tasks.
 
     ``url_template`` has one ``{}`` for the id. Write the result to a table
     before using it, so that the pages are fetched only once.
     """
     fetch = transport or http_transport
 
+    def attempt(listing: int) -> tuple:
+        at = pd.Timestamp.now(tz="UTC")
+        try:
+            status, body = fetch(url_template.format(listing), timeout)
+            return listing, at, int(status), None, body if status == 200 else None
+        except Exception as failure:
+            return listing, at, None, str(failure) or type(failure).__name__, None
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for raw in batch["id"].tolist():
-                try:
-                    status, body = fetch(url_template.format(int(raw)), timeout)
-                    out.append((int(raw), int(status), None, body if status == 200 else None))
-                except Exception as exc:
-                    out.append((int(raw), None, str(exc) or type(exc).__name__, None))
-            yield pd.DataFrame(out, columns=["id", "status_code", "error", "html"]).astype(
-                {"id": "int64", "status_code": "Int32"}
-            )
+            for start in range(0, len(batch), PAGES_AT_ONCE):
+                pages = [attempt(int(i)) for i in batch["id"].iloc[start : start + PAGES_AT_ONCE]]
+                yield pd.DataFrame(pages, columns=["listing_id", "fetched_at", "status_code", "error", "html"]).astype(
+                    {"status_code": "Int32"}
+                )
 
     distinct = ids.select(F.col(id_column).cast("bigint").alias("id")).where(F.col("id").isNotNull()).distinct()
     return distinct.repartition(partitions, "id").mapInPandas(run, PAGE_SCHEMA)

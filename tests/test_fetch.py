@@ -17,8 +17,9 @@ def fake_transport(url: str, timeout: float):
 
 def test_fetch_turns_failures_into_rows(spark):
     ids = spark.createDataFrame([(i,) for i in [1, 2, 3, 4, 4, None]], "lid bigint")
-    got = {r["id"]: r for r in fetch_pages(ids, "lid", "https://example.invalid/rooms/{}", fake_transport, 2).collect()}
+    got = {r["listing_id"]: r for r in fetch_pages(ids, "lid", "https://example.invalid/rooms/{}", fake_transport, 2).collect()}
     assert set(got) == {1, 2, 3, 4}
     assert got[1]["status_code"] == 200 and "Loft 1" in got[1]["html"]
     assert got[2]["status_code"] == 404 and got[2]["html"] is None
     assert got[3]["status_code"] is None and got[3]["error"] == "timed out"
+    assert all(r["fetched_at"] is not None for r in got.values())

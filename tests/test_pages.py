@@ -46,7 +46,7 @@ def test_page_summary_rows(spark, tables):
     got = P.page_summary(spark, tables).collect()
     assert len(got) == len(pages)
     want = sorted(
-        (r["listing_id"], str(r["fetched_at"].value), *[str(x) for x in models.page_fields(r["status_code"], r["error"], r["html"])])
+        (r["listing_id"], str(r["fetched_at"].value), *[str(x) for x in models.page_fields(tables, r)])
         for r in pages
     )
     have = sorted(
@@ -60,7 +60,7 @@ def test_latest_lookup_and_profile(spark, tables):
     pages = _pages(tables)
     latest = _latest(pages)
     got = by_key(P.listing_page_latest(spark, tables).collect(), ["listing_id"])
-    want = {(k,): {"summary": models.page_fields(r["status_code"], r["error"], r["html"])[3], "status_code": r["status_code"]} for k, r in latest.items()}
+    want = {(k,): {"summary": models.page_fields(tables, r)[3], "status_code": r["status_code"]} for k, r in latest.items()}
     assert_rows_match(got, want, ["summary", "status_code"])
     ids = set(load_pandas(tables, "listings")["id"].tolist())
     look = by_key(P.page_lookup(spark, tables).collect(), ["id"])
@@ -89,7 +89,7 @@ def _candidates(tables):
         ok = page is not None and _ok(page)
         rating = reviews = None
         if ok:
-            _, rev, rat, _ = models.page_fields(page["status_code"], page["error"], page["html"])
+            _, rev, rat, _ = models.page_fields(tables, page)
             rating, reviews = models.rating_number(rat), models.reviews_number(rev)
         out.append({"id": i, "area": area, "ok": ok, "rating": rating, "reviews": reviews})
     return out
@@ -152,7 +152,7 @@ def test_best_listing(spark, tables):
     for i, r in latest.items():
         if not _ok(r):
             continue
-        _, rev, rat, _ = models.page_fields(r["status_code"], r["error"], r["html"])
+        _, rev, rat, _ = models.page_fields(tables, r)
         for measure, v in (("rating", models.rating_number(rat)), ("reviews", models.reviews_number(rev))):
             if v is None:
                 continue
@@ -183,7 +183,7 @@ def test_fetch_history_jobs(spark, tables):
         for r in rs:
             if not _ok(r):
                 continue
-            rating = models.page_fields(200, None, r["html"])[2]
+            rating = models.page_fields(tables, r)[2]
             if prev is not None and rating != prev:
                 want_changes[(i, r["fetched_at"].value // 1000)] = {"previous_rating": prev, "rating": rating}
             prev = rating
@@ -226,7 +226,7 @@ def test_listing_profile(spark, tables):
         if page is None:
             summary = "Request failed with status code: 404"
         else:
-            _, rev, rat, summary = models.page_fields(page["status_code"], page["error"], page["html"])
+            _, rev, rat, summary = models.page_fields(tables, page)
             if _ok(page):
                 rating, reviews = models.rating_number(rat), models.reviews_number(rev)
         want[(i,)] = {
@@ -239,3 +239,28 @@ def test_listing_profile(spark, tables):
         }
     got = by_key(P.listing_profile(spark, tables).collect(), ["id"])
     assert_rows_match(got, want, ["neighbourhood_cleansed", "room_type", "price_value", "rating", "reviews", "summary"])
+
+
+def test_made_up_pages_give_back_what_they_hold(spark):
+    """Pages built from known values, with cases that only look like a field."""
+    found = lambda *fields: "<script>{" + ",".join(fields) + "}</script>"
+    pages = {
+        1: (found('"metaDescription":"Loft · 2 beds · Near the park\\nQuiet"', '"reviewCount":12', '"starRating":4.80'), ("Near the park Quiet", "12", "4.80")),
+        2: (found('"metaDescription":"Loft · 2 beds"', '"reviewCount": 12', '"starRating":null'), ("Loft · 2 beds", "N/A", "N/A")),
+        3: (found('"metaDescription":""', '"reviewCount":"7"'), ("Description not found", "N/A", "N/A")),
+        4: (found('"metaDescription":""', '"metaDescription":"Second"', '"reviewCount":1', '"reviewCount":2'), ("Second", "1", "N/A")),
+    }
+    rows = [(i, 200, None, html) for i, (html, _) in pages.items()]
+    fetched = spark.createDataFrame(rows, "listing_id long, status_code int, error string, html string")
+    got = {r["listing_id"]: r for r in P.with_page_fields(fetched).collect()}
+    for i, (_, (description, reviews, rating)) in pages.items():
+        assert (got[i]["description"], got[i]["reviews"], got[i]["rating"]) == (description, reviews, rating)
+        assert got[i]["summary"] == f"Description: {description}\n\nReviews: {reviews}\nRating: {rating} stars"
+
+
+def test_page_bodies_are_never_shuffled(spark, tables):
+    for job in (P.listing_page_latest, P.page_lookup, P.best_listing, P.rating_change_log):
+        plan = job(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+        above = plan.rsplit("regexp_extract", 1)[0].splitlines()[:-1]
+        assert not any("html" in line for line in above if "Aggregate" in line or "Join" in line)
+        assert all(line.count("metaDescription") <= 1 for line in plan.splitlines())
