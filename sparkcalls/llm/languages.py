@@ -26,26 +26,29 @@ from sparkcalls.llm.storage import stored
 from sparkcalls.sources.tables import read_table
 
 #: About so many labelled texts are used per language; all, where there are fewer.
-TEXTS_PER_LANGUAGE = 4000
-ROUNDS = 3
+TEXTS_PER_LANGUAGE = 1000
+ROUNDS = 2
 UNKNOWN = "und"
 _SPACE = "▁"
-_LONGEST_PIECE = 8
+_LONGEST_PIECE = 6
 #: Longer words are scored in parts of this length, whose probability a float can hold.
 _PART = 32
 _UNSEEN = 1e-8
 
 
 def word_parts(text: str) -> list[str]:
-    """Words of a text in lower case, each with its leading space mark."""
-    words = text.lower().split()
+    """Words of a text in lower case without common signs, each with its leading space mark."""
+    text = text.lower()
+    for sign in ".,;:!?|()\"":
+        text = text.replace(sign, " ")
+    words = text.split()
     if max(map(len, words), default=0) >= _PART:
         return [w[i : i + _PART] for w in (_SPACE + w for w in words) for i in range(0, len(w), _PART)]
     return [_SPACE + w for w in words]
 
 
 def vocabulary(model_file: str) -> frozenset[str]:
-    """Lower-case pieces of a SentencePiece model, up to a length of 8."""
+    """Lower-case pieces of a SentencePiece model, up to a length of 6."""
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     pieces = (model.id_to_piece(i) for i in range(model.get_piece_size()) if not model.is_byte(i) and not model.is_control(i))
     return frozenset(p for p in pieces if p == p.lower() and len(p) <= _LONGEST_PIECE)
@@ -115,6 +118,7 @@ def fit_languages(
         .count(),
         "language-words",
     )
+    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chances = {lang: dict.fromkeys(pieces, [1 / len(pieces)]) for lang in languages}
     for _ in range(ROUNDS):
 
@@ -127,7 +131,7 @@ def fit_languages(
                             sums[lang, piece] += n * share
                 yield pd.DataFrame([(*k, v) for k, v in sums.items()], columns=["lang", "piece", "n"])
 
-        found = words.mapInPandas(expect, "lang string, piece string, n double")
+        found = words.repartition(tasks, "word").mapInPandas(expect, "lang string, piece string, n double")
         counts = {lang: {} for lang in languages}
         for r in found.groupBy("lang", "piece").agg(F.sum("n").alias("n")).toLocalIterator():
             counts[r["lang"]][r["piece"]] = r["n"]
