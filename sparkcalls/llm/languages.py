@@ -10,7 +10,6 @@ words in labelled texts.
 
 from __future__ import annotations
 
-import math
 import os
 from collections import Counter
 from collections.abc import Iterator
@@ -34,6 +33,7 @@ _LONGEST_PIECE = 6
 #: Longer words are scored in parts of this length, whose probability a float can hold.
 _PART = 32
 _UNSEEN = 1e-8
+_WORDS_AT_ONCE = 20_000
 
 
 def word_parts(text: str) -> list[str]:
@@ -147,27 +147,52 @@ class WordScores(dict):
 
     def __init__(self, model: LanguageModel, limit: int = 400_000):
         super().__init__()
-        self.model = model
-        self.unseen = [_UNSEEN] * len(model.languages)
+        self.languages = model.languages
+        self.rows = {piece: row for row, piece in enumerate(model.pieces, 1)}
+        unseen = [_UNSEEN] * len(model.languages)
+        self.chances = np.array([[0.0] * len(unseen), *model.pieces.values(), unseen])
         self.scores = np.zeros((limit, len(model.languages)))
 
-    def __missing__(self, word: str) -> int:
-        row = self[word] = len(self)
-        self.scores[row] = [math.log(p) for p in forward(word, self.model.pieces, self.unseen)[-1]]
-        return row
-
-    def of_text(self, text: str | None) -> tuple[str, float]:
-        """The language that makes a text most likely, and its share of the probability."""
-        if not self.model.languages or not text or not any(map(str.isalpha, text)):
-            return UNKNOWN, 0.0
-        total, words = np.zeros(len(self.model.languages)), word_parts(text)
-        for start in range(0, len(words), 50_000):
-            part = words[start : start + 50_000]
-            if len(self) + len(part) > len(self.scores):
-                self.clear()
-            total += self.scores[np.fromiter(map(self.__getitem__, part), np.int64, len(part))].sum(0)
-        best = int(total.argmax())
-        return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
+    def learn(self, words: set[str]) -> None:
+        """Add words: the forward algorithm for all of them at once, place by place."""
+        new = sorted(words - self.keys(), key=len, reverse=True)
+        if len(self) + len(new) > len(self.scores):
+            self.clear()
+            new = sorted(words, key=len, reverse=True)
+            if len(new) > len(self.scores):
+                self.scores = np.zeros((len(new), len(self.languages)))
+        for start in range(0, len(new), _WORDS_AT_ONCE):
+            self._add(new[start : start + _WORDS_AT_ONCE])
+
+    def _add(self, new: list[str]) -> None:
+        """Add new words, the longest first."""
+        lengths = np.array([len(w) for w in new])
+        sums = np.zeros((lengths[0] + 1, len(new), len(self.languages)))
+        sums[0] = 1
+        for end in range(1, lengths[0] + 1):
+            n = int((lengths >= end).sum())
+            for start in range(max(0, end - _LONGEST_PIECE), end):
+                other = len(self.chances) - 1 if start == end - 1 else 0
+                rows = [self.rows.get(w[start:end], other) for w in new[:n]]
+                sums[end, :n] += sums[start, :n] * self.chances[rows]
+        first = len(self)
+        self.scores[first : first + len(new)] = np.log(sums[lengths, np.arange(len(new))])
+        self.update(zip(new, range(first, first + len(new))))
+
+    def of_texts(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """For each text, the language that makes it most likely, and its share of the probability."""
+        known = [bool(self.languages and t and any(map(str.isalpha, t))) for t in texts]
+        parts = [word_parts(t) if k else [] for t, k in zip(texts, known)]
+        self.learn(set().union(*parts))
+        found = []
+        for words, scored in zip(parts, known):
+            if not scored:
+                found.append((UNKNOWN, 0.0))
+                continue
+            total = self.scores[np.fromiter(map(self.__getitem__, words), np.int64, len(words))].sum(0)
+            best = int(total.argmax())
+            found.append((self.languages[best], float(1 / np.exp(total - total[best]).sum())))
+        return found
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -182,7 +207,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         words = WordScores(model)
         for texts in batches:
-            yield pd.DataFrame([words.of_text(t) for t in texts], columns=["lang", "score"])
+            found = [f for i in range(0, len(texts), 200) for f in words.of_texts(texts.iloc[i : i + 200].tolist())]
+            yield pd.DataFrame(found, columns=["lang", "score"])
 
     found = docs.select(F.struct("*").alias("doc"), identify(F.col(text_col)).alias("found"))
     kept = [F.col("doc")[c].alias(c) for c in docs.columns if c.lower() not in ("lang_pred", "score")]
