@@ -11,6 +11,7 @@ words in labelled texts.
 from __future__ import annotations
 
 import os
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -142,19 +143,69 @@ def fit_languages(
     return LanguageModel(languages, {p: [chances[lang][p][0] for lang in languages] for p in pieces})
 
 
+class PieceTree:
+    """Pieces by their characters, walked for many words at once.
+
+    ``rows`` holds the row of ``chances`` for the piece that ends at a node, 0
+    for none. Characters have small numbers; all that occur only as a piece of
+    their own, or in none, share the number 0 and are looked up in ``single``.
+    """
+
+    def __init__(self, model: LanguageModel):
+        long = sorted(p for p in model.pieces if len(p) > 1)
+        letters = sorted(set("".join(long)))
+        number = {c: k for k, c in enumerate(letters, 1)}
+        starts = sorted({p[:i] for p in long for i in range(1, len(p) + 1)})
+        node = {"": 1} | {start: k for k, start in enumerate(starts, 2)}
+        unseen = [_UNSEEN] * len(model.languages)
+        row = {piece: k for k, piece in enumerate(model.pieces, 1)}
+        self.chances = np.array([[0.0] * len(unseen), *model.pieces.values(), unseen])
+        self.number = np.zeros(sys.maxunicode + 1, np.int32)
+        self.number[[ord(c) for c in letters]] = list(number.values())
+        self.single = np.full(sys.maxunicode + 1, len(self.chances) - 1, np.int32)
+        for piece in model.pieces:
+            if len(piece) == 1:
+                self.single[ord(piece)] = row[piece]
+        self.rows = np.array([0, 0, *(row.get(s, 0) if len(s) > 1 else 0 for s in starts)], np.int32)
+        self.next = np.zeros((len(self.rows), len(letters) + 1), np.int32)
+        for start in starts:
+            self.next[node[start[:-1]], number[start[-1]]] = node[start]
+
+    def log_chances(self, words: list[str]) -> np.ndarray:
+        """Log probability of every word in each language; the longest word comes first."""
+        lengths = np.array([len(w) for w in words])
+        places = np.arange(lengths[0])[:, None] < lengths
+        letters = np.zeros((len(words), lengths[0]), np.uint32)
+        letters[places.T] = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+        letters = np.ascontiguousarray(letters.T)
+        numbers, singles = self.number[letters], self.single[letters]
+        sums = np.zeros((lengths[0] + 1, len(words), self.chances.shape[1]))
+        sums[0] = 1
+        for start in range(lengths[0]):
+            at = np.arange(places[start].sum())
+            sums[start + 1, at] += sums[start, at] * self.chances[singles[start, at]]
+            nodes = self.next[1, numbers[start, at]]
+            for end in range(start + 1, min(lengths[0], start + _LONGEST_PIECE)):
+                on = (nodes > 0) & places[end, at]
+                at = at[on]
+                nodes = self.next[nodes[on], numbers[end, at]]
+                rows = self.rows[nodes]
+                ends = np.flatnonzero(rows)
+                sums[end + 1, at[ends]] += sums[start, at[ends]] * self.chances[rows[ends]]
+        return np.log(sums[lengths, np.arange(len(words))])
+
+
 class WordScores(dict):
     """Rows of ``scores``, the log probabilities of words in each language, by word."""
 
     def __init__(self, model: LanguageModel, limit: int = 400_000):
         super().__init__()
         self.languages = model.languages
-        self.rows = {piece: row for row, piece in enumerate(model.pieces, 1)}
-        unseen = [_UNSEEN] * len(model.languages)
-        self.chances = np.array([[0.0] * len(unseen), *model.pieces.values(), unseen])
+        self.tree = PieceTree(model)
         self.scores = np.zeros((limit, len(model.languages)))
 
     def learn(self, words: set[str]) -> None:
-        """Add words: the forward algorithm for all of them at once, place by place."""
+        """Add the words that are not known yet; all others are forgotten when there is no room."""
         new = sorted(words - self.keys(), key=len, reverse=True)
         if len(self) + len(new) > len(self.scores):
             self.clear()
@@ -162,22 +213,9 @@ class WordScores(dict):
             if len(new) > len(self.scores):
                 self.scores = np.zeros((len(new), len(self.languages)))
         for start in range(0, len(new), _WORDS_AT_ONCE):
-            self._add(new[start : start + _WORDS_AT_ONCE])
-
-    def _add(self, new: list[str]) -> None:
-        """Add new words, the longest first."""
-        lengths = np.array([len(w) for w in new])
-        sums = np.zeros((lengths[0] + 1, len(new), len(self.languages)))
-        sums[0] = 1
-        for end in range(1, lengths[0] + 1):
-            n = int((lengths >= end).sum())
-            for start in range(max(0, end - _LONGEST_PIECE), end):
-                other = len(self.chances) - 1 if start == end - 1 else 0
-                rows = [self.rows.get(w[start:end], other) for w in new[:n]]
-                sums[end, :n] += sums[start, :n] * self.chances[rows]
-        first = len(self)
-        self.scores[first : first + len(new)] = np.log(sums[lengths, np.arange(len(new))])
-        self.update(zip(new, range(first, first + len(new))))
+            part, first = new[start : start + _WORDS_AT_ONCE], len(self)
+            self.scores[first : first + len(part)] = self.tree.log_chances(part)
+            self.update(zip(part, range(first, first + len(part))))
 
     def of_texts(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """For each text, the language that makes it most likely, and its share of the probability."""
