@@ -84,6 +84,11 @@ def define_sql(
     return ddl
 
 
+def in_schema(name: str, schema: str | None) -> str:
+    """The name of a function of ``schema``, or of the session if that is None."""
+    return f"{schema}.{name}" if schema else name
+
+
 def drop_function(spark: SparkSession, name: str, temporary: bool = True) -> None:
     """Drop a function if it exists, so later queries no longer see it."""
     kind = "TEMPORARY FUNCTION" if temporary else "FUNCTION"

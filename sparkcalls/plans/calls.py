@@ -197,7 +197,7 @@ class CallLookups:
     page_by_listing: DataFrame  # listing_id, summary
 
     def unified(self) -> DataFrame:
-        """All four lookups as one table keyed by (function, key, key2)."""
+        """The lookups of areas and zips as one table keyed by (function, key, key2)."""
         return unified_lookup(self)
 
 
@@ -226,49 +226,50 @@ def call_lookups(listings: DataFrame, trips: DataFrame, pages: DataFrame) -> Cal
     return CallLookups(price, rows, dist, page)
 
 
-# Functions answered from a lookup table, and the arguments that form its key.
+# Functions answered from the lookup of areas and zips, and the arguments that form its key.
 LOOKUP_KEYS: dict[str, tuple[str, str | None]] = {
     "mean_price": ("area", None),
     "listing_count": ("area", "kind"),
     "mean_distance": ("zip_code", None),
-    "page_summary": ("listing_id", None),
 }
 
 
 def unified_lookup(lookups: CallLookups) -> DataFrame:
-    """All lookups as one table keyed by (function, key, key2), one value column per type."""
-    null_d, null_n, null_t = F.lit(None).cast("double"), F.lit(None).cast("bigint"), F.lit(None).cast("string")
+    """Lookups of areas and zips as one table keyed by (function, key, key2), one value column per type.
 
-    def part(fn, df, k1, k2, d, n, t):
+    Page summaries stay apart: there is one for every listing, and they would
+    keep the few rows of this table from being broadcast.
+    """
+    null_d, null_n = F.lit(None).cast("double"), F.lit(None).cast("bigint")
+
+    def part(fn, df, k1, k2, d, n):
         return df.select(
             F.lit(fn).alias("_fn"),
             F.col(k1).cast("string").alias("_k1"),
             (F.col(k2) if k2 else F.lit("")).alias("_k2"),
             d.alias("_double"),
             n.alias("_count"),
-            t.alias("_text"),
         )
 
     return (
-        part("mean_price", lookups.price_by_area, "area", None, F.col("mean_price"), null_n, null_t)
-        .unionByName(part("listing_count", lookups.rows_by_area_kind, "area", "kind", null_d, F.col("n"), null_t))
-        .unionByName(part("mean_distance", lookups.distance_by_zip, "zip_code", None, F.col("mean_distance"), null_n, null_t))
-        .unionByName(part("page_summary", lookups.page_by_listing, "listing_id", None, null_d, null_n, F.col("summary")))
-        .withColumn("_found", F.lit(True))
+        part("mean_price", lookups.price_by_area, "area", None, F.col("mean_price"), null_n)
+        .unionByName(part("listing_count", lookups.rows_by_area_kind, "area", "kind", null_d, F.col("n")))
+        .unionByName(part("mean_distance", lookups.distance_by_zip, "zip_code", None, F.col("mean_distance"), null_n))
     )
 
 
-def answer_with(calls: DataFrame, lookups: CallLookups | DataFrame) -> DataFrame:
+def answer_with(calls: DataFrame, facts: DataFrame, summaries: DataFrame) -> DataFrame:
     """One answer row per call of ``calls``: an error, or the value its function returns.
 
     ``calls`` needs call_id, function_name and arguments and must hold each
-    call once; ``lookups`` is a ``CallLookups`` or its stored unified table.
-    Arguments are validated and decoded in one projection; every
-    call is then left-joined once to the union of all lookups on (function,
-    key). Calls that need no lookup (errors, fares, NULL arguments) get a key
-    that matches nothing and is distinct per call, so they spread over all
-    partitions instead of piling up under one NULL key; when the lookups are
-    small, adaptive execution broadcasts them and the calls are not shuffled.
+    call once; ``facts`` is the unified lookup of areas and zips, ``summaries``
+    has one row (listing_id, summary) per stored page. Arguments are validated
+    and decoded in one projection; every call is then left-joined to the facts
+    on (function, key) and to the summaries on the listing id. Calls that need
+    no lookup (errors, fares, NULL arguments) get a key that matches nothing
+    and is distinct per call, so they spread over all partitions instead of
+    piling up under one NULL key. The facts are small, so that they are
+    broadcast and a much asked area is no hot key.
     """
     checked = with_parsed_arguments(calls.select("call_id", "function_name", "arguments"))
     checked = checked.select("call_id", "function_name", call_error().alias("error"), *decoded_arguments())
@@ -277,18 +278,23 @@ def answer_with(calls: DataFrame, lookups: CallLookups | DataFrame) -> DataFrame
     k1 = _case_by_function(fn, {f: F.col(a).cast("string") for f, (a, _) in LOOKUP_KEYS.items()})
     k2 = _case_by_function(fn, {f: (F.col(b) if b else F.lit("")) for f, (_, b) in LOOKUP_KEYS.items()})
     real = ok & k1.isNotNull() & k2.isNotNull()
+    no_key = F.concat(F.lit("no lookup "), F.col("call_id").cast("string"))
+    about_page = ok & (fn == "page_summary") & F.col("listing_id").isNotNull()
     keyed = checked.select(
         "*",
+        F.when(about_page, F.col("listing_id").cast("string")).otherwise(no_key).alias("_page"),
         F.when(real, fn).otherwise(F.lit("")).alias("_cfn"),
-        F.when(real, k1).otherwise(F.concat(F.lit("no lookup "), F.col("call_id").cast("string"))).alias("_ck1"),
+        F.when(real, k1).otherwise(no_key).alias("_ck1"),
         F.when(real, k2).otherwise(F.lit("")).alias("_ck2"),
     )
-    facts = lookups if isinstance(lookups, DataFrame) else unified_lookup(lookups)
+    stored = summaries.select(
+        F.col("listing_id").cast("string").alias("_stored"), F.col("summary").alias("_text"), F.lit(True).alias("_found")
+    )
     joined = keyed.join(
         facts,
         (keyed["_cfn"] == facts["_fn"]) & (keyed["_ck1"] == facts["_k1"]) & (keyed["_ck2"] == facts["_k2"]),
         "left",
-    )
+    ).join(stored, F.col("_page") == F.col("_stored"), "left")
     value_double = F.when(ok & fn.isin("mean_price", "mean_distance"), F.col("_double")).when(
         ok & (fn == "estimate_fare"), C.estimate_fare("miles", "minutes")
     )
@@ -309,7 +315,9 @@ def answer_with(calls: DataFrame, lookups: CallLookups | DataFrame) -> DataFrame
 
 def answer_calls(calls: DataFrame, listings: DataFrame, trips: DataFrame, pages: DataFrame) -> DataFrame:
     """One answer row per unique call of the log, from the fact tables as they stand."""
-    return answer_with(unique_calls(calls.select("call_id", "function_name", "arguments")), call_lookups(listings, trips, pages))
+    lookups = call_lookups(listings, trips, pages)
+    unique = unique_calls(calls.select("call_id", "function_name", "arguments"))
+    return answer_with(unique, lookups.unified(), lookups.page_by_listing)
 
 
 def _answers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,16 +7,26 @@ from pyspark.sql import SparkSession
 from sparkcalls.plans.listings import register_listing_functions
 from sparkcalls.plans.pages import register_page_function
 from sparkcalls.plans.trips import register_distance_function, register_fare_function
+from sparkcalls.session import new_work_dir
+from sparkcalls.sources.catalog import create_namespace
 from sparkcalls.sources.tables import listing_pages, listings, trips
 
 
-def register_functions(spark: SparkSession, tables_dir: str) -> None:
+def register_functions(
+    spark: SparkSession, tables_dir: str, schema: str | None = None, location: str | None = None
+) -> None:
     """Register ``mean_price``, ``listing_count``, ``mean_distance``, ``estimate_fare`` and ``page_summary``.
 
-    They are temporary functions of the session and answer from the tables in
-    ``tables_dir``.
+    They answer from the tables in ``tables_dir``. Without ``schema`` they are
+    temporary functions of the session. With it, they are functions of that
+    schema in the catalog, which other sessions can call, and what they read is
+    saved as tables under ``location`` (by default a new folder in the
+    checkpoint folder).
     """
-    register_listing_functions(spark, listings(spark, tables_dir))
-    register_distance_function(spark, trips(spark, tables_dir))
-    register_fare_function(spark)
-    register_page_function(spark, listing_pages(spark, tables_dir))
+    if schema:
+        create_namespace(spark, schema)
+        location = location or new_work_dir(spark, "functions")
+    register_listing_functions(spark, listings(spark, tables_dir), schema, location)
+    register_distance_function(spark, trips(spark, tables_dir), schema, location)
+    register_fare_function(spark, schema)
+    register_page_function(spark, listing_pages(spark, tables_dir), schema, location)

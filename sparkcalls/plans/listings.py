@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkcalls.functions import columns as C
-from sparkcalls.functions.sql import Param, define_sql
+from sparkcalls.functions.sql import Param, define_sql, in_schema
 from sparkcalls.operators.latest import latest_per_key
 from sparkcalls.operators.metrics import metric_where, metrics_by
+from sparkcalls.sources.catalog import expose
 from sparkcalls.sources.tables import listings as read_listings
 
 AREA = "neighbourhood_cleansed"
@@ -40,33 +41,38 @@ def listing_price_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -------------------------------------------------------- SQL functions
 
 
-def register_listing_functions(spark: SparkSession, listings: DataFrame) -> None:
+def register_listing_functions(
+    spark: SparkSession, listings: DataFrame, schema: str | None = None, location: str | None = None
+) -> None:
     """Register ``mean_price(area)`` and ``listing_count(area, kind)`` over ``listings``.
 
     Both read the ``listing_prices`` view, which carries the parsed price, so
     the SQL functions and the DataFrame jobs share one definition of a price.
+    With ``schema`` they are functions of that schema over a saved table.
     """
-    with_price_value(listings).createOrReplaceTempView(LISTING_PRICES_VIEW)
+    prices = expose(with_price_value(listings), LISTING_PRICES_VIEW, schema, location)
     define_sql(
         spark,
-        "mean_price",
+        in_schema("mean_price", schema),
         [Param("area", "STRING", "Neighbourhood to average over, matched as exact text")],
         "DOUBLE",
-        f"SELECT avg(price_value) FROM {LISTING_PRICES_VIEW} "
+        f"SELECT avg(price_value) FROM {prices} "
         f"WHERE {AREA} = mean_price.area AND price_value IS NOT NULL",
         comment="Mean nightly price of the listings rows in one neighbourhood; NULL when none has a usable price",
+        temporary=schema is None,
     )
     define_sql(
         spark,
-        "listing_count",
+        in_schema("listing_count", schema),
         [
             Param("area", "STRING", "Neighbourhood, matched as exact text"),
             Param("kind", "STRING", "Room type, matched as exact text"),
         ],
         "BIGINT",
-        f"SELECT count(*) FROM {LISTING_PRICES_VIEW} "
+        f"SELECT count(*) FROM {prices} "
         f"WHERE {AREA} = listing_count.area AND {KIND} = listing_count.kind",
         comment="Number of listings rows with one neighbourhood and room type, whatever their price",
+        temporary=schema is None,
     )
 
 

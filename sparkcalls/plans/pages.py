@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkcalls.functions import columns as C
-from sparkcalls.functions.sql import Param, define_sql
+from sparkcalls.functions.sql import Param, define_sql, in_schema
 from sparkcalls.operators.latest import drop_redelivered, latest_per_key
 from sparkcalls.operators.metrics import metrics_by
 from sparkcalls.operators.ranking import best_by, rank_by_counting, top_k_per_group
 from sparkcalls.operators.sequence import previous_value
 from sparkcalls.plans.listings import AREA, latest_listings, with_price_value
+from sparkcalls.sources.catalog import expose
 from sparkcalls.sources.tables import listing_pages as read_pages
 from sparkcalls.sources.tables import listings as read_listings
 
@@ -98,17 +99,20 @@ def listing_page_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest.select(PAGE_KEY, FETCHED, "status_code", "error", "summary")
 
 
-def register_page_function(spark: SparkSession, pages: DataFrame) -> None:
+def register_page_function(
+    spark: SparkSession, pages: DataFrame, schema: str | None = None, location: str | None = None
+) -> None:
     """Register ``page_summary(listing_id BIGINT) RETURNS STRING`` over the stored pages."""
-    latest_pages(pages).select(PAGE_KEY, "summary").createOrReplaceTempView(PAGE_LATEST_VIEW)
+    latest = expose(latest_pages(pages).select(PAGE_KEY, "summary"), PAGE_LATEST_VIEW, schema, location)
     define_sql(
         spark,
-        "page_summary",
+        in_schema("page_summary", schema),
         [Param("listing_id", "BIGINT", "Listing id")],
         "STRING",
         f"SELECT CASE WHEN count(*) = 0 THEN '{C.NO_PAGE_SUMMARY}' ELSE first(summary) END "
-        f"FROM {PAGE_LATEST_VIEW} WHERE {PAGE_KEY} = page_summary.listing_id",
+        f"FROM {latest} WHERE {PAGE_KEY} = page_summary.listing_id",
         comment="Summary of a listing's latest stored page: description, reviews and rating",
+        temporary=schema is None,
     )
 
 

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkcalls.functions import columns as C
-from sparkcalls.functions.sql import Param, define_sql
+from sparkcalls.functions.sql import Param, define_sql, in_schema
 from sparkcalls.operators.filters import validate
 from sparkcalls.operators.metrics import metric_where, metrics_by
 from sparkcalls.operators.ranking import top_k
 from sparkcalls.operators.sinks import write_split
 from sparkcalls.session import new_work_dir
+from sparkcalls.sources.catalog import expose
 from sparkcalls.sources.tables import trips as read_trips
 
 ZIP = "pickup_zip"
@@ -29,7 +30,7 @@ TRIP_COLUMNS = [PICKUP, DROPOFF, "trip_distance", "fare_amount", ZIP, "dropoff_z
 # -------------------------------------------------------- SQL functions
 
 
-def register_fare_function(spark: SparkSession) -> None:
+def register_fare_function(spark: SparkSession, schema: str | None = None) -> None:
     """Register ``estimate_fare(miles DOUBLE, minutes DOUBLE) RETURNS DOUBLE``.
 
     The body is a plain expression, so it folds and inlines like any other
@@ -37,7 +38,7 @@ def register_fare_function(spark: SparkSession) -> None:
     """
     define_sql(
         spark,
-        "estimate_fare",
+        in_schema("estimate_fare", schema),
         [
             Param("miles", "DOUBLE", "Trip distance in miles"),
             Param("minutes", "DOUBLE", "Trip duration in minutes"),
@@ -46,20 +47,24 @@ def register_fare_function(spark: SparkSession) -> None:
         f"CAST({C.FARE_BASE} AS DOUBLE) + estimate_fare.miles * CAST({C.FARE_PER_MILE} AS DOUBLE)"
         f" + estimate_fare.minutes * CAST({C.FARE_PER_MINUTE} AS DOUBLE)",
         comment="Taxi fare estimate: base fare plus a rate per mile and a rate per minute",
+        temporary=schema is None,
     )
 
 
-def register_distance_function(spark: SparkSession, trips: DataFrame) -> None:
+def register_distance_function(
+    spark: SparkSession, trips: DataFrame, schema: str | None = None, location: str | None = None
+) -> None:
     """Register ``mean_distance(zip_code INT) RETURNS DOUBLE`` over ``trips``."""
-    trips.select(ZIP, "trip_distance").createOrReplaceTempView(TRIPS_VIEW)
+    distances = expose(trips.select(ZIP, "trip_distance"), TRIPS_VIEW, schema, location)
     define_sql(
         spark,
-        "mean_distance",
+        in_schema("mean_distance", schema),
         [Param("zip_code", "INT", "Pickup zip code")],
         "DOUBLE",
-        f"SELECT avg(trip_distance) FROM {TRIPS_VIEW} "
+        f"SELECT avg(trip_distance) FROM {distances} "
         f"WHERE {ZIP} = mean_distance.zip_code AND trip_distance IS NOT NULL",
         comment="Mean trip distance in miles of the trips picked up in one zip code",
+        temporary=schema is None,
     )
 
 

@@ -47,6 +47,19 @@ def save_table(df: DataFrame, name: str, location: str, format: str = "parquet")
     return point_table(df.sparkSession, name, version, format)
 
 
+def expose(rows: DataFrame, name: str, schema: str | None = None, location: str | None = None) -> str:
+    """Make ``rows`` readable from SQL functions; returns the name to read them by.
+
+    Without ``schema`` that is a temporary view. With it, ``rows`` are saved as
+    a table of that schema under ``location``, for functions kept in the catalog.
+    """
+    if schema is None:
+        rows.createOrReplaceTempView(name)
+        return quote_ident(name)
+    save_table(rows, f"{schema}.{name}", f"{location.rstrip('/')}/{name}")
+    return quote_ident(f"{schema}.{name}")
+
+
 def point_table(spark: SparkSession, name: str, location: str, format: str = "parquet") -> DataFrame:
     """Make the table ``name`` read the files at ``location``, creating it if needed.
 

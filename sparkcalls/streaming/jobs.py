@@ -91,10 +91,12 @@ def start_call_answers(
     """
     use_rocksdb_state(spark)
     lookups = call_lookups(read_listings(spark, tables_dir), read_trips(spark, tables_dir), read_pages(spark, tables_dir))
-    facts = write_table(lookups.unified(), f"{output_dir}/_lookups/start-{uuid.uuid4().hex[:12]}")
+    folder = f"{output_dir}/_lookups/start-{uuid.uuid4().hex[:12]}"
+    facts = write_table(lookups.unified(), f"{folder}/facts")
+    summaries = write_table(lookups.page_by_listing, f"{folder}/summaries")
     calls = parquet_stream(spark, source_dir, _schema(spark, "tool_calls"), max_files_per_trigger)
     unique = calls.select("call_id", "function_name", "arguments").dropDuplicates(["call_id"])
-    answers = answer_with(unique, facts).select(*RESULT_COLUMNS)
+    answers = answer_with(unique, facts, summaries).select(*RESULT_COLUMNS)
     writer = (
         _writer(answers, checkpoint_dir, trigger, interval)
         .format("parquet")

@@ -59,3 +59,20 @@ def test_one_call_registers_all_functions(spark, small_dir):
         "SELECT mean_price('none'), listing_count('none', 'none'), mean_distance(-1), estimate_fare(1.0D, 2.0D), page_summary(-1)"
     ).first()
     assert tuple(row) == (None, 0, None, 6.5, "Request failed with status code: 404")
+
+
+def test_functions_of_a_schema_answer_like_those_of_the_session(spark, small_dir):
+    register_functions(spark, small_dir)
+    register_functions(spark, small_dir, schema="answers")
+    area, kind = spark.table("listing_prices").where("price_value > 0").select("neighbourhood_cleansed", "room_type").dropna().first()
+    page = spark.table("listing_page_latest").where("summary is not null").first()["listing_id"]
+    zip_code = spark.table("trip_distances").dropna().first()["pickup_zip"]
+    calls = {
+        "mean_price": "(:area)", "listing_count": "(:area, :kind)", "mean_distance": "(:zip)", "page_summary": "(:page)",
+        "estimate_fare": "(1.0D, 2.0D)",
+    }
+    for name, given in calls.items():
+        row = spark.sql(
+            f"SELECT {name}{given}, answers.{name}{given}", args={"area": area, "kind": kind, "zip": zip_code, "page": page}
+        ).first()
+        assert row[0] is not None and row[0] == row[1], name
