@@ -93,7 +93,8 @@ def _fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
     group of their own, so that no task holds more than two of them.
     """
     bucket = ["mask", "key"]
-    spread = prints.select(
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = prints.repartition(tasks, "fingerprint").select(
         "fingerprint", F.explode(F.array([F.lit(m) for m in covering_masks(max_bits)])).alias("mask")
     ).withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
     large = stored(
