@@ -16,6 +16,15 @@ from pyspark.sql import functions as F
 from sparkcalls.sources.tables import read_table
 
 
+#: Rates are sent to all executors if they take no more room than this; else they are joined by source.
+BROADCAST_BYTES = 32 << 20
+
+
+def _most_steps(rate: float) -> float:
+    """At least as many steps as ``poisson_steps`` makes for ``rate``."""
+    return rate + 12 * rate**0.5 + 30
+
+
 def poisson_steps(rate: Column) -> Column:
     """Cumulated probabilities of 0, 1, 2, ... for a mean of ``rate``, up to where they reach 1."""
     counts = F.sequence(F.lit(1), F.ceil(rate + 12 * F.sqrt(rate) + 20).cast("int"))
@@ -45,9 +54,17 @@ def mix_sources(
     """
     sources = docs.groupBy(F.col(source_col).alias("source")).agg(F.count("*").alias("n"))
     weighed = sources.withColumn("weight", F.greatest(F.coalesce(weight.cast("double"), F.lit(0.0)), F.lit(0.0)))
-    weights, n = weighed.agg(F.sum("weight"), F.sum("n")).first()
-    mean = F.col("weight") / F.col("n") * ((n if total is None else total) / weights if weights else 0.0)
-    steps = weighed.select("source", poisson_steps(mean).alias("steps"))
+    weights, n, names, number, highest = weighed.agg(
+        F.sum("weight"),
+        F.sum("n"),
+        F.sum(F.octet_length(F.col("source").cast("string"))),
+        F.count("*"),
+        F.max(F.col("weight") / F.col("n")),
+    ).first()
+    scale = (n if total is None else total) / weights if weights else 0.0
+    steps = weighed.select("source", poisson_steps(F.col("weight") / F.col("n") * scale).alias("steps"))
+    if (names or 0) + number * 8 * _most_steps((highest or 0.0) * scale) <= BROADCAST_BYTES:
+        steps = F.broadcast(steps)
 
     rows = docs.select(
         F.struct("*").alias("doc"),
