@@ -12,8 +12,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkcalls.functions.columns import has_numeric_text
-
 
 def equality_predicate(where: Mapping[str, object]) -> Column:
     """The conjunction ``c1 = v1 AND c2 = v2 ...``; NULL values match nothing."""
@@ -29,16 +27,6 @@ def where_equal(df: DataFrame, where: Mapping[str, object]) -> DataFrame:
     return df.where(equality_predicate(where))
 
 
-def where_present(df: DataFrame, column: str) -> DataFrame:
-    """Rows whose ``column`` is not NULL."""
-    return df.where(F.col(column).isNotNull())
-
-
-def where_numeric_text(df: DataFrame, column: str) -> DataFrame:
-    """Rows whose text keeps at least one digit or dot after cleaning."""
-    return df.where(has_numeric_text(column))
-
-
 def first_broken_rule(rules: Sequence[tuple[Column, str]]) -> Column:
     """The message of the first rule whose predicate is true, else NULL.
 

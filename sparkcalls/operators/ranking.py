@@ -14,6 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkcalls.operators.sinks import write_table
+from sparkcalls.session import new_work_dir
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_column: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` (give a total order), numbered 1..k.
@@ -33,12 +36,6 @@ def top_k_per_group(
     return df.withColumn(rank_column, F.row_number().over(w).cast("int")).where(F.col(rank_column) <= k)
 
 
-def rank_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], rank_column: str = "rank") -> DataFrame:
-    """Shared ranks within each group: 1 plus the number of rows strictly ahead."""
-    w = Window.partitionBy(*group).orderBy(*order)
-    return df.withColumn(rank_column, F.rank().over(w).cast("int"))
-
-
 def best_by(df: DataFrame, measure: str, tie_break: str, k: int = 1) -> DataFrame:
     """The ``k`` rows with the greatest non-NULL ``measure``; ties go to the smallest ``tie_break``."""
     ranked = df.where(F.col(measure).isNotNull())
@@ -67,3 +64,28 @@ def rank_by_counting(df: DataFrame, group: Sequence[str], measure: str, rank_col
     cond = [F.col(k).eqNullSafe(F.col(f"_rk{i}")) for i, k in enumerate(keys)]
     joined = df.join(ranks, cond, "inner")
     return joined.drop(*[f"_rk{i}" for i in range(len(keys))])
+
+
+def number_in_groups(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
+    """``rows`` with their place in their group, from 1, in the ascending ``order``.
+
+    No task holds a whole group: rows are dealt into ranges of (group, order),
+    numbered within each range, and moved on by the sizes of the group's
+    earlier ranges. The ranges are stored, because their bounds are sampled
+    and must not change between the two steps. NULLs come first.
+    """
+    spark = rows.sparkSession
+    dealt = write_table(
+        rows.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id()),
+        new_work_dir(spark, "ranges"),
+    )
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = dealt.groupBy(group, "_range").count().select(
+        F.col(group).alias("_group"), F.col("_range").alias("_of"), F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before")
+    )
+    own = F.row_number().over(Window.partitionBy(group, "_range").orderBy(*order))
+    return (
+        dealt.withColumn("_own", own)
+        .join(sizes, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_range") == F.col("_of")))
+        .select(*rows.columns, (F.col("_own") + F.col("_before")).alias(name))
+    )

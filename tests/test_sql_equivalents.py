@@ -9,7 +9,18 @@ import os
 import duckdb
 import pytest
 
-from sparkcalls.plans import calls, definitions, listings, pages, payments, trips
+from sparkcalls.plans import (
+    calls,
+    definitions,
+    fetching,
+    history,
+    library,
+    listings,
+    pages,
+    payments,
+    spellings,
+    trips,
+)
 
 PAIRS = [
     (listings.listing_row_count, listings.LISTING_ROW_COUNT_SQL),
@@ -60,8 +71,12 @@ PAIRS = [
     (calls.function_error_rate, calls.FUNCTION_ERROR_RATE_SQL),
     (calls.call_usage_daily, calls.CALL_USAGE_DAILY_SQL),
     (calls.conversation_call_summary, calls.CONVERSATION_CALL_SUMMARY_SQL),
+    (spellings.area_spelling_map, spellings.AREA_SPELLING_MAP_SQL),
+    (history.call_answer_history, history.CALL_ANSWER_HISTORY_SQL),
+    (library.function_library_install, library.FUNCTION_LIBRARY_INSTALL_SQL),
+    (fetching.listing_fetch_plan, fetching.LISTING_FETCH_PLAN_SQL),
 ]
-TABLES = ["listings", "trips", "payments", "listing_pages", "function_defs", "tool_calls"]
+TABLES = ["listings", "trips", "payments", "listing_pages", "function_defs", "tool_calls", "page_hosts", "host_limits"]
 
 
 def _norm(v):
