@@ -1,14 +1,17 @@
-"""When to fetch which listing page, within what each web host allows."""
+"""Which listing pages to fetch, when each web host allows it, and the stored result."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkcalls.functions import columns as C
-from sparkcalls.operators.latest import latest_per_key
+from sparkcalls.operators.latest import drop_redelivered, latest_per_key
 from sparkcalls.operators.ranking import number_in_groups
-from sparkcalls.plans.pages import FETCHED, PAGE_KEY
+from sparkcalls.operators.sinks import write_table
+from sparkcalls.plans.pages import FETCHED, PAGE_KEY, with_found_texts, with_summary
+from sparkcalls.session import new_work_dir
+from sparkcalls.sources.fetch import Transport, fetch_pages
 from sparkcalls.sources.tables import listing_pages, listings, read_table
 
 
@@ -46,6 +49,36 @@ def listing_fetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def refresh_pages(
+    spark: SparkSession, table: str, ids: DataFrame, url: str | Column, transport: Transport | None = None, partitions: int = 8
+) -> DataFrame:
+    """Fetch the missing and failed pages, append them to ``table`` and report every listing's state.
+
+    ``ids`` has a column ``id`` and what ``url`` needs. Each page is fetched
+    once, with a timeout of ten seconds; failures are appended like successes.
+    A fetch is dated after the listing's stored ones even if clocks disagree.
+    ``attempts`` counts fetches recorded twice once.
+    """
+    due = pages_to_fetch(ids, spark.table(table))
+    todo = due.join(ids, F.col(PAGE_KEY) == F.col("id"), "left").drop("id")
+    before = due.select(F.col(PAGE_KEY).alias("_id"), "last_fetched_at")
+    fetched = write_table(fetch_pages(todo, PAGE_KEY, url, transport, partitions), new_work_dir(spark, "fetched"))
+    after = F.col("last_fetched_at") + F.expr("INTERVAL 1 MICROSECOND")
+    new = fetched.join(before, F.col(PAGE_KEY) == F.col("_id")).withColumn(FETCHED, F.greatest(FETCHED, after))
+    # Fixed before the append, which changes what ``due`` is read from.
+    new = write_table(new.select(*fetched.columns), new_work_dir(spark, "appended"))
+    new.select(*spark.table(table).columns).write.insertInto(table)
+
+    attempts = drop_redelivered(with_found_texts(spark.table(table)), [PAGE_KEY, FETCHED])
+    last = F.struct("status_code", "error", "description", "reviews", "rating")
+    states = attempts.groupBy(PAGE_KEY).agg(F.count("*").alias("attempts"), F.max_by(last, FETCHED).alias("last"))
+    return (
+        with_summary(states.select(PAGE_KEY, "attempts", "last.*"))
+        .join(new.select(PAGE_KEY, F.lit(True).alias("refetched")), PAGE_KEY, "left")
+        .select(PAGE_KEY, F.coalesce("refetched", F.lit(False)).alias("refetched"), "attempts", "status_code", "error", "summary")
+    )
+
+
 LISTING_FETCH_PLAN_SQL = """
 WITH latest AS (SELECT listing_id, max(fetched_at) AS last_fetched_at,
                        arg_max(coalesce(status_code = 200, false) AND error IS NULL, fetched_at) AS ok

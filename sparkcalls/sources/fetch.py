@@ -13,15 +13,15 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PAGE_SCHEMA = "listing_id bigint, fetched_at timestamp, status_code int, error string, html string"
 PAGES_AT_ONCE = 20
 
 # A transport takes (url, timeout in seconds) and returns (status code, body text);
-# it raises on a transport error.
-Transport = Callable[[str, float], tuple[int, str]]
+# it raises on a transport error. An answer without a status code has None.
+Transport = Callable[[str, float], tuple[int | None, str | None]]
 
 
 def http_transport(url: str, timeout: float) -> tuple[int, str]:
@@ -39,33 +39,37 @@ def http_transport(url: str, timeout: float) -> tuple[int, str]:
 def fetch_pages(
     ids: DataFrame,
     id_column: str,
-    url_template: str,
+    url: str | Column,
     transport: Transport | None = None,
     partitions: int = 8,
     timeout: float = 10.0,
 ) -> DataFrame:
     """One row per distinct id, with the columns of stored pages, fetched in ``partitions`` tasks.
 
-    ``url_template`` has one ``{}`` for the id. Write the result to a table
+    ``url`` is a column of ``ids``, or a text with one ``{}`` for the id. Write the result to a table
     before using it, so that the pages are fetched only once.
     """
     fetch = transport or http_transport
 
-    def attempt(listing: int) -> tuple:
+    def attempt(listing: int, url: str) -> tuple:
         at = pd.Timestamp.now(tz="UTC")
         try:
-            status, body = fetch(url_template.format(listing), timeout)
-            return listing, at, int(status), None, body if status == 200 else None
+            status, body = fetch(url, timeout)
+            return listing, at, status, None, body if status == 200 else None
         except Exception as failure:
             return listing, at, None, str(failure) or type(failure).__name__, None
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), PAGES_AT_ONCE):
-                pages = [attempt(int(i)) for i in batch["id"].iloc[start : start + PAGES_AT_ONCE]]
+                part = batch.iloc[start : start + PAGES_AT_ONCE]
+                pages = [attempt(int(i), url) for i, url in zip(part["id"], part["url"])]
                 yield pd.DataFrame(pages, columns=["listing_id", "fetched_at", "status_code", "error", "html"]).astype(
                     {"status_code": "Int32"}
                 )
 
-    distinct = ids.select(F.col(id_column).cast("bigint").alias("id")).where(F.col("id").isNotNull()).distinct()
+    listing = F.col(id_column).cast("bigint")
+    if isinstance(url, str):
+        url = F.replace(F.lit(url), F.lit("{}"), listing.cast("string"))
+    distinct = ids.select(listing.alias("id"), url.alias("url")).where(F.col("id").isNotNull()).dropDuplicates(["id"])
     return distinct.repartition(partitions, "id").mapInPandas(run, PAGE_SCHEMA)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from sparkcalls.plans.fetching import refresh_pages
+from sparkcalls.sources.catalog import save_table
 from sparkcalls.sources.fetch import fetch_pages
 
 
@@ -23,3 +25,19 @@ def test_fetch_turns_failures_into_rows(spark):
     assert got[2]["status_code"] == 404 and got[2]["html"] is None
     assert got[3]["status_code"] is None and got[3]["error"] == "timed out"
     assert all(r["fetched_at"] is not None for r in got.values())
+
+
+def test_refresh_appends_what_it_fetched_once(spark, scratch):
+    stored = spark.sql(
+        "SELECT * FROM VALUES (1L, TIMESTAMP '2999-01-01', 500, NULL, NULL), (6L, TIMESTAMP '2020-01-01', 200, NULL, 'x')"
+        " AS t(listing_id, fetched_at, status_code, error, html)"
+    ).selectExpr("listing_id", "fetched_at", "status_code", "CAST(error AS string) error", "CAST(html AS string) html")
+    save_table(stored, "refreshed_pages", scratch)
+    ids = spark.createDataFrame([(1,), (2,), (3,), (3,), (6,)], "id bigint")
+    url = "https://example.invalid/rooms/{}"
+    got = {r["listing_id"]: r for r in refresh_pages(spark, "refreshed_pages", ids, url, fake_transport, 2).collect()}
+    assert {i: (r["refetched"], r["attempts"], r["status_code"]) for i, r in got.items()} == {
+        1: (True, 2, 200), 2: (True, 1, 404), 3: (True, 1, None), 6: (False, 1, 200)
+    }
+    assert got[3]["summary"] == "Request error: timed out" and "Loft 1" in got[1]["summary"]
+    assert spark.table("refreshed_pages").count() == 5
