@@ -1,12 +1,11 @@
 """Near-duplicate vectors: binary codes decide which pairs are computed exactly.
 
-Equal vectors are one, with a count. Vectors lie in the cells of their two
-nearest centres. Within a cell a vector is its centre plus a rest; the rest's
-direction, after a random rotation, is coded by the signs of its components,
-and the inner product of code and direction is stored as a correction factor.
-Code and factor give an unbiased estimate of the inner product with any other
-vector and a bound of its error. Pairs whose estimate plus bound reaches the
-threshold are computed in double precision; only those that reach it are links.
+Equal vectors are one, with a count. The signs of a vector's components after a
+random rotation are its code, a direction at a known angle to the vector. A
+vector within the threshold's angle of another one lies within the sum of both
+angles of the other's code. All vectors are held against the codes of all
+others of their length, in blocks. Pairs within that sum are computed in double
+precision; only those that reach the threshold are links. No link is lost.
 """
 
 from __future__ import annotations
@@ -18,16 +17,15 @@ from pyspark.sql import functions as F
 
 from sparkcalls.llm.components import smallest_reachable
 from sparkcalls.llm.storage import stored
-from sparkcalls.llm.vectors import by_length, is_finite, matrix
+from sparkcalls.llm.vectors import is_finite, matrix
 from sparkcalls.sources.tables import read_table
 
-#: The centres are fitted on so many different vectors at most.
-CENTRE_SAMPLE = 16_384
-VECTORS_PER_CENTRE = 256
-MAX_CENTRES = 4096
+#: So many vectors are held against so many others at once.
 BLOCK = 1024
-#: Widths of the error bound; at 4 about one pair in ten million lies outside.
-CONFIDENCE = 4.0
+#: Components that one side of a task's comparison holds at most, about.
+MOST_COMPONENTS = 4_000_000
+#: More than the rounding errors of a product of unit vectors in single precision.
+ROUNDING = 1e-4
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -35,44 +33,26 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def fit_centres(sample: np.ndarray, count: int, rounds: int = 5) -> np.ndarray:
-    """Centres of ``sample`` by spherical k-means from evenly spaced rows."""
-    sample = unit(sample)
-    centres = sample[np.linspace(0, len(sample) - 1, min(count, len(sample))).astype(int)]
-    for _ in range(rounds):
-        nearest = (sample @ centres.T).argmax(1)
-        sums = np.zeros_like(centres)
-        np.add.at(sums, nearest, sample)
-        filled = np.linalg.norm(sums, axis=1) > 1e-9
-        centres[filled] = unit(sums[filled])
-    return centres
-
-
 def rotation(length: int) -> np.ndarray:
     """A random rotation, the same one every time."""
     return np.linalg.qr(np.random.default_rng(7).standard_normal((length, length)))[0]
 
 
-def rest_codes(rest: np.ndarray, turned: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sign codes of the rests' directions, correction factors, and the turned directions."""
-    size = np.linalg.norm(rest, axis=1, keepdims=True)
-    direction = np.divide(rest, size, out=np.zeros_like(rest), where=size > 0) @ turned
-    factor = np.abs(direction).sum(1) / np.sqrt(rest.shape[1])
-    return np.packbits(direction > 0, axis=1), np.where(size[:, 0] > 0, factor, 1.0), direction
+def sign_codes(turned: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of rotated unit vectors, and the least product with each that a linked vector has."""
+    codes = np.where(turned > 0, 1.0, -1.0) / np.sqrt(turned.shape[1])
+    angles = np.arccos(np.clip((turned * codes).sum(1), -1, 1)) + np.arccos(np.clip(threshold, -1, 1))
+    return codes.astype(np.float32), (np.cos(np.minimum(angles, np.pi)) - ROUNDING).astype(np.float32)
 
 
-def possible_links(
-    a: np.ndarray, b: np.ndarray, codes: np.ndarray, factors: np.ndarray, centre: np.ndarray, turned: np.ndarray, least: float
-) -> np.ndarray:
-    """For unit vectors ``a`` and ``b``, of which ``b`` has codes: whether a pair may reach ``least``."""
-    length = len(centre)
-    rest_a, rest_b = a - centre, b - centre
-    size_a, size_b = np.linalg.norm(rest_a, axis=1), np.linalg.norm(rest_b, axis=1)
-    signs = (2.0 * np.unpackbits(codes, axis=1, count=length) - 1) / np.sqrt(length)
-    estimate = (rest_a @ turned) @ (signs * (size_b / factors)[:, None]).T
-    width = CONFIDENCE * np.sqrt(np.maximum(1 - factors**2, 0)) / factors / np.sqrt(max(length - 1, 1))
-    known = centre @ centre + (rest_a @ centre)[:, None] + rest_b @ centre
-    return known + estimate + size_a[:, None] * (size_b * width) >= least - 1e-9
+def links_between(x: np.ndarray, y: np.ndarray, possible: np.ndarray, threshold: float) -> np.ndarray:
+    """Which of the ``possible`` pairs of rows of ``x`` and ``y`` have a product of ``threshold`` or more."""
+    if np.count_nonzero(possible) > possible.size // 50:
+        return possible & (x @ y.T >= threshold)
+    i, j = np.nonzero(possible)
+    linked = np.zeros_like(possible)
+    linked[i, j] = np.einsum("ij,ij->i", x[i], y[j]) >= threshold
+    return linked
 
 
 def _smallest_linked(linked: np.ndarray) -> np.ndarray:
@@ -109,74 +89,52 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: str = "ve
         .withColumn("node", F.monotonically_increasing_id()),
         "different-vectors",
     )
-    centres = min(MAX_CENTRES, -(-alike.count() // VECTORS_PER_CENTRE))
-    sample = alike.orderBy(F.xxhash64("node")).limit(CENTRE_SAMPLE).select("vector").collect()
-    cells = {length: fit_centres(v, centres) for length, v in by_length([r[0] for r in sample]).items()}
-
-    @F.pandas_udf("array<struct<cell:int,other:int,code:binary,factor:double>>")
-    def place(values: pd.Series) -> pd.Series:
-        out = np.empty(len(values), object)
-        for length, places in values.groupby(values.map(len)).indices.items():
-            x, middle = unit(matrix(values.iloc[places])), cells.get(length, np.zeros((1, length)))
-            nearest = np.argsort(-(x @ middle.T), axis=1)[:, :2]
-            coded = [rest_codes(x - middle[c], rotation(length)) for c in nearest.T]
-            for row, at in enumerate(places):
-                out[at] = [
-                    {
-                        "cell": int(nearest[row, i]),
-                        "other": int(nearest[row, i - 1]) if nearest.shape[1] > 1 else -1,
-                        "code": codes[row].tobytes(),
-                        "factor": float(factors[row]),
-                    }
-                    for i, (codes, factors, _) in enumerate(coded)
-                ]
-        return pd.Series(out)
-
-    placed = stored(
-        alike.select("node", "n", "vector", F.size("vector").alias("length"), F.explode(place("vector")).alias("at")).select(
-            "node", "n", "vector", "length", "at.*"
-        ),
-        "coded-vectors",
+    sizes = alike.groupBy(F.size("vector").alias("length")).agg(
+        F.ceil(F.greatest(F.sqrt(F.count("*") / BLOCK), F.count("*") * F.first(F.size("vector")) / MOST_COMPONENTS))
+        .cast("int")
+        .alias("blocks")
     )
-    sizes = placed.groupBy("length", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
-        length, cell = int(block["length"].iloc[0]), int(block["cell"].iloc[0])
         same = block["i"].iloc[0] == block["j"].iloc[0]
         a = block[block["own"] == block["i"]]
         b = a if same else block[block["own"] == block["j"]]
-        none = pd.DataFrame({"node": [], "links": [], "joined": []}, dtype="int64")
+        found = [pd.DataFrame({"node": [], "links": [], "joined": []}, dtype="int64")]
         if not len(a) or not len(b):
-            return none
-        centre = cells.get(length, np.zeros((1, length)))[cell]
+            return found[0]
+        turn = rotation(int(block["length"].iloc[0]))
         x, y = unit(matrix(a["vector"])), unit(matrix(b["vector"]))
-        codes = np.frombuffer(b"".join(b["code"]), np.uint8).reshape(len(b), -1)
-        linked = possible_links(x, y, codes, b["factor"].to_numpy(), centre, rotation(length), threshold)
-        other_a, other_b = a["other"].to_numpy(), b["other"].to_numpy()
-        linked &= (other_a[:, None] != other_b) | (other_a[:, None] < 0) | (other_a[:, None] > cell)
-        if same:
-            linked = np.triu(linked, 1)
-        some_a, some_b = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
-        linked = linked[np.ix_(some_a, some_b)] & (x[some_a] @ y[some_b].T >= threshold)
-        nodes = np.concatenate([a["node"].to_numpy()[some_a], b["node"].to_numpy()[some_b]])
-        n_a, n_b = a["n"].to_numpy()[some_a], b["n"].to_numpy()[some_b]
-        links = np.concatenate([linked @ n_b, n_a @ linked])
-        known, at = np.unique(nodes, return_inverse=True)
-        near = np.zeros((len(known), len(known)), bool)
-        near[np.ix_(at[: len(some_a)], at[len(some_a) :])] |= linked
-        if not links.any():
-            return none
-        found = pd.DataFrame({"node": known, "links": np.bincount(at, links, len(known)).astype("int64")})
-        found["joined"] = known[_smallest_linked(near | near.T)]
-        return found[found["links"] > 0]
+        turned = (x @ turn).astype(np.float32)
+        codes, least = sign_codes(y @ turn, threshold)
+        nodes_a, nodes_b, n_a, n_b = (side[c].to_numpy() for c in ("node", "n") for side in (a, b))
+        for s in range(0, len(x), BLOCK):
+            for t in range(s if same else 0, len(y), BLOCK):
+                rows, others = slice(s, s + BLOCK), slice(t, t + BLOCK)
+                possible = turned[rows] @ codes[others].T >= least[others]
+                if same and s == t:
+                    possible = np.triu(possible, 1)
+                linked = links_between(x[rows], y[others], possible, threshold)
+                some_a, some_b = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
+                if not len(some_a):
+                    continue
+                linked = linked[np.ix_(some_a, some_b)]
+                links = np.concatenate([linked @ n_b[others][some_b], n_a[rows][some_a] @ linked])
+                known, at = np.unique(np.concatenate([nodes_a[rows][some_a], nodes_b[others][some_b]]), return_inverse=True)
+                near = np.zeros((len(known), len(known)), bool)
+                near[np.ix_(at[: len(some_a)], at[len(some_a) :])] = linked
+                joined = known[_smallest_linked(near | near.T)]
+                links = np.bincount(at, links, len(known)).astype("int64")
+                found.append(pd.DataFrame({"node": known, "links": links, "joined": joined}))
+        return pd.concat(found)
 
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     found = stored(
-        placed.join(sizes, ["length", "cell"])
+        alike.withColumn("length", F.size("vector"))
+        .join(F.broadcast(sizes), "length")
         .withColumn("own", own)
         .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"i": F.least("own", "met"), "j": F.greatest("own", "met")})
-        .groupBy("length", "cell", "i", "j")
+        .groupBy("length", "i", "j")
         .applyInPandas(compare, "node long, links long, joined long"),
         "vector-links",
     )
