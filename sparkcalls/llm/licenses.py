@@ -30,12 +30,16 @@ BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 @dataclass(frozen=True)
 class Template:
-    """Words that mark a licence: in a row, or a share of them in any order."""
+    """Words that mark a licence: in a row, or a share of them in any order.
+
+    The words ``together``, which tell it from similar ones, must be there in a row.
+    """
 
     label: str
     words: str
     share: float = 0.8
     in_a_row: bool = False
+    together: str = ""
 
 
 PHRASES = (
@@ -50,7 +54,7 @@ STATEMENTS = (
     Template("apache", "you may not use this file except in compliance with the license"),
     Template("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    Template("cc-by-nc", "licensed under cc by nc 4 0"),
+    Template("cc-by-nc", "licensed under cc by nc 4 0", together="by nc"),
 )
 
 
@@ -102,14 +106,15 @@ def scan_licenses(
         ordered = sorted(set(words))
         needed = math.ceil(t.share * len(ordered) - 1e-9)
         row = [(i, r) for i, r in enumerate(words)] if t.in_a_row else None
+        together = [(i, rank[w]) for i, w in enumerate(t.together.split())]
         for position, r in enumerate(ordered[: len(ordered) - needed + 1]):
-            wanted.append((r, number, t.label, ordered, position, needed, row))
+            wanted.append((r, number, t.label, ordered, position, needed, row, together))
             first_words.append(r)
     table = F.broadcast(
         spark.createDataFrame(
             wanted,
             "word int, template int, label string, ordered array<int>, position int, needed int,"
-            " in_a_row array<struct<step:int,word:int>>",
+            " in_a_row array<struct<step:int,word:int>>, together array<struct<step:int,word:int>>",
         )
     )
     ranks = F.broadcast(spark.createDataFrame(list(rank.items()), "word string, rank int"))
@@ -128,6 +133,12 @@ def scan_licenses(
         .agg(F.collect_list("at").alias("at"))
         .withColumn("held", F.array_sort(F.array_distinct(F.col("at.word"))))
     )
+
+    def stands(words: str, place: Column) -> Column:
+        return F.forall(
+            words, lambda w: F.array_contains("at", F.struct((place + w["step"]).alias("place"), w["word"].alias("word")))
+        )
+
     left = lambda size, position: size - position - 1
     matches = (
         blocks.select("row", "block", "at", "held", F.posexplode("held").alias("held_position", "word"))
@@ -140,14 +151,10 @@ def scan_licenses(
         .where(~F.arrays_overlap(F.slice("held", F.lit(1), F.col("held_position")), "ordered"))
         .withColumn("shared", F.size(F.array_intersect("held", "ordered")))
         .where(F.col("shared") >= F.col("needed"))
+        .where(F.exists(F.col("at.place"), lambda p: stands("together", p)))
     )
 
-    def stands(place: Column) -> Column:
-        return F.forall(
-            "in_a_row", lambda w: F.array_contains("at", F.struct((place + w["step"]).alias("place"), w["word"].alias("word")))
-        )
-
-    starts = F.filter(F.col("at.place"), lambda p: (F.expr(f"block * {step}") <= p) & (p < F.expr(f"(block + 1) * {step}")) & stands(p))
+    starts = F.filter(F.col("at.place"), lambda p: (F.expr(f"block * {step}") <= p) & (p < F.expr(f"(block + 1) * {step}")) & stands("in_a_row", p))
     phrase = F.col("in_a_row").isNotNull()
     seen = (
         matches.withColumn("starts", F.when(phrase, starts))

@@ -51,6 +51,20 @@ def test_licenses_match_a_plain_search(spark):
     assert scan_licenses(docs.limit(0)).collect() == []
 
 
+def test_only_non_commercial_licenses_are_labelled_so(spark):
+    texts = {
+        "Licensed under CC BY 4.0": "",
+        "Licensed under CC BY-SA 4.0": "",
+        "Licensed under CC BY 4.0 by a group in Raleigh, NC": "",
+        "Licensed under CC BY-NC 4.0": "cc-by-nc",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by-nc",
+        "Licensed under CC BY-NC 3.0": "cc-by-nc",
+        "Available under CC BY-NC 4.0": "cc-by-nc",
+    }
+    docs = spark.createDataFrame([(t, t) for t in texts], "doc_id string, text string")
+    assert {r["doc_id"]: r["labels"] for r in scan_licenses(docs).collect()} == texts
+
+
 def test_sources_reach_their_weights(spark):
     rows = [(i, f"text {i}", ["big", "small", None][0 if i % 10 < 7 else 1 if i % 10 < 9 else 2], 3) for i in range(6000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copy int")
