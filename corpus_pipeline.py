@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkcalls.llm.boilerplate import remove_boilerplate
-from sparkcalls.llm.languages import UNKNOWN, fit_languages, identify_languages
+from sparkcalls.llm.languages import UNKNOWN, fit_languages, identify_languages, with_unknown
 from sparkcalls.llm.mixing import mix_sources
 from sparkcalls.llm.packing import pack_documents
 from sparkcalls.llm.simhash import near_duplicate_groups
@@ -24,9 +24,9 @@ LEAST_SHARE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with a language that holds at least half of the probability."""
+    """Documents with a language that holds at least half of the probability, chance included."""
     model = fit_languages(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    rows = identify_languages(docs.select(F.struct("*").alias("doc"), "text"), model)
+    rows = identify_languages(docs.select(F.struct("*").alias("doc"), "text"), with_unknown(model))
     return rows.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SHARE)).select("doc.*")
 
 

@@ -143,6 +143,15 @@ def fit_languages(
     return LanguageModel(languages, {p: [chances[lang][p][0] for lang in languages] for p in pieces})
 
 
+def with_unknown(model: LanguageModel) -> LanguageModel:
+    """``model`` with one more language, ``und``, in which all pieces are equally likely.
+
+    It wins where no learned language explains a text better than chance.
+    """
+    pieces = {piece: [*chances, 1 / len(model.pieces)] for piece, chances in model.pieces.items()}
+    return LanguageModel([*model.languages, UNKNOWN], pieces)
+
+
 class PieceTree:
     """Pieces by their characters, walked for many words at once.
 

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from sparkcalls.llm.boilerplate import remove_boilerplate
 from sparkcalls.llm.languages import fit_languages, forward, identify_languages
 from sparkcalls.llm.licenses import PHRASES, STATEMENTS, scan_licenses
@@ -135,3 +136,19 @@ def test_languages_of_unseen_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in got.values())
     empty = fit_languages(docs.limit(0), model_file())
     assert {r["lang_pred"] for r in identify_languages(docs.limit(5), empty).collect()} == {"und"}
+
+
+def test_texts_in_other_languages_are_dropped(spark):
+    en = "the house of my father stands near the river and we were walking there with our friends in the morning".split()
+    fr = "la maison de mon père est près de la rivière et nous marchions avec nos amis dans le matin pour voir".split()
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choices(en if i % 2 else fr, k=12)), "en" if i % 2 else "fr") for i in range(400)]
+    new = [(900, "my friends were walking near the house", None), (901, "nous marchions avec mon père", None)]
+    other = [
+        (910, "talo seisoo joen rannalla ja me kävelimme siellä ystäviemme kanssa aamulla", None),
+        (911, "dom mojego ojca stoi nad rzeką i rano spacerowaliśmy tam z przyjaciółmi", None),
+        (912, "het huis van mijn vader staat bij de rivier en wij liepen daar met onze vrienden", None),
+        (913, "babamın evi nehrin yanında duruyor ve sabah arkadaşlarımızla orada yürüyorduk", None),
+    ]
+    docs = spark.createDataFrame(rows + new + other, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in keep_known_languages(spark, docs, "").collect()} == {r[0] for r in rows + new}
