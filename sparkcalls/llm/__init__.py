@@ -13,6 +13,9 @@ end, the job that applies it to a folder of tables:
 * ``chat``              -- conversations as training text with a loss mask.
 * ``simhash``           -- near-duplicate texts by fingerprint distance.
 * ``token_counts``      -- tokens per text.
+* ``manifest``          -- a tree of digests with a proof for every row.
+* ``contamination``     -- passages of benchmark items inside documents.
+* ``prefix_trie``       -- conversations that begin alike, as a tree.
 
 ``storage`` and ``components`` are shared by them.
 """
