@@ -1,5 +1,6 @@
 """Licences, mixtures, boilerplate and languages against plain versions on small tables."""
 
+import math
 import os
 import random
 import re
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_known_languages
 from sparkcalls.llm.boilerplate import remove_boilerplate
-from sparkcalls.llm.languages import fit_languages, forward, identify_languages
+from sparkcalls.llm.languages import LanguageModel, PieceTree, expected_pieces, fit_languages, identify_languages
 from sparkcalls.llm.licenses import PHRASES, STATEMENTS, scan_licenses
 from sparkcalls.llm.mixing import mix_sources
+from sparkcalls.sources.tables import read_table
 
 # Made-up texts around licence phrases.
 BITS = ["MIT", "License", "license,", "apache", "General", "public", "the", "mıt", "é", "x9", "\n", "--", "under CC BY-NC 4.0", "licensed", "word", "K"]
@@ -115,10 +117,38 @@ def model_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def test_forward_sums_all_segmentations():
-    pieces = {"a": [0.5, 0.1], "b": [0.25, 0.1], "ab": [0.125, 0.3], "aba": [0.1, 0.0]}
-    got = forward("aba", pieces, [1e-8, 1e-8])[-1]
-    assert got == pytest.approx([0.5 * 0.25 * 0.5 + 0.125 * 0.5 + 0.1, 0.1**3 + 0.3 * 0.1])
+def segmentations(word):
+    yield from ([word[:i], *rest] for i in range(1, len(word)) for rest in segmentations(word[i:]))
+    yield [word]
+
+
+def test_scores_and_expectations_sum_all_segmentations():
+    rng = random.Random(7)
+    pieces = {"".join(rng.choices("abc", k=rng.randrange(1, 7))): [rng.random(), rng.random()] for _ in range(60)}
+    words = sorted({"".join(rng.choices("abcé", k=rng.randrange(1, 10))) for _ in range(200)}, key=len, reverse=True)
+    scores = PieceTree(LanguageModel(["x", "y"], pieces)).log_chances(words)
+    for word, got in zip(words, scores):
+        for language in (0, 1):
+            chance = lambda piece: pieces.get(piece, [1e-8 * (len(piece) == 1)] * 2)[language]
+            ways = {tuple(way): math.prod(map(chance, way)) for way in segmentations(word)}
+            assert math.exp(got[language]) == pytest.approx(sum(ways.values()))
+        found = Counter()
+        for piece, n in expected_pieces(word, {p: c[0] for p, c in pieces.items()}, 6):
+            found[piece] += n
+        total = sum(math.prod(pieces.get(p, [1e-8 * (len(p) == 1)])[0] for p in way) for way in segmentations(word))
+        for piece in set(word):
+            want = sum(way.count(piece) * math.prod(pieces.get(p, [1e-8 * (len(p) == 1)])[0] for p in way) for way in segmentations(word))
+            assert found[piece] == pytest.approx(want / total)
+
+
+def test_long_words_are_scored_whole():
+    tree = PieceTree(LanguageModel(["x"], {"a": [0.5], "aa": [0.125]}))
+    ways = [1.0, 0.5]
+    while len(ways) <= 300:
+        ways.append(0.5 * ways[-1] + 0.125 * ways[-2])
+    got = tree.log_chances(["a" * 5000, "a" * 300, "a" * 33, "a"])[:, 0]
+    assert got[1:] == pytest.approx([math.log(ways[300]), math.log(ways[33]), math.log(0.5)])
+    assert got[0] == pytest.approx(got[1] + 4700 * math.log(ways[300] / ways[299]))
 
 
 def test_languages_of_unseen_texts(spark):
@@ -138,17 +168,53 @@ def test_languages_of_unseen_texts(spark):
     assert {r["lang_pred"] for r in identify_languages(docs.limit(5), empty).collect()} == {"und"}
 
 
-def test_texts_in_other_languages_are_dropped(spark):
-    en = "the house of my father stands near the river and we were walking there with our friends in the morning".split()
-    fr = "la maison de mon père est près de la rivière et nous marchions avec nos amis dans le matin pour voir".split()
-    rng = random.Random(8)
-    rows = [(i, " ".join(rng.choices(en if i % 2 else fr, k=12)), "en" if i % 2 else "fr") for i in range(400)]
-    new = [(900, "my friends were walking near the house", None), (901, "nous marchions avec mon père", None)]
-    other = [
-        (910, "talo seisoo joen rannalla ja me kävelimme siellä ystäviemme kanssa aamulla", None),
-        (911, "dom mojego ojca stoi nad rzeką i rano spacerowaliśmy tam z przyjaciółmi", None),
-        (912, "het huis van mijn vader staat bij de rivier en wij liepen daar met onze vrienden", None),
-        (913, "babamın evi nehrin yanında duruyor ve sabah arkadaşlarımızla orada yürüyorduk", None),
-    ]
-    docs = spark.createDataFrame(rows + new + other, "doc_id long, text string, lang string")
-    assert {r["doc_id"] for r in keep_known_languages(spark, docs, "").collect()} == {r[0] for r in rows + new}
+# Made-up sentences on everyday matters; the test documents have hardly any of their words.
+LEARNED = """The committee will publish its report on economic policy next week.
+Please send me the invoice before Friday afternoon.
+Our neighbours bought a small farm near the coast last summer.
+She opened the window because the kitchen was full of smoke.
+He plays guitar in a local band every Thursday.
+Le gouvernement a présenté son nouveau budget devant le parlement.
+Nous avons acheté du pain et du fromage au marché ce matin.
+Les enfants jouent au ballon dans le jardin de leur grand-mère.
+Il faut réserver votre billet avant la fin du mois.
+Les trains sont souvent en retard pendant l'hiver.
+Die Regierung hat gestern ein neues Gesetz beschlossen.
+Wir fahren im Sommer mit dem Fahrrad an die Ostsee.
+Der Zug nach München fährt heute leider nicht.
+Kannst du mir bitte das Salz geben?
+Viele Menschen trinken morgens gern Kaffee.
+El gobierno aprobó ayer una nueva ley sobre la vivienda.
+Los niños juegan al fútbol en la plaza del pueblo.
+Necesitamos comprar leche y pan antes de cenar.
+Me gusta leer novelas policiacas por la noche.
+La biblioteca cierra a las ocho de la tarde.""".split("\n")
+FOREIGN = """Hallitus julkaisi eilen uuden talousarvion ensi vuodelle.
+Juna Helsingistä on tänään myöhässä kaksi tuntia.
+Rząd przyjął wczoraj nową ustawę o mieszkaniach.
+Dzieci bawią się w ogrodzie za domem babci.
+De kinderen spelen in de tuin achter het huis van oma.
+Hükümet dün yeni bir konut yasasını kabul etti.
+Çocuklar büyükannelerinin bahçesinde oynuyor.
+I bambini giocano nel giardino dietro la casa della nonna.
+Regeringen antog i går en ny lag om bostäder.
+Barnen leker i trädgården bakom mormors hus.
+A kormány tegnap új törvényt fogadott el a lakásokról.
+Правительство вчера приняло новый закон о жилье.
+政府昨天通过了一项关于住房的新法律。
+أقرت الحكومة أمس قانونا جديدا بشأن الإسكان.
+Chính phủ hôm qua đã thông qua một đạo luật mới về nhà ở.
+Pemerintah kemarin mengesahkan undang-undang baru tentang perumahan.
+Vláda včera schválila nový zákon o bydlení.""".split("\n")
+
+
+def test_only_texts_in_other_languages_are_dropped(spark, mid_dir):
+    docs = read_table(spark, mid_dir, "documents").select("doc_id", "text", "lang")
+    clean = docs.where("text RLIKE '[A-Za-z]'").count()
+    more = [(-1 - i, t, None) for i, t in enumerate(LEARNED)] + [(-1001 - i, t, None) for i, t in enumerate(FOREIGN)]
+    more += [(-2001, None, "en"), (-2002, "", "en"), (-2003, "12 34 !", "fr")]
+    kept = [r["doc_id"] for r in keep_known_languages(spark, docs.union(spark.createDataFrame(more, docs.schema)), "").collect()]
+    assert sum(i >= 0 for i in kept) == clean, "no document of the table is lost"
+    assert sum(-1000 < i < 0 for i in kept) == len(LEARNED)
+    assert sum(-2000 < i < -1000 for i in kept) <= len(FOREIGN) / 3
+    assert not any(i < -2000 for i in kept)
