@@ -10,10 +10,12 @@ declared SQL signature.
 
 from __future__ import annotations
 
+import inspect
+import typing
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -128,6 +130,33 @@ def define_python(
     return fname
 
 
+_SQL_TYPES = {str: "STRING", float: "DOUBLE", int: "BIGINT", bool: "BOOLEAN", bytes: "BINARY"}
+
+
+def _hinted_type(hint: object) -> str:
+    """The SQL type of a type hint; ``X | None`` is that of ``X``."""
+    kinds = [t for t in typing.get_args(hint) or [hint] if t is not type(None)]
+    if len(kinds) != 1 or kinds[0] not in _SQL_TYPES:
+        raise TypeError(f"no SQL type for {hint}")
+    return _SQL_TYPES[kinds[0]]
+
+
+def define_hinted(spark: SparkSession, fn: Callable, name: str | None = None) -> str:
+    """Register a Python callable under the signature that its type hints state.
+
+    Its docstring becomes the comment. Registering again replaces the function
+    for later calls.
+    """
+    hints = typing.get_type_hints(fn)
+    params = [Param(p, _hinted_type(hints[p])) for p in inspect.signature(fn).parameters]
+    return define_python(spark, fn, _hinted_type(hints["return"]), name, params, inspect.getdoc(fn))
+
+
+def call_on_columns(name: str, arguments: Mapping[str, str]) -> Column:
+    """The registered function ``name`` on columns, given by parameter name in any order."""
+    return F.expr(f"{quote_ident(name)}({', '.join(f'{quote_ident(p)} => {quote_ident(c)}' for p, c in arguments.items())})")
+
+
 def call_named(spark: SparkSession, name: str, arguments: Mapping[str, object]) -> DataFrame:
     """Call ``name`` with arguments bound by parameter name; one ``output`` column.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from sparkcalls.operators.ranking import number_in_groups
 from sparkcalls.operators.sinks import write_table
 from sparkcalls.plans.pages import FETCHED, PAGE_KEY, with_found_texts, with_summary
 from sparkcalls.session import new_work_dir
-from sparkcalls.sources.fetch import Transport, fetch_pages
+from sparkcalls.sources.fetch import Transport, fetch_paced, fetch_pages
 from sparkcalls.sources.tables import listing_pages, listings, read_table
 
 
@@ -79,6 +81,53 @@ def refresh_pages(
     )
 
 
+#: Pages of hosts without a limit that one task asks for.
+PAGES_PER_TASK = 10_000
+
+
+def fetch_at_hosts_pace(
+    spark: SparkSession,
+    table: str,
+    ids: DataFrame,
+    url: Column,
+    hosts: DataFrame,
+    limits: DataFrame,
+    transport: Transport | None = None,
+    clock: Any = None,
+) -> DataFrame:
+    """Fetch the missing and failed pages at the pace of their hosts, append all answers to ``table`` and list the requests.
+
+    ``ids`` has a column ``id`` and what ``url`` needs; ``hosts`` names each
+    listing's host and ``limits`` how often one may be asked in a minute. Every
+    host with a limit is served by one task, and hosts without one by as many
+    as their pages need. Failures that pass are asked for again until another
+    answer comes, so no page is lost. A listing whose host is unknown or bars
+    all requests has one row, with request 0. Answers are dated after the
+    listing's stored pages even if clocks disagree.
+    """
+    due = (
+        pages_to_fetch(ids, spark.table(table))
+        .join(ids.dropDuplicates(["id"]), F.col(PAGE_KEY) == F.col("id"), "left")
+        .join(hosts.dropDuplicates([PAGE_KEY]), PAGE_KEY, "left")
+        .join(limits.dropDuplicates(["host"]), "host", "left")
+        .select(PAGE_KEY, "last_fetched_at", url.alias("url"), "host", F.col("per_minute").cast("int").alias("per_minute"))
+    )
+    due = write_table(due, new_work_dir(spark, "pages-to-fetch"))
+    barred = F.col("host").isNull() | (F.coalesce("per_minute", F.lit(1)) < 1)
+    free, slow = due.where(~barred).agg(F.count_if(F.col("per_minute").isNull()), F.count_distinct(F.when(F.col("per_minute").isNotNull(), F.col("host")))).first()
+    lanes = -(-free // PAGES_PER_TASK)
+    lane = F.when(F.col("per_minute").isNull(), F.pmod(F.xxhash64(PAGE_KEY), F.lit(max(1, lanes)))).otherwise(0)
+    asked = fetch_paced(due.where(~barred).withColumn("lane", lane), max(1, slow + lanes), transport, clock)
+    asked = write_table(asked, new_work_dir(spark, "requests"))
+    after = F.timestamp_micros(F.unix_micros("last_fetched_at") + F.col("request"))
+    new = asked.join(due.select(PAGE_KEY, "last_fetched_at"), PAGE_KEY).withColumn(FETCHED, F.greatest(FETCHED, after))
+    new.select(*spark.table(table).columns).write.insertInto(table)
+    never = due.where(barred).select(
+        PAGE_KEY, F.lit(0).alias("request"), "host", *[F.lit(None).cast(t).alias(c) for c, t in (("minute", "bigint"), ("status_code", "int"), ("error", "string"))]
+    )
+    return asked.select(never.columns).union(never)
+
+
 LISTING_FETCH_PLAN_SQL = """
 WITH latest AS (SELECT listing_id, max(fetched_at) AS last_fetched_at,
                        arg_max(coalesce(status_code = 200, false) AND error IS NULL, fetched_at) AS ok

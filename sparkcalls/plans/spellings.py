@@ -5,11 +5,14 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkcalls.operators.similar import similar_texts
+from sparkcalls.operators.sinks import write_table
 from sparkcalls.plans.calls import CALL_ARGUMENT_DECODE_SQL, decode_calls
 from sparkcalls.plans.listings import AREA
+from sparkcalls.session import new_work_dir
 from sparkcalls.sources.tables import listings as read_listings
 from sparkcalls.sources.tables import tool_calls as read_calls
 
@@ -57,6 +60,27 @@ def area_spelling_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counted.join(usual, "plain", "left").select("spelling", "usual", "listing_rows", "calls")
 
 
+def misspelt_area_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The neighbourhoods that callers may have meant: those within two edits of what they asked for.
+
+    Accent encoding, case and white space make no difference. ``best`` marks
+    one neighbourhood for every asked text: the one with the fewest edits, then
+    the most listings rows, then the first by code point.
+    """
+    texts = area_spelling_map(spark, tables_dir).withColumn("plain", plain_spelling(F.col("spelling")))
+    texts = write_table(texts, new_work_dir(spark, "spellings"))
+    asked = texts.where("calls > 0").select("plain", F.col("spelling").alias("asked"), "calls")
+    known = texts.where("usual IS NOT NULL").groupBy("usual", "plain").agg(F.sum("listing_rows").alias("listing_rows"))
+    near = similar_texts(asked.select(F.col("plain").alias("text")), known.select(F.col("plain").alias("text")))
+    first = Window.partitionBy("asked").orderBy("edits", F.desc("listing_rows"), "candidate")
+    return (
+        asked.join(near, asked["plain"] == near["left"])
+        .join(known.select(F.col("plain").alias("right"), F.col("usual").alias("candidate"), "listing_rows"), "right")
+        .withColumn("best", F.row_number().over(first) == 1)
+        .select("asked", "candidate", "edits", "best", "calls")
+    )
+
+
 AREA_SPELLING_MAP_SQL = rf"""
 WITH counted AS (
   SELECT spelling, CAST(sum(l) AS BIGINT) AS listing_rows, CAST(sum(c) AS BIGINT) AS calls,

@@ -23,6 +23,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -88,6 +89,16 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return chosen.select(*[c for c in rows.columns if c != ATTEMPT_COLUMN])
 
 
+def written_rows(spark: SparkSession, read: Callable[[], DataFrame], schema: str) -> DataFrame:
+    """What ``read`` finds, or no rows of ``schema`` while the stream has not written any."""
+    try:
+        return read()
+    except AnalysisException as failure:
+        if failure.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def latest_result_path(spark: SparkSession, path: str) -> str:
     """The folder of the newest committed batch written by ``batch_writer`` (one small read)."""
     commits = spark.read.parquet(f"{path}/{COMMITS}")

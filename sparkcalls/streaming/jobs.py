@@ -42,6 +42,7 @@ from sparkcalls.streaming.common import (
     run,
     start_with_state_partitions,
     use_rocksdb_state,
+    written_rows,
 )
 
 _SCHEMAS = {
@@ -108,7 +109,8 @@ def start_call_answers(
 
 def read_call_answers(spark: SparkSession, output_dir: str) -> DataFrame:
     """Every answer the call stream has committed (the file sink's log lists the files)."""
-    return spark.read.parquet(f"{output_dir}/answers").select(*RESULT_COLUMNS)
+    schema = "call_id bigint, function_name string, error string, value_double double, value_count bigint, value_text string"
+    return written_rows(spark, lambda: spark.read.parquet(f"{output_dir}/answers"), schema).select(*RESULT_COLUMNS)
 
 
 def answer_call_stream(spark: SparkSession, source_dir: str, tables_dir: str, checkpoint_dir: str, output_dir: str,
@@ -151,7 +153,8 @@ def start_payment_validation(
 
 def read_payment_tables(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
     """The clean and quarantine tables written by the payment stream."""
-    rows = spark.read.parquet(output_dir)
+    schema = f"{_SCHEMAS['payments']}, error string, {ROUTE_COLUMN} string"
+    rows = written_rows(spark, lambda: spark.read.parquet(output_dir), schema)
     cols = [*PAYMENT_COLUMNS, "error"]
     return {
         CLEAN: rows.where(F.col(ROUTE_COLUMN) == CLEAN).select(*cols),
@@ -215,7 +218,9 @@ def start_zip_means(
 
 def read_zip_means(spark: SparkSession, output_dir: str) -> DataFrame:
     """The most recently published per-zip result."""
-    return spark.read.parquet(latest_result_path(spark, output_dir)).select(ZIP, "trips", "mean_distance")
+    schema = f"{ZIP} int, trips bigint, mean_distance double"
+    rows = written_rows(spark, lambda: spark.read.parquet(latest_result_path(spark, output_dir)), schema)
+    return rows.select(ZIP, "trips", "mean_distance")
 
 
 def zip_means_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, output_dir: str,
@@ -258,7 +263,9 @@ def start_hourly_counts(
 
 def read_hourly_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The current count of every zip and hour."""
-    return read_changelog(spark, output_dir, [ZIP, "window_start"]).select(ZIP, "window_start", "trips")
+    schema = f"{ZIP} int, window_start timestamp, trips bigint"
+    rows = written_rows(spark, lambda: read_changelog(spark, output_dir, [ZIP, "window_start"]), schema)
+    return rows.select(ZIP, "window_start", "trips")
 
 
 def hourly_counts_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, output_dir: str,
@@ -292,4 +299,5 @@ def page_summary_stream(spark: SparkSession, source_dir: str, checkpoint_dir: st
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Process the fetch results that have arrived; returns every summary written so far."""
     run(start_page_summaries(spark, source_dir, checkpoint_dir, output_dir, max_files_per_trigger))
-    return spark.read.parquet(output_dir)
+    schema = f"{PAGE_KEY} bigint, {FETCHED} timestamp, description string, reviews string, rating string, summary string"
+    return written_rows(spark, lambda: spark.read.parquet(output_dir), schema)

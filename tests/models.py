@@ -6,14 +6,12 @@ table, and compare. The models are deliberately naive: loops and dicts.
 
 from __future__ import annotations
 
-import functools
+import itertools
 import json
 import math
 import re
 
-import duckdb
-
-from sparkcalls.plans.pages import PAGE_SUMMARY_SQL
+from tests.helpers import none_if_nan
 
 PLAIN_DECIMAL = re.compile(r"[0-9]+\.?[0-9]*|\.[0-9]+")
 PLAIN_INTEGER = re.compile(r"[0-9]+")
@@ -38,16 +36,36 @@ def fare(miles, minutes):
     return 3.0 + miles * 2.5 + minutes * 0.5
 
 
-@functools.cache
-def _page_rows(tables_dir):
-    db = duckdb.connect()
-    db.execute(f"CREATE VIEW listing_pages AS FROM '{tables_dir}/listing_pages.parquet'")
-    return {(r[0], r[1]): r[2:] for r in db.execute(PAGE_SUMMARY_SQL).fetchall()}
+def _found_after(html, name, ends):
+    """The first value after ``"name":`` in a page: up to a quote, or a run of characters that ``ends`` allows."""
+    for part in html.split(f'"{name}":')[1:] if html else []:
+        if ends is None:
+            value = part[1:].split('"')[0] if part.startswith('"') and '"' in part[1:] else ""
+        else:
+            value = "".join(itertools.takewhile(ends, part))
+        if value:
+            return value
+    return None
 
 
-def page_fields(tables_dir, page):
-    """(description, reviews, rating, summary) that the SQL statement finds for a stored page."""
-    return _page_rows(tables_dir)[page["listing_id"], page["fetched_at"].to_pydatetime()]
+def page_fields(page):
+    """(description, reviews, rating, summary) of a fetched page."""
+    status, error = none_if_nan(page["status_code"]), none_if_nan(page["error"])
+    if error is not None:
+        return None, None, None, f"Request error: {error}"
+    if status != 200:
+        return None, None, None, None if status is None else f"Request failed with status code: {int(status)}"
+    html = none_if_nan(page["html"])
+    about = _found_after(html, "metaDescription", None)
+    if about is None:
+        about = "Description not found"
+    else:
+        about = about.replace("\\n", " ")
+        if about.count(" · ") > 1:
+            about = about.split(" · ", 2)[2]
+    reviews = _found_after(html, "reviewCount", str.isdecimal) or "N/A"
+    rating = _found_after(html, "starRating", lambda c: c == "." or c.isdecimal()) or "N/A"
+    return about, reviews, rating, f"Description: {about}\n\nReviews: {reviews}\nRating: {rating} stars"
 
 
 def rating_number(text):

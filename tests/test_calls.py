@@ -104,7 +104,7 @@ def _facts(tables_dir):
         if cur is None or r["fetched_at"] > cur["fetched_at"]:
             latest[r["listing_id"]] = r
     summaries = {
-        i: models.page_fields(tables_dir, r)[3]
+        i: models.page_fields(r)[3]
         for i, r in latest.items()
     }
     return prices, counts, dist, summaries

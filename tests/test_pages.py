@@ -46,7 +46,7 @@ def test_page_summary_rows(spark, tables):
     got = P.page_summary(spark, tables).collect()
     assert len(got) == len(pages)
     want = sorted(
-        (r["listing_id"], str(r["fetched_at"].value), *[str(x) for x in models.page_fields(tables, r)])
+        (r["listing_id"], str(r["fetched_at"].value), *[str(x) for x in models.page_fields(r)])
         for r in pages
     )
     have = sorted(
@@ -60,7 +60,7 @@ def test_latest_lookup_and_profile(spark, tables):
     pages = _pages(tables)
     latest = _latest(pages)
     got = by_key(P.listing_page_latest(spark, tables).collect(), ["listing_id"])
-    want = {(k,): {"summary": models.page_fields(tables, r)[3], "status_code": r["status_code"]} for k, r in latest.items()}
+    want = {(k,): {"summary": models.page_fields(r)[3], "status_code": r["status_code"]} for k, r in latest.items()}
     assert_rows_match(got, want, ["summary", "status_code"])
     ids = set(load_pandas(tables, "listings")["id"].tolist())
     look = by_key(P.page_lookup(spark, tables).collect(), ["id"])
@@ -89,7 +89,7 @@ def _candidates(tables):
         ok = page is not None and _ok(page)
         rating = reviews = None
         if ok:
-            _, rev, rat, _ = models.page_fields(tables, page)
+            _, rev, rat, _ = models.page_fields(page)
             rating, reviews = models.rating_number(rat), models.reviews_number(rev)
         out.append({"id": i, "area": area, "ok": ok, "rating": rating, "reviews": reviews})
     return out
@@ -152,7 +152,7 @@ def test_best_listing(spark, tables):
     for i, r in latest.items():
         if not _ok(r):
             continue
-        _, rev, rat, _ = models.page_fields(tables, r)
+        _, rev, rat, _ = models.page_fields(r)
         for measure, v in (("rating", models.rating_number(rat)), ("reviews", models.reviews_number(rev))):
             if v is None:
                 continue
@@ -183,7 +183,7 @@ def test_fetch_history_jobs(spark, tables):
         for r in rs:
             if not _ok(r):
                 continue
-            rating = models.page_fields(tables, r)[2]
+            rating = models.page_fields(r)[2]
             if prev is not None and rating != prev:
                 want_changes[(i, r["fetched_at"].value // 1000)] = {"previous_rating": prev, "rating": rating}
             prev = rating
@@ -226,7 +226,7 @@ def test_listing_profile(spark, tables):
         if page is None:
             summary = "Request failed with status code: 404"
         else:
-            _, rev, rat, summary = models.page_fields(tables, page)
+            _, rev, rat, summary = models.page_fields(page)
             if _ok(page):
                 rating, reviews = models.rating_number(rat), models.reviews_number(rev)
         want[(i,)] = {

@@ -77,7 +77,7 @@ def test_page_fields_match_model(spark, htmls):
     df = spark.createDataFrame([(h,) for h in htmls], "h string")
     got = df.select(C.page_description("h"), C.page_reviews("h"), C.page_rating("h")).collect()
     for h, g in zip(htmls, got):
-        want = models.page_fields(200, None, h)[:3]
+        want = models.page_fields({"status_code": 200, "error": None, "html": h})[:3]
         assert tuple(g) == want, (h, tuple(g), want)
 
 

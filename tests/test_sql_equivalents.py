@@ -16,6 +16,7 @@ from sparkcalls.plans import (
     history,
     library,
     listings,
+    nearby,
     pages,
     payments,
     spellings,
@@ -23,6 +24,7 @@ from sparkcalls.plans import (
 )
 
 PAIRS = [
+    (nearby.nearby_price_comparison, nearby.NEARBY_PRICE_COMPARISON_SQL),
     (listings.listing_row_count, listings.LISTING_ROW_COUNT_SQL),
     (listings.listing_price_parse, listings.LISTING_PRICE_PARSE_SQL),
     (listings.mean_price_for_area, listings.MEAN_PRICE_FOR_AREA_SQL),

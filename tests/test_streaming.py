@@ -154,3 +154,13 @@ def test_changelog_compaction_keeps_latest_rows(spark, scratch):
     write(spark.createDataFrame([(1, 7)], schema), 4)
     got = sorted((r["k"], r["n"]) for r in read_changelog(spark, scratch + "/log", ["k"]).collect())
     assert got == [(1, 7), (2, 5), (3, 1)]
+
+
+def test_streams_without_a_row_return_none(spark, scratch):
+    trips = "tpep_pickup_datetime timestamp, tpep_dropoff_datetime timestamp, trip_distance double, fare_amount double, pickup_zip int, dropoff_zip int"
+    pages = "listing_id bigint, fetched_at timestamp, status_code int, error string, html string"
+    payments = "txn_id bigint, customer_id string, amount double, created_at timestamp"
+    for schema, job in ((trips, jobs.zip_means_stream), (trips, jobs.hourly_counts_stream), (pages, jobs.page_summary_stream), (payments, jobs.validate_payment_stream)):
+        folder = f"{scratch}/{job.__name__}"
+        spark.createDataFrame([], schema).write.parquet(f"{folder}/in")
+        assert job(spark, f"{folder}/in", f"{folder}/state", f"{folder}/out").collect() == []
