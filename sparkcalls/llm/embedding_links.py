@@ -1,15 +1,26 @@
 """Near-duplicate vectors: binary codes decide which pairs are computed exactly.
 
-Equal vectors are one, with a count. The signs of a vector's components after a
-random rotation are its code, a direction at a known angle to the vector. A
-vector within the threshold's angle of another one lies within the sum of both
-angles of the other's code. All vectors are held against the codes of all
-others of their length, in blocks. Pairs within that sum are computed in double
-precision; only those that reach the threshold are links. No link is lost.
+Equal vectors are one, with a count. Each different one is scaled to length 1
+and rotated at random, always in the same way. What is stored of it is small:
+
+* its code, one bit for the sign of every component;
+* a correction factor, the product of the vector and its code's direction;
+* its components in steps of one byte, for the role of the other vector.
+
+A code's product with another vector, divided by the code's factor, is an
+unbiased estimate of the product of the two vectors. It is off by more than
+``CERTAINTY`` standard deviations about once in a billion pairs. Only pairs
+whose estimate comes within that of the threshold are computed exactly, in
+double precision, from vectors that are fetched for them.
+
+Codes meet block by block. Vectors are dealt to the nearest of some centres, and
+blocks are not compared if their centres lie too far apart for any link.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +28,19 @@ from pyspark.sql import functions as F
 
 from sparkcalls.llm.components import smallest_reachable
 from sparkcalls.llm.storage import stored
-from sparkcalls.llm.vectors import is_finite, matrix
+from sparkcalls.llm.vectors import by_length, is_finite, matrix
 from sparkcalls.sources.tables import read_table
 
 #: So many vectors are held against so many others at once.
 BLOCK = 1024
 #: Components that one side of a task's comparison holds at most, about.
 MOST_COMPONENTS = 4_000_000
-#: More than the rounding errors of a product of unit vectors in single precision.
-ROUNDING = 1e-4
+#: Standard deviations by which an estimate may miss a product.
+CERTAINTY = 6.0
+#: More than what steps of one byte and single precision add to that.
+ROUNDING = 0.01
+#: Centres are some of so many sampled vectors: one for every 4096 different vectors, 256 at most.
+SAMPLE, PER_CENTRE, MOST_CENTRES = 4096, 4096, 256
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -38,11 +53,36 @@ def rotation(length: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(7).standard_normal((length, length)))[0]
 
 
-def sign_codes(turned: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of rotated unit vectors, and the least product with each that a linked vector has."""
-    codes = np.where(turned > 0, 1.0, -1.0) / np.sqrt(turned.shape[1])
-    angles = np.arccos(np.clip((turned * codes).sum(1), -1, 1)) + np.arccos(np.clip(threshold, -1, 1))
-    return codes.astype(np.float32), (np.cos(np.minimum(angles, np.pi)) - ROUNDING).astype(np.float32)
+def encode(vectors: np.ndarray, centres: np.ndarray) -> pd.DataFrame:
+    """What is stored of vectors of one length: ``code``, ``factor``, ``steps``, ``step``, ``cell`` and ``away``.
+
+    ``cell`` is the nearest of ``centres`` and ``away`` the angle to it.
+    """
+    vectors = unit(vectors)
+    turned = vectors @ rotation(vectors.shape[1])
+    step = np.abs(turned).max(1) / 127
+    near = vectors @ centres.T if len(centres) else np.full((len(vectors), 1), -1.0)
+    return pd.DataFrame(
+        {
+            "code": [row.tobytes() for row in np.packbits(turned > 0, axis=1)],
+            "factor": np.abs(turned).sum(1) / np.sqrt(turned.shape[1]),
+            "steps": [row.tobytes() for row in np.rint(turned / step[:, None]).astype(np.int8)],
+            "step": step,
+            "cell": near.argmax(1),
+            "away": np.arccos(np.clip(near.max(1), -1, 1)),
+        }
+    )
+
+
+def possible_links(a: pd.DataFrame, b: pd.DataFrame, length: int, threshold: float) -> np.ndarray:
+    """Which pairs of encoded vectors may have a product of ``threshold`` or more, by ``b``'s codes."""
+    steps = np.frombuffer(b"".join(a["steps"]), np.int8).reshape(len(a), length).astype(np.float32)
+    bits = np.frombuffer(b"".join(b["code"]), np.uint8).reshape(len(b), -1)
+    signs = np.unpackbits(bits, axis=1, count=length).astype(np.float32) * 2 - 1
+    factor = b["factor"].to_numpy()
+    estimate = (steps * a["step"].to_numpy(np.float32)[:, None]) @ (signs / (np.sqrt(length) * factor)[:, None].astype(np.float32)).T
+    spread = np.sqrt(np.maximum(1 - factor**2, 0)) / factor * np.sqrt(max(0.0, 1 - threshold**2))
+    return estimate >= threshold - ROUNDING / factor - spread * min(1.0, CERTAINTY / np.sqrt(max(1, length - 1)))
 
 
 def links_between(x: np.ndarray, y: np.ndarray, possible: np.ndarray, threshold: float) -> np.ndarray:
@@ -89,52 +129,102 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: str = "ve
         .withColumn("node", F.monotonically_increasing_id()),
         "different-vectors",
     )
-    sizes = alike.groupBy(F.size("vector").alias("length")).agg(
-        F.ceil(F.greatest(F.sqrt(F.count("*") / BLOCK), F.count("*") * F.first(F.size("vector")) / MOST_COMPONENTS))
-        .cast("int")
-        .alias("blocks")
+    different = alike.count()
+    sample = alike.orderBy(F.xxhash64("vector")).limit(SAMPLE).select("vector").collect() if different > PER_CENTRE else []
+    centres = {n: unit(v[: min(MOST_CENTRES, different // PER_CENTRE)]) for n, v in by_length([r[0] for r in sample]).items()}
+
+    @F.pandas_udf("code binary, factor double, steps binary, step double, cell int, away double")
+    def codes(batch: pd.Series) -> pd.DataFrame:
+        parts = []
+        for length, places in batch.groupby(batch.map(len)).indices.items():
+            part = encode(matrix(batch.iloc[places]), centres.get(length, np.zeros((0, length))))
+            parts.append(part.set_index(places))
+        return pd.concat(parts).sort_index()
+
+    encoded = stored(
+        alike.select("node", F.size("vector").alias("length"), codes("vector").alias("code")).select("node", "length", "code.*"),
+        "vector-codes",
     )
+    n = F.count("*")
+    cells = encoded.groupBy("length", "cell").agg(
+        F.max("away").alias("away"), F.ceil(F.greatest(F.sqrt(n / BLOCK), n * F.col("length") / MOST_COMPONENTS)).cast("int").alias("parts")
+    )
+
+    @F.pandas_udf("boolean")
+    def within_reach(length: pd.Series, i: pd.Series, j: pd.Series, away: pd.Series) -> pd.Series:
+        between = [centres[m][a] @ centres[m][b] if m in centres else 1.0 for m, a, b in zip(length, i, j)]
+        return np.arccos(np.clip(between, -1, 1)) - away <= np.arccos(np.clip(threshold, -1, 1)) + 1e-6
+
+    one, two = (cells.select("length", *[F.col(c).alias(f"{c}_{side}") for c in ("cell", "away", "parts")]) for side in "ij")
+    part = lambda side: F.explode(F.sequence(F.lit(0), F.col(f"parts_{side}") - 1))
+    pairs = (
+        one.join(two, "length")
+        .where("cell_i <= cell_j")
+        .where(within_reach("length", "cell_i", "cell_j", F.col("away_i") + F.col("away_j")))
+        .withColumn("part_i", part("i"))
+        .withColumn("part_j", part("j"))
+        .where("cell_i < cell_j OR part_i <= part_j")
+        .withColumn("same", F.expr("cell_i = cell_j AND part_i = part_j"))
+    )
+    pairs = stored(pairs.withColumn("pair", F.monotonically_increasing_id()), "block-pairs")
+    block = lambda side: pairs.select("length", F.col(f"cell_{side}").alias("cell"), F.col(f"part_{side}").alias("part"), "pair", "same", F.lit(side == "j").alias("second"))
+    dealt = encoded.join(cells.select("length", "cell", "parts"), ["length", "cell"]).withColumn(
+        "part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    )
+    met = dealt.join(block("i").union(block("j").where("NOT same")), ["length", "cell", "part"])
+
+    def sides(group: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+        first = group[~group["second"]]
+        return first, first if group["same"].iloc[0] else group[group["second"]]
 
-    def compare(block: pd.DataFrame) -> pd.DataFrame:
-        same = block["i"].iloc[0] == block["j"].iloc[0]
-        a = block[block["own"] == block["i"]]
-        b = a if same else block[block["own"] == block["j"]]
+    def squares(a: pd.DataFrame, b: pd.DataFrame) -> Iterator[tuple[slice, slice, np.ndarray]]:
+        """The pairs that may be links, by blocks that hold any."""
+        for s in range(0, len(a), BLOCK):
+            for t in range(s if a is b else 0, len(b), BLOCK):
+                rows, others = slice(s, s + BLOCK), slice(t, t + BLOCK)
+                possible = possible_links(a.iloc[rows], b.iloc[others], int(a["length"].iloc[0]), threshold)
+                if a is b and s == t:
+                    possible = np.triu(possible, 1)
+                if possible.any():
+                    yield rows, others, possible
+
+    def candidates(group: pd.DataFrame) -> pd.DataFrame:
+        a, b = sides(group)
+        hit_a, hit_b = np.zeros(len(a), bool), np.zeros(len(b), bool)
+        for rows, others, possible in squares(a, b):
+            hit_a[rows] |= possible.any(1)
+            hit_b[others] |= possible.any(0)
+        return a[hit_a | hit_b] if a is b else pd.concat([a[hit_a], b[hit_b]])
+
+    kept = "pair long, same boolean, second boolean, length int, node long, code binary, factor double, steps binary, step double"
+    names = [c.split()[0] for c in kept.split(", ")]
+    close = stored(met.select(names).groupBy("pair").applyInPandas(candidates, kept), "close-codes")
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        a, b = sides(group)
         found = [pd.DataFrame({"node": [], "links": [], "joined": []}, dtype="int64")]
         if not len(a) or not len(b):
             return found[0]
-        turn = rotation(int(block["length"].iloc[0]))
         x, y = unit(matrix(a["vector"])), unit(matrix(b["vector"]))
-        turned = (x @ turn).astype(np.float32)
-        codes, least = sign_codes(y @ turn, threshold)
         nodes_a, nodes_b, n_a, n_b = (side[c].to_numpy() for c in ("node", "n") for side in (a, b))
-        for s in range(0, len(x), BLOCK):
-            for t in range(s if same else 0, len(y), BLOCK):
-                rows, others = slice(s, s + BLOCK), slice(t, t + BLOCK)
-                possible = turned[rows] @ codes[others].T >= least[others]
-                if same and s == t:
-                    possible = np.triu(possible, 1)
-                linked = links_between(x[rows], y[others], possible, threshold)
-                some_a, some_b = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
-                if not len(some_a):
-                    continue
-                linked = linked[np.ix_(some_a, some_b)]
-                links = np.concatenate([linked @ n_b[others][some_b], n_a[rows][some_a] @ linked])
-                known, at = np.unique(np.concatenate([nodes_a[rows][some_a], nodes_b[others][some_b]]), return_inverse=True)
-                near = np.zeros((len(known), len(known)), bool)
-                near[np.ix_(at[: len(some_a)], at[len(some_a) :])] = linked
-                joined = known[_smallest_linked(near | near.T)]
-                links = np.bincount(at, links, len(known)).astype("int64")
-                found.append(pd.DataFrame({"node": known, "links": links, "joined": joined}))
+        for rows, others, possible in squares(a, b):
+            linked = links_between(x[rows], y[others], possible, threshold)
+            some_a, some_b = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
+            if not len(some_a):
+                continue
+            linked = linked[np.ix_(some_a, some_b)]
+            links = np.concatenate([linked @ n_b[others][some_b], n_a[rows][some_a] @ linked])
+            known, at = np.unique(np.concatenate([nodes_a[rows][some_a], nodes_b[others][some_b]]), return_inverse=True)
+            near = np.zeros((len(known), len(known)), bool)
+            near[np.ix_(at[: len(some_a)], at[len(some_a) :])] = linked
+            joined = known[_smallest_linked(near | near.T)]
+            links = np.bincount(at, links, len(known)).astype("int64")
+            found.append(pd.DataFrame({"node": known, "links": links, "joined": joined}))
         return pd.concat(found)
 
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     found = stored(
-        alike.withColumn("length", F.size("vector"))
-        .join(F.broadcast(sizes), "length")
-        .withColumn("own", own)
-        .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"i": F.least("own", "met"), "j": F.greatest("own", "met")})
-        .groupBy("length", "i", "j")
+        close.join(alike.select("node", "n", "vector"), "node")
+        .groupBy("pair")
         .applyInPandas(compare, "node long, links long, joined long"),
         "vector-links",
     )
