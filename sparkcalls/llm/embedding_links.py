@@ -39,8 +39,8 @@ MOST_COMPONENTS = 4_000_000
 CERTAINTY = 6.0
 #: More than what steps of one byte and single precision add to that.
 ROUNDING = 0.01
-#: Centres are some of so many sampled vectors: one for every 4096 different vectors, 256 at most.
-SAMPLE, PER_CENTRE, MOST_CENTRES = 4096, 4096, 256
+#: Centres are some of so many sampled vectors: one for every 65,536 different vectors, 256 at most.
+SAMPLE, PER_CENTRE, MOST_CENTRES = 4096, 65_536, 256
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -145,9 +145,9 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: str = "ve
         alike.select("node", F.size("vector").alias("length"), codes("vector").alias("code")).select("node", "length", "code.*"),
         "vector-codes",
     )
-    n = F.count("*")
+    n, spread = F.count("*"), BLOCK * max([1, *map(len, centres.values())])
     cells = encoded.groupBy("length", "cell").agg(
-        F.max("away").alias("away"), F.ceil(F.greatest(F.sqrt(n / BLOCK), n * F.col("length") / MOST_COMPONENTS)).cast("int").alias("parts")
+        F.max("away").alias("away"), F.ceil(F.greatest(F.sqrt(n / spread), n * F.col("length") / MOST_COMPONENTS)).cast("int").alias("parts")
     )
 
     @F.pandas_udf("boolean")
