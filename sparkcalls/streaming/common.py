@@ -94,7 +94,7 @@ def written_rows(spark: SparkSession, read: Callable[[], DataFrame], schema: str
     try:
         return read()
     except AnalysisException as failure:
-        if failure.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if failure.getCondition() != "PATH_NOT_FOUND" and "Unable to infer schema" not in str(failure):
             raise
         return spark.createDataFrame([], schema)
 

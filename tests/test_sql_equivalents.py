@@ -10,6 +10,7 @@ import duckdb
 import pytest
 
 from sparkcalls.plans import (
+    area_refresh,
     calls,
     definitions,
     fetching,
@@ -24,6 +25,7 @@ from sparkcalls.plans import (
 )
 
 PAIRS = [
+    (area_refresh.area_metrics_refresh, area_refresh.AREA_METRICS_REFRESH_SQL),
     (nearby.nearby_price_comparison, nearby.NEARBY_PRICE_COMPARISON_SQL),
     (listings.listing_row_count, listings.LISTING_ROW_COUNT_SQL),
     (listings.listing_price_parse, listings.LISTING_PRICE_PARSE_SQL),
