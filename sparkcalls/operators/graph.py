@@ -1,4 +1,6 @@
-"""Resolve parent chains to their roots by pointer jumping.
+"""Follow links between rows: parent chains to their roots, and longest chains.
+
+``resolve_roots`` works by pointer jumping.
 
 Each node starts pointing at its parent. In every round a node that has not
 reached a root replaces its pointer by its pointer's pointer and adds the two
@@ -11,6 +13,9 @@ at least one node. A round that resolves nothing therefore shows that every
 node left is cycle-bound, and the loop stops there.
 The state is checkpointed every round, so lineage stays one round long and a
 lost executor only repeats the current round.
+
+``longest_chains`` is for nodes with several parents. It joins the chains known
+so far end to end, which doubles their length per round as well.
 """
 
 from __future__ import annotations
@@ -74,3 +79,26 @@ def resolve_roots(
         F.when(F.col("done"), F.col("hop")).alias(root_col),
         F.when(F.col("done"), F.col("dist")).cast("int").alias(depth_col),
     )
+
+
+def longest_chains(links: DataFrame, start: str, end: str, length: str = "length") -> DataFrame:
+    """Every ``start`` and ``end`` that a chain of links joins, with the links in the longest such chain.
+
+    ``length`` is NULL where chains can pass through a cycle and so have no
+    end. A chain that visits no node twice has fewer links than there are
+    nodes, so lengths are counted up to the number of nodes, and whatever gets
+    there is endless. Links with a NULL end are left out. The result has a row
+    for each pair, which suits graphs of definitions, not of data rows.
+    """
+    checkpoint_root(links.sparkSession)
+    known = links.select(F.col(start).alias("a"), F.col(end).alias("b")).dropna().distinct()
+    known = known.withColumn("n", F.lit(1).cast("bigint")).checkpoint(eager=True)
+    nodes = known.select("a").union(known.select("b")).distinct().count()
+    size = lambda chains: chains.agg(F.count("*"), F.sum("n")).first()
+    before, now = None, size(known)
+    while before != now:
+        onward = known.select(F.col("a").alias("b"), F.col("b").alias("c"), F.col("n").alias("more"))
+        joined = known.join(onward, "b").select("a", F.col("c").alias("b"), F.least(F.col("n") + F.col("more"), F.lit(nodes)).alias("n"))
+        known = known.union(joined).groupBy("a", "b").agg(F.max("n").alias("n")).checkpoint(eager=True)
+        before, now = now, size(known)
+    return known.select(F.col("a").alias(start), F.col("b").alias(end), F.when(F.col("n") < nodes, F.col("n")).cast("int").alias(length))

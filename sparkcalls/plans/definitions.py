@@ -1,5 +1,5 @@
-"""Jobs over the log of function definitions: current catalog, versions, and the
-definition in force for every call.
+"""Jobs over the log of function definitions: current catalog, versions, the
+definition in force for every call, and what a change of a table or function affects.
 
 Events are ordered by ``defined_at`` then ``def_id``. CREATE and REPLACE set a
 function's definition; DROP removes it (dropping an absent function does
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkcalls.functions.sql import Param, define_sql, drop_function
+from sparkcalls.operators.graph import longest_chains
 from sparkcalls.operators.intervals import interval_lookup
 from sparkcalls.operators.latest import drop_redelivered, latest_per_key
 from sparkcalls.plans.calls import unique_calls
@@ -161,6 +162,37 @@ def call_function_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Tables that function bodies may read.
+TABLES = ["listings", "trips", "listing_pages"]
+WORD = r"[\p{L}\p{Nd}_]+"
+
+
+def uses(functions: DataFrame, tables: list[str]) -> DataFrame:
+    """``changed`` and ``function_name``: each table or other function that a function's body names.
+
+    Names count as whole words in any letter case. A function without a body uses nothing.
+    """
+    spark = functions.sparkSession
+    names = functions.select(F.col("function_name").alias("changed")).union(spark.createDataFrame([(t,) for t in tables], "changed string"))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("body"), F.lit(WORD), F.lit(0)))
+    return (
+        functions.select("function_name", F.explode(words).alias("word"))
+        .join(names.distinct().withColumn("word", F.lower("changed")), "word")
+        .where(F.col("changed") != F.col("function_name"))
+        .select("changed", "function_name")
+    )
+
+
+def function_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every function affected when a table or function is replaced.
+
+    Redefining by rising ``step`` is safe: a function comes after all affected
+    ones that it uses. ``step`` is NULL where functions use each other in a
+    cycle, for which no order is safe.
+    """
+    return longest_chains(uses(catalog_state(read_defs(spark, tables_dir)), TABLES), "changed", "function_name", "step")
+
+
 # ------------------------------------------- the same results in SQL (DuckDB)
 
 FUNCTION_VERSION_HISTORY_SQL = """
@@ -186,3 +218,14 @@ SELECT c.call_id, c.function_name, c.called_at,
        CASE WHEN m.action IN ('CREATE', 'REPLACE') THEN m.def_id END AS def_id,
        coalesce(m.action IN ('CREATE', 'REPLACE'), false) AS defined
 FROM c LEFT JOIN (SELECT * FROM m WHERE rn = 1) m ON m.call_id = c.call_id"""
+
+FUNCTION_CHANGE_IMPACT_SQL = rf"""
+WITH RECURSIVE f AS (SELECT function_name, lower(body) AS body FROM ({FUNCTION_CATALOG_STATE_SQL})),
+names AS (SELECT function_name AS changed FROM f UNION SELECT unnest(['listings', 'trips', 'listing_pages'])),
+uses AS (SELECT DISTINCT changed, function_name FROM names JOIN f ON changed <> function_name
+         AND list_contains(regexp_extract_all(body, '[\p{{L}}\p{{Nd}}_]+'), lower(changed))),
+chains AS (SELECT changed, function_name, 1 AS n FROM uses
+           UNION SELECT c.changed, u.function_name, n + 1 FROM chains c JOIN uses u ON u.changed = c.function_name
+           WHERE n < 2 * (SELECT count(*) FROM names))
+SELECT changed, function_name, CASE WHEN max(n) < (SELECT count(*) FROM names) THEN max(n) END AS step
+FROM chains GROUP BY changed, function_name"""

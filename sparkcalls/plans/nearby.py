@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkcalls.operators.nearest import nearest_neighbours
+from sparkcalls.operators.sinks import write_table
+from sparkcalls.operators.unbeaten import unbeaten
 from sparkcalls.plans.listings import _PRICE_VALUE_SQL, KIND, LISTING_LATEST_SNAPSHOT_SQL, latest_listings, with_price_value
+from sparkcalls.plans.pages import LISTING_PROFILE_SQL, listing_profile
+from sparkcalls.session import new_work_dir
 from sparkcalls.sources.tables import listings as read_listings
 
 
@@ -33,6 +37,18 @@ def nearby_price_comparison(spark: SparkSession, tables_dir: str, k: int = 10) -
     )
 
 
+def unbeaten_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The listings worth comparing: no other of their room type beats them on price, rating and reviews together.
+
+    Only listings with a room type and all three facts take part. Every listing
+    left out is beaten by at least one in the result. The facts are stored
+    once, so that pages are read once.
+    """
+    facts = listing_profile(spark, tables_dir).select("id", KIND, "price_value", "rating", "reviews")
+    facts = write_table(facts.dropna(), new_work_dir(spark, "listing_facts"))
+    return unbeaten(facts, KIND, "price_value", "rating", "reviews")
+
+
 NEARBY_PRICE_COMPARISON_SQL = f"""
 WITH p AS (SELECT id, room_type, latitude AS lat, longitude AS lon, price_value
            FROM (SELECT *, {_PRICE_VALUE_SQL} AS price_value FROM ({LISTING_LATEST_SNAPSHOT_SQL}))
@@ -45,3 +61,11 @@ d AS (SELECT a.id, b.price_value AS other, b.id AS other_id,
 n AS (SELECT id, count(*) AS neighbours, median(other) AS median_price, max(km) AS farthest_km
       FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY km, other_id) AS place FROM d) WHERE place <= 10 GROUP BY id)
 SELECT id, price_value, coalesce(neighbours, 0)::INT AS neighbours, median_price, farthest_km FROM p LEFT JOIN n USING (id)"""
+
+UNBEATEN_LISTINGS_SQL = f"""
+WITH p AS (SELECT id, room_type, price_value, rating, reviews FROM ({LISTING_PROFILE_SQL})
+           WHERE room_type IS NOT NULL AND price_value IS NOT NULL AND rating IS NOT NULL AND reviews IS NOT NULL)
+SELECT * FROM p WHERE NOT EXISTS (
+  SELECT 1 FROM p b
+  WHERE b.room_type = p.room_type AND b.price_value <= p.price_value AND b.rating >= p.rating AND b.reviews >= p.reviews
+    AND (b.price_value < p.price_value OR b.rating > p.rating OR b.reviews > p.reviews))"""
