@@ -1,4 +1,4 @@
-"""Answers that calls would have got when they were made.
+"""Answers that calls would have got when they were made, and which of them were no news.
 
 Facts and calls are events in time, under the key that a call asks about. A
 call's answer is a running total over the events of its key. So that a much
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkcalls.functions import columns as C
+from sparkcalls.operators.sequence import hour_bucket, previous_value
 from sparkcalls.operators.sinks import write_table
 from sparkcalls.plans.calls import _VALIDATED_CALLS_SQL, decoded_arguments, validated_calls
 from sparkcalls.plans.listings import _PRICE_VALUE_SQL, AREA, KIND, with_price_value
@@ -41,7 +42,10 @@ def _facts(rows: DataFrame, function: str, key: str, at: str, kind: str | None =
 
 
 def _questions(calls: DataFrame) -> DataFrame:
-    """Calls as events that add nothing; one that needs no facts gets a key of its own."""
+    """Calls as events that add nothing; one that needs no facts gets a key of its own.
+
+    ``question`` is the same text for calls of one function with equal arguments.
+    """
     checked = validated_calls(calls).select("call_id", "function_name", "called_at", "error", *decoded_arguments())
     name = F.col("function_name")
     key = (
@@ -52,6 +56,9 @@ def _questions(calls: DataFrame) -> DataFrame:
     kind = F.when(name == "listing_count", F.col("kind")).otherwise("")
     asks = F.col("error").isNull() & key.isNotNull() & kind.isNotNull()
     fare = F.when(F.col("error").isNull() & (name == "estimate_fare"), C.estimate_fare("miles", "minutes"))
+    # Adding zero makes -0.0 and 0.0 the same text.
+    number = lambda given: (F.col(given) + F.lit(0.0)).alias(given)
+    question = F.to_json(F.struct("function_name", "area", "kind", "zip_code", number("miles"), number("minutes"), "listing_id"))
     return checked.select(
         F.when(asks, name).otherwise("").alias("function"),
         F.when(asks, key).otherwise(F.col("call_id").cast("string")).alias("key"),
@@ -61,6 +68,7 @@ def _questions(calls: DataFrame) -> DataFrame:
         F.lit(0).cast("bigint").alias("n"),
         F.lit(None).cast(LAST_PAGE).alias("page"),
         F.struct("call_id", "function_name", "error", fare.alias("fare")).cast(CALL).alias("call"),
+        question.alias("question"),
     )
 
 
@@ -87,6 +95,7 @@ def call_answer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = with_page_fields(listing_pages(spark, tables_dir))
     events = (
         _questions(tool_calls(spark, tables_dir).select("call_id", "function_name", "arguments", "called_at"))
+        .drop("question")
         .unionByName(_facts(priced, "mean_price", AREA, "last_scraped", value="price_value"))
         .unionByName(_facts(priced, "listing_count", AREA, "last_scraped", kind=KIND))
         .unionByName(_facts(trips(spark, tables_dir), "mean_distance", ZIP, "tpep_pickup_datetime", value="trip_distance"))
@@ -108,7 +117,36 @@ def call_answer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-CALL_ANSWER_HISTORY_SQL = f"""
+def reusable_call_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which valid calls could have reused the answer to the last call that asked the same.
+
+    An answer can be reused if as many rows that it depends on were known at
+    both calls: rows are only ever added, so an equal number means no new ones.
+    Fares, and calls that leave an argument NULL, depend on no rows.
+    """
+    rows = listings(spark, tables_dir)
+    facts = (
+        _facts(rows, "mean_price", AREA, "last_scraped")
+        .unionByName(_facts(rows, "listing_count", AREA, "last_scraped", kind=KIND))
+        .unionByName(_facts(trips(spark, tables_dir), "mean_distance", ZIP, "tpep_pickup_datetime"))
+        .unionByName(_facts(listing_pages(spark, tables_dir), "page_summary", PAGE_KEY, FETCHED))
+    )
+    asked = _questions(tool_calls(spark, tables_dir).select("call_id", "function_name", "arguments", "called_at"))
+    events = asked.where("call.error IS NULL").unionByName(facts, allowMissingColumns=True).withColumn("hour", hour_bucket("at"))
+    known = running_totals(write_table(events, new_work_dir(spark, "call_facts"))).where("call IS NOT NULL")
+    calls = known.select(
+        "call.call_id", "call.function_name", "question", "at", F.struct("at", "call.call_id").alias("turn"), F.struct("call.call_id", "n").alias("asked")
+    )
+    calls = write_table(calls, new_work_dir(spark, "asked_calls"))
+    return previous_value(calls, ["question"], "turn", "asked", "last", bucket=hour_bucket("at")).select(
+        "call_id",
+        "function_name",
+        F.col("last.call_id").alias("previous_call_id"),
+        F.coalesce(F.col("last.n") == F.col("asked.n"), F.lit(False)).alias("reusable"),
+    )
+
+
+_TIMED_CALLS_SQL = f"""
 WITH v AS (SELECT *, CASE WHEN error IS NULL THEN arguments END AS a FROM ({_VALIDATED_CALLS_SQL})),
 d AS (SELECT call_id, function_name, called_at, error,
              json_extract_string(a, '$.area') AS area, json_extract_string(a, '$.kind') AS kind,
@@ -116,7 +154,9 @@ d AS (SELECT call_id, function_name, called_at, error,
              TRY_CAST(json_extract_string(a, '$.miles') AS DOUBLE) AS miles,
              TRY_CAST(json_extract_string(a, '$.minutes') AS DOUBLE) AS minutes,
              TRY_CAST(json_extract_string(a, '$.listing_id') AS BIGINT) AS listing_id
-      FROM v),
+      FROM v)"""
+
+CALL_ANSWER_HISTORY_SQL = f"""{_TIMED_CALLS_SQL},
 price AS (SELECT call_id, avg(price_value) AS x
           FROM d JOIN (SELECT *, {_PRICE_VALUE_SQL} AS price_value FROM listings) l
             ON l.neighbourhood_cleansed = d.area AND l.last_scraped <= d.called_at
@@ -138,3 +178,14 @@ SELECT d.call_id, function_name, called_at, error,
             THEN CASE WHEN page.call_id IS NULL THEN 'Request failed with status code: 404' ELSE page.x END END AS value_text
 FROM d LEFT JOIN price USING (call_id) LEFT JOIN cnt USING (call_id) LEFT JOIN dist USING (call_id)
 LEFT JOIN page USING (call_id)"""
+
+REUSABLE_CALL_ANSWERS_SQL = f"""{_TIMED_CALLS_SQL},
+p AS (SELECT *, lag(call_id) OVER same AS previous_call_id, lag(called_at) OVER same AS since
+      FROM d WHERE error IS NULL
+      WINDOW same AS (PARTITION BY function_name, area, kind, zip_code, miles, minutes, listing_id ORDER BY called_at, call_id)),
+news AS (SELECT call_id FROM p JOIN listings l ON l.neighbourhood_cleansed = p.area AND last_scraped > since AND last_scraped <= called_at
+         WHERE function_name = 'mean_price' OR function_name = 'listing_count' AND l.room_type = p.kind
+         UNION SELECT call_id FROM p JOIN trips ON pickup_zip = zip_code AND tpep_pickup_datetime > since AND tpep_pickup_datetime <= called_at
+         UNION SELECT call_id FROM p JOIN listing_pages l ON l.listing_id = p.listing_id AND fetched_at > since AND fetched_at <= called_at)
+SELECT call_id, function_name, previous_call_id, previous_call_id IS NOT NULL AND call_id NOT IN (SELECT call_id FROM news) AS reusable
+FROM p"""
