@@ -26,22 +26,24 @@ from sparkcalls.sources.tables import listings as read_listings
 PAGE_KEY = "listing_id"
 FETCHED = "fetched_at"
 PAGE_LATEST_VIEW = "listing_page_latest"
+# The name that stands before each field in a page.
+MARKERS = {"description": C.DESCRIPTION_MARKER, "reviews": C.REVIEWS_MARKER, "rating": C.RATING_MARKER}
 
 
-def with_found_texts(pages: DataFrame) -> DataFrame:
+def with_found_texts(pages: DataFrame, markers: dict[str, str] = MARKERS) -> DataFrame:
     """``pages`` with the texts found in successful pages instead of the page bodies.
 
     Bodies are large and the texts short, so this comes before any shuffle. A
-    text that a page lacks is empty.
+    text that a page lacks is empty, as is a field without a marker.
     """
     ok = C.is_success("status_code", "error")
-    return pages.withColumns(
-        {
-            "description": F.when(ok, C.find_text_field("html")),
-            "reviews": F.when(ok, C.find_number_field("html", C.REVIEWS_MARKER)),
-            "rating": F.when(ok, C.find_number_field("html", C.RATING_MARKER, decimal=True)),
-        }
-    ).drop("html")
+    find = {
+        "description": C.find_text_field,
+        "reviews": C.find_number_field,
+        "rating": lambda html, marker: C.find_number_field(html, marker, decimal=True),
+    }
+    found = {field: F.when(ok, read("html", markers[field]) if field in markers else F.lit("")) for field, read in find.items()}
+    return pages.withColumns(found).drop("html")
 
 
 def with_page_fields(pages: DataFrame) -> DataFrame:
