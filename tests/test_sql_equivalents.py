@@ -20,6 +20,7 @@ from sparkcalls.plans import (
     nearby,
     pages,
     payments,
+    search,
     spellings,
     trips,
 )
@@ -27,6 +28,7 @@ from sparkcalls.plans import (
 PAIRS = [
     (area_refresh.area_metrics_refresh, area_refresh.AREA_METRICS_REFRESH_SQL),
     (history.reusable_call_answers, history.REUSABLE_CALL_ANSWERS_SQL),
+    (search.listing_text_search, search.LISTING_TEXT_SEARCH_SQL),
     (nearby.unbeaten_listings, nearby.UNBEATEN_LISTINGS_SQL),
     (definitions.function_change_impact, definitions.FUNCTION_CHANGE_IMPACT_SQL),
     (nearby.nearby_price_comparison, nearby.NEARBY_PRICE_COMPARISON_SQL),
