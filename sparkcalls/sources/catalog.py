@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sparkcalls.functions.sql import quote_ident, sql_string
 
@@ -70,9 +71,7 @@ def point_table(spark: SparkSession, name: str, location: str, format: str = "pa
     """
     exists = spark.catalog.tableExists(name)
     if exists and not _reads_alike(spark, name, location, format):
-        if spark.catalog.getTable(name).tableType == "MANAGED":
-            raise ValueError(f"{name} is a managed table; its files would be deleted")
-        spark.sql(f"DROP TABLE {quote_ident(name)}")
+        _drop_entry(spark, name)
         exists = False
     if exists:
         spark.sql(f"ALTER TABLE {quote_ident(name)} SET LOCATION {sql_string(location)}")
@@ -82,6 +81,50 @@ def point_table(spark: SparkSession, name: str, location: str, format: str = "pa
     return spark.table(name)
 
 
+def create_parted_table(
+    spark: SparkSession, name: str, schema: StructType, part: str, location: str, properties: dict[str, str]
+) -> None:
+    """Make the table ``name`` of Parquet files at ``location``, with one folder per value of ``part``.
+
+    An earlier entry of that name is made anew; its files stay.
+    """
+    if spark.catalog.tableExists(name):
+        _drop_entry(spark, name)
+    kept = ", ".join(f"{sql_string(key)} = {sql_string(value)}" for key, value in properties.items())
+    spark.sql(
+        f"CREATE TABLE {quote_ident(name)} ({schema.toDDL()}) USING parquet PARTITIONED BY ({quote_ident(part)})"
+        f" LOCATION {sql_string(location)} TBLPROPERTIES ({kept})"
+    )
+    spark.sql(f"ALTER TABLE {quote_ident(name)} RECOVER PARTITIONS")
+
+
+def point_parts(spark: SparkSession, name: str, part: str, locations: dict[int, str]) -> None:
+    """Make parts of the table ``name`` read the files at new locations, one by one; others stay as they are."""
+    known = {row[0] for row in spark.sql(f"SHOW PARTITIONS {quote_ident(name)}").collect()}
+    for value, location in locations.items():
+        spec, place = f"PARTITION ({quote_ident(part)} = {value})", sql_string(location)
+        if f"{part}={value}" in known:
+            spark.sql(f"ALTER TABLE {quote_ident(name)} {spec} SET LOCATION {place}")
+        else:
+            spark.sql(f"ALTER TABLE {quote_ident(name)} ADD {spec} LOCATION {place}")
+    spark.sql(f"REFRESH TABLE {quote_ident(name)}")
+
+
+def table_property(spark: SparkSession, name: str, key: str) -> str:
+    """The value that the table ``name`` keeps under ``key``."""
+    found = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {quote_ident(name)}").collect()}
+    if key not in found:
+        raise ValueError(f"{name} has no property {key}")
+    return found[key]
+
+
+def _drop_entry(spark: SparkSession, name: str) -> None:
+    """Remove a table's entry from the catalog; refused where that would delete its files."""
+    if spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table; its files would be deleted")
+    spark.sql(f"DROP TABLE {quote_ident(name)}")
+
+
 def _reads_alike(spark: SparkSession, name: str, location: str, format: str) -> bool:
     """Whether the table ``name`` has the columns and format of the files at ``location``."""
     facts = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_ident(name)}").where("col_name = 'Provider'").first()

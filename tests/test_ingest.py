@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from sparkcalls.plans import ingest
 from sparkcalls.plans.ingest import ingest_csv, merge_latest, store_snapshot
 from sparkcalls.sources.csv import infer_csv_types, read_csv, schema_report
 
@@ -89,6 +91,55 @@ def test_snapshot_merge_is_idempotent(spark, scratch):
     assert first == second == [(1, "e"), (2, "c"), (3, "d")]
 
 
+def _scrapes(spark, rows):
+    """Made-up scrapes: (id, day of 2026, text)."""
+    day = F.timestamp_seconds(F.lit(1767225600) + F.col("day") * 86400)
+    return spark.createDataFrame(rows, "id bigint, day int, v string").select("id", day.alias("last_scraped"), "v")
+
+
+def test_merge_leaves_files_of_unchanged_parts(spark, scratch):
+    base = [(i, 10, "old") for i in range(400)]
+    store_snapshot(spark, _scrapes(spark, base), "parts_test", scratch + "/snap", parts=16)
+    before = set(spark.table("parts_test").inputFiles())
+    # A newer row, a new id, an older row and an equal one: only the first two change anything.
+    updates = _scrapes(spark, [(7, 20, "new"), (1000, 5, "added"), (8, 5, "late"), (9, 10, "old"), (7, 20, "new")])
+    merged = merge_latest(spark, "parts_test", updates, scratch + "/snap")
+    want = {i: "old" for i in range(400)} | {7: "new", 1000: "added"}
+    rows = merged.collect()
+    assert len(rows) == 401 and {r["id"]: r["v"] for r in rows} == want
+    after = set(spark.table("parts_test").inputFiles())
+    rewritten = {f.split("id_part=")[1].split("/")[0] for f in before - after}
+    assert 1 <= len(rewritten) <= 2
+    merge_latest(spark, "parts_test", updates, scratch + "/snap")
+    assert set(spark.table("parts_test").inputFiles()) == after
+
+
+def test_merge_stopped_midway_is_finished_by_the_next(spark, scratch, monkeypatch):
+    store_snapshot(spark, _scrapes(spark, [(i, 10, "old") for i in range(60)]), "stop_test", scratch + "/s", parts=8)
+    updates = _scrapes(spark, [(i, 20, "new") for i in range(0, 80, 2)])
+    point_parts = ingest.point_parts
+
+    def stop_after_three(spark, name, part, locations):
+        point_parts(spark, name, part, dict(list(locations.items())[:3]))
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(ingest, "point_parts", stop_after_three)
+    with pytest.raises(RuntimeError, match="stopped"):
+        merge_latest(spark, "stop_test", updates, scratch + "/s")
+    halfway = spark.table("stop_test").collect()
+    assert len({r["id"] for r in halfway}) == len(halfway) >= 60
+    monkeypatch.setattr(ingest, "point_parts", point_parts)
+    rows = merge_latest(spark, "stop_test", updates, scratch + "/s").collect()
+    want = {i: "old" for i in range(60)} | {i: "new" for i in range(0, 80, 2)}
+    assert len(rows) == len(want) and {r["id"]: r["v"] for r in rows} == want
+
+
+def test_snapshot_of_no_rows_takes_updates(spark, scratch):
+    store_snapshot(spark, _scrapes(spark, []), "empty_test", scratch + "/s")
+    assert merge_latest(spark, "empty_test", _scrapes(spark, []), scratch + "/s").count() == 0
+    assert merge_latest(spark, "empty_test", _scrapes(spark, [(1, 1, "a")]), scratch + "/s").count() == 1
+
+
 def test_tables_by_bare_and_three_part_names(spark, scratch):
     from sparkcalls.plans.listings import preview
     from sparkcalls.sources.catalog import create_namespace, save_table, use_namespace
