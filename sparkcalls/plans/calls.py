@@ -14,6 +14,7 @@ integer without any Python code.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -258,11 +259,11 @@ def unified_lookup(lookups: CallLookups) -> DataFrame:
     )
 
 
-def answer_with(calls: DataFrame, facts: DataFrame, summaries: DataFrame) -> DataFrame:
+def answer_with(calls: DataFrame, facts: DataFrame, summaries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One answer row per call of ``calls``: an error, or the value its function returns.
 
     ``calls`` needs call_id, function_name and arguments and must hold each
-    call once; ``facts`` is the unified lookup of areas and zips, ``summaries``
+    call once; the columns named in ``keep`` stay beside the answer; ``facts`` is the unified lookup of areas and zips, ``summaries``
     has one row (listing_id, summary) per stored page. Arguments are validated
     and decoded in one projection; every call is then left-joined to the facts
     on (function, key) and to the summaries on the listing id. Calls that need
@@ -271,8 +272,8 @@ def answer_with(calls: DataFrame, facts: DataFrame, summaries: DataFrame) -> Dat
     piling up under one NULL key. The facts are small, so that they are
     broadcast and a much asked area is no hot key.
     """
-    checked = with_parsed_arguments(calls.select("call_id", "function_name", "arguments"))
-    checked = checked.select("call_id", "function_name", call_error().alias("error"), *decoded_arguments())
+    checked = with_parsed_arguments(calls.select("call_id", "function_name", "arguments", *keep))
+    checked = checked.select("call_id", "function_name", *keep, call_error().alias("error"), *decoded_arguments())
     fn = F.col("function_name")
     ok = F.col("error").isNull()
     k1 = _case_by_function(fn, {f: F.col(a).cast("string") for f, (a, _) in LOOKUP_KEYS.items()})
@@ -310,6 +311,7 @@ def answer_with(calls: DataFrame, facts: DataFrame, summaries: DataFrame) -> Dat
         value_double.alias("value_double"),
         value_count.alias("value_count"),
         value_text.alias("value_text"),
+        *keep,
     )
 
 

@@ -71,14 +71,17 @@ def batch_writer(path: str, partition_by: list[str] | None = None) -> Callable[[
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{path}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}")
-        commit = batch.sparkSession.createDataFrame(
-            [(int(batch_id), attempt)], f"{BATCH_COLUMN} bigint, {ATTEMPT_COLUMN} string"
-        )
-        commit.write.mode("append").parquet(f"{path}/{COMMITS}")
+        commit_attempt(batch.sparkSession, path, batch_id, attempt)
 
     return write
 
 
+def commit_attempt(spark: SparkSession, path: str, batch_id: int, attempt: str) -> None:
+    """Record that an attempt at a batch is fully written."""
+    commit = spark.createDataFrame([(int(batch_id), attempt)], f"{BATCH_COLUMN} bigint, {ATTEMPT_COLUMN} string")
+    commit.write.mode("append").parquet(f"{path}/{COMMITS}")
+
+
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """The rows of one committed attempt of every batch written by ``batch_writer``."""
     rows = spark.read.parquet(path)

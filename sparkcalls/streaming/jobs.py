@@ -11,7 +11,8 @@ No job sets a watermark: the tables promise late rows (hours or days) but
 not a bound on lateness, and no row may be dropped for being late. State is
 therefore kept per key for the life of the stream -- one entry per call or
 transaction id for deduplication, one per zip or per zip and hour for the
-aggregates -- in the RocksDB state store.
+aggregates -- in the RocksDB state store. ``answer_long_call_stream`` keeps
+filters of the ids instead.
 """
 
 from __future__ import annotations
@@ -44,6 +45,8 @@ from sparkcalls.streaming.common import (
     use_rocksdb_state,
     written_rows,
 )
+from sparkcalls.streaming.once import FILTER_BITS, read_answers, start_answering_once
+
 
 _SCHEMAS = {
     "tool_calls": "call_id bigint, conversation_id string, parent_call_id bigint, function_name string, "
@@ -69,6 +72,14 @@ def _writer(df: DataFrame, checkpoint_dir: str, trigger: str, interval: str):
 # ---------------------------------------------------------- call answers
 
 
+def _stored_lookups(spark: SparkSession, tables_dir: str, output_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The facts that calls ask for and the page summaries, as they stand now."""
+    lookups = call_lookups(read_listings(spark, tables_dir), read_trips(spark, tables_dir), read_pages(spark, tables_dir))
+    folder = f"{output_dir}/_lookups/start-{uuid.uuid4().hex[:12]}"
+    facts = write_table(lookups.unified(), f"{folder}/facts")
+    return facts, write_table(lookups.page_by_listing, f"{folder}/summaries")
+
+
 def start_call_answers(
     spark: SparkSession,
     source_dir: str,
@@ -91,10 +102,7 @@ def start_call_answers(
     log makes each batch's files visible exactly once.
     """
     use_rocksdb_state(spark)
-    lookups = call_lookups(read_listings(spark, tables_dir), read_trips(spark, tables_dir), read_pages(spark, tables_dir))
-    folder = f"{output_dir}/_lookups/start-{uuid.uuid4().hex[:12]}"
-    facts = write_table(lookups.unified(), f"{folder}/facts")
-    summaries = write_table(lookups.page_by_listing, f"{folder}/summaries")
+    facts, summaries = _stored_lookups(spark, tables_dir, output_dir)
     calls = parquet_stream(spark, source_dir, _schema(spark, "tool_calls"), max_files_per_trigger)
     unique = calls.select("call_id", "function_name", "arguments").dropDuplicates(["call_id"])
     answers = answer_with(unique, facts, summaries).select(*RESULT_COLUMNS)
@@ -121,6 +129,17 @@ def answer_call_stream(spark: SparkSession, source_dir: str, tables_dir: str, ch
     return read_call_answers(spark, output_dir)
 
 
+def answer_long_call_stream(spark: SparkSession, source_dir: str, tables_dir: str, checkpoint_dir: str, output_dir: str,
+                            max_files_per_trigger: int | None = None, filters_per_day: int = 64,
+                            state_partitions: int | None = None, filter_bits: int = FILTER_BITS) -> DataFrame:
+    """Like ``answer_call_stream``, for a stream that runs for years: about ten bits of state a call."""
+    facts, summaries = _stored_lookups(spark, tables_dir, output_dir)
+    calls = parquet_stream(spark, source_dir, _schema(spark, "tool_calls"), max_files_per_trigger)
+    answers = f"{output_dir}/answers"
+    run(start_answering_once(calls, facts, summaries, checkpoint_dir, answers, filters_per_day, state_partitions, filter_bits))
+    return read_answers(spark, answers)
+
+
 # ------------------------------------------------------------- payments
 
 
