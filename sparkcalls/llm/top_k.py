@@ -95,7 +95,7 @@ def matches_by_block(vectors: DataFrame, k: int, is_query: str, id_col: str, vec
         F.size(vector_col).alias("length"),
     )
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    n, norm2 = finite.agg(F.count("*"), F.max(square)).first()
+    n, asking, norm2 = finite.agg(F.count("*"), F.count_if("query"), F.max(square)).first()
     norm2 = norm2 or 0.0
     sample = by_length([r[0] for r in finite.orderBy(F.xxhash64("vector")).limit(SAMPLE).select("vector").collect()])
     pivots = {length: spread_pivots(some, PIVOTS) for length, some in sample.items()}
@@ -167,7 +167,9 @@ def matches_by_block(vectors: DataFrame, k: int, is_query: str, id_col: str, vec
     asked = rows.where("query").drop("away", "cell").withColumn("place", placed("vector", F.lit(True)))
     asked = asked.select("*", "place.away", F.col("place.cell").alias("home"))
     chunks = asked.groupBy("length", "home").agg(in_blocks.alias("chunks"))
-    chunk = F.shiftleft(F.col("home").cast("long"), 32) + _share("chunks")
+    # Rows are copied to every chunk of queries, so small homes share one.
+    shared = F.pmod("home", F.lit(max(1, -(-asking // BLOCK))))
+    chunk = F.shiftleft(shared.cast("long"), 32) + _share("chunks")
     queries = stored(asked.join(chunks, ["length", "home"]).withColumn("chunk", chunk).drop("place", "chunks"), "queries")
 
     at_home = queries.withColumn("cell", F.col("home")).join(blocks, ["length", "cell"])
