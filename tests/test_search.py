@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 
-from sparkcalls.plans.search import best_matches, logged_searches
+from sparkcalls.plans.search import best_matches, logged_searches, matches_by_block
 
 
-def test_scores_match_the_formula(spark):
+@pytest.mark.parametrize("block", [1_000_000, 2])
+def test_scores_match_the_formula(spark, monkeypatch, block):
+    monkeypatch.setattr("sparkcalls.plans.search.BLOCK", block)
     texts = {1: ["sea", "view", "sea"], 2: ["view"], 3: [], 4: ["old", "mill", "view", "flat"], 5: ["view"]}
     wanted = [["sea", "view"], ["nothing"], ["mill"]]
     mean = sum(map(len, texts.values())) / len(texts)
@@ -32,6 +35,30 @@ def test_scores_match_the_formula(spark):
     assert best_matches(rows.limit(0), searches, 3).collect() == []
 
 
+def test_only_the_best_of_a_block_are_left_to_rank(spark):
+    """Every search shares a word with most of the texts, but few rows are made for it."""
+    chance = random.Random(3)
+    vocabulary = [f"w{i}" for i in range(12)]
+    texts = {i: chance.choices(vocabulary, k=chance.randint(1, 30)) for i in range(600)} | {None: ["w0", "w1"]}
+    wanted = [sorted(chance.sample(vocabulary, 3)) for _ in range(40)]
+    rows = spark.createDataFrame(list(texts.items()), "id long, words array<string>")
+    asked = spark.createDataFrame([(i, w) for i, ws in enumerate(wanted) for w in ws], "search long, word string")
+    found = matches_by_block(rows, asked, 5).collect()
+    assert len(found) == 5 * len(wanted)
+
+    mean = sum(map(len, texts.values())) / len(texts)
+    holding = {w: sum(w in t for t in texts.values()) for w in vocabulary}
+
+    def score(text, asked):
+        parts = [(text.count(w), math.log(1 + (len(texts) - holding[w] + 0.5) / (holding[w] + 0.5))) for w in asked]
+        return round(sum(r * 2.2 * f / (f + 0.3 + 0.9 * len(text) / mean) for f, r in parts), 6)
+
+    for i, ws in enumerate(wanted):
+        best = sorted((-score(t, ws), -1 if n is None else n) for n, t in texts.items())[:5]
+        got = sorted((-r["score"], -1 if r["id"] is None else r["id"]) for r in found if r["search"] == i)
+        assert got == [(pytest.approx(s, abs=1e-6), n) for s, n in best]
+
+
 def test_only_searches_with_a_text_count(spark):
     # Made-up calls; an accent may be a character of its own.
     given = ['{"query": "Café, cafÉ 2nd-floor"}', '{"query": 5}', '{"query": null}', "{}", "[", None, '{"query": ""}']
